@@ -123,20 +123,6 @@ def quarantined_lines(files: DataFrame, rows: DataFrame, universe: DataFrame) ->
     return rows.join(rejected, "file_id")
 
 
-def _bar_select(lines: DataFrame) -> DataFrame:
-    return lines.select(
-        "row_id",
-        "ticker",
-        "ts",
-        "date",
-        nan_to_null(F.col("open")).alias("open"),
-        nan_to_null(F.col("high")).alias("high"),
-        nan_to_null(F.col("low")).alias("low"),
-        F.col("close").alias("adj_close"),
-        "volume",
-    )
-
-
 def eligible_files(files: DataFrame, universe: DataFrame, kinds) -> DataFrame:
     """Files with a usable layout whose ticker is requested with one of ``kinds``."""
     wanted = universe.where(F.col("kind").isin(*kinds)).select("ticker")
@@ -150,35 +136,22 @@ def clean_lines(rows: DataFrame, files: DataFrame) -> DataFrame:
     return with_stamp(lines)
 
 
-def ingest_bars(
-    rows: DataFrame, files: DataFrame, runs: DataFrame, universe: DataFrame, run_id: int, kinds=STOCK_KINDS
-) -> DataFrame:
-    """Clean bars of one refresh run.
-
-    Files of the run with a usable layout and a requested ticker of one of
-    ``kinds``; lines with a usable close whose wall-clock day lies in the
-    run's range.  Repeated lines, several lines per day and intraday times
-    are all kept.
-    """
-    run_files = eligible_files(files.where(F.col("run_id") == F.lit(run_id)), universe, kinds)
-    rng = run_date_ranges(runs.where(F.col("run_id") == F.lit(run_id)))
-    lines = clean_lines(rows, run_files).join(rng, "run_id")
-    kept = lines.where((F.col("date") >= F.col("start_date")) & (F.col("date") < F.col("end_date")))
-    return _bar_select(kept)
-
-
-def ingest_all_runs(
+def ingest_lines(
     rows: DataFrame, files: DataFrame, runs: DataFrame, universe: DataFrame, kinds=STOCK_KINDS
 ) -> DataFrame:
-    """Bars of every run at once, each with its ``run_id``.
+    """Clean bars of the given files, each with its ``file_id`` and ``run_id``.
 
+    Files need a usable layout and a requested ticker of one of ``kinds``;
+    lines need a usable close and a wall-clock day inside their run's range.
     A line lies in one file and a file in one run, so each line appears at
-    most once; this equals the union of :func:`ingest_bars` over all runs.
+    most once.  Repeated lines, several lines per day and intraday times
+    are all kept.
     """
     lines = clean_lines(rows, eligible_files(files, universe, kinds)).join(run_date_ranges(runs), "run_id")
     kept = lines.where((F.col("date") >= F.col("start_date")) & (F.col("date") < F.col("end_date")))
     return kept.select(
         "row_id",
+        "file_id",
         "run_id",
         "ticker",
         "ts",
@@ -191,6 +164,25 @@ def ingest_all_runs(
     )
 
 
+def ingest_bars(
+    rows: DataFrame, files: DataFrame, runs: DataFrame, universe: DataFrame, run_id: int, kinds=STOCK_KINDS
+) -> DataFrame:
+    """Clean bars of one refresh run (see :func:`ingest_lines`)."""
+    run_files = files.where(F.col("run_id") == F.lit(run_id))
+    run_rows = runs.where(F.col("run_id") == F.lit(run_id))
+    return ingest_lines(rows, run_files, run_rows, universe, kinds).select(*BAR_COLUMNS)
+
+
+def ingest_all_runs(
+    rows: DataFrame, files: DataFrame, runs: DataFrame, universe: DataFrame, kinds=STOCK_KINDS
+) -> DataFrame:
+    """Bars of every run at once with their ``run_id``: the union of
+    :func:`ingest_bars` over all runs."""
+    return ingest_lines(rows, files, runs, universe, kinds).select(
+        "row_id", "run_id", *[c for c in BAR_COLUMNS if c != "row_id"]
+    )
+
+
 def missing_tickers(universe: DataFrame, bars: DataFrame) -> DataFrame:
     """Requested stocks and funds without a bar, and how many there are.
 
