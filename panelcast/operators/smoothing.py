@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from panelcast.operators.forecast import DEFAULT_PERIODS
-from panelcast.operators.model_output import MODEL_SCHEMA, horizon_rows, model_rows, no_rows
+from panelcast.operators.model_output import MODEL_SCHEMA, spread_by_series, horizon_rows, model_rows, no_rows
 
 GRID_POINTS = 21
 GRID_ROUNDS = 4
@@ -118,4 +118,4 @@ def holt_estimated(train: DataFrame, periods: int = DEFAULT_PERIODS) -> DataFram
         )
         return pd.concat([horizon_rows(ticker, split, n, level + steps * trend), params], ignore_index=True)
 
-    return train.groupBy("ticker").applyInPandas(run, MODEL_SCHEMA)
+    return spread_by_series(train).groupBy("ticker").applyInPandas(run, MODEL_SCHEMA)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.operators.forecast import DEFAULT_LAGS, DEFAULT_PERIODS
-from panelcast.operators.model_output import MODEL_SCHEMA, model_rows, no_rows
+from panelcast.operators.model_output import MODEL_SCHEMA, spread_by_series, model_rows, no_rows
 
 SEED = 42
 FOREST_TREES = 100
@@ -273,7 +273,7 @@ def tree_forecasts(
         parts.append(model_rows(ticker, "param", None, names, vals))
         return pd.concat(parts, ignore_index=True)
 
-    return inputs.groupBy("ticker").applyInPandas(run, MODEL_SCHEMA)
+    return spread_by_series(inputs).groupBy("ticker").applyInPandas(run, MODEL_SCHEMA)
 
 
 def top_lag_importance(rows: DataFrame, k: int = 3) -> DataFrame:
