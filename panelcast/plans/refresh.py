@@ -161,9 +161,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def process_runs(
-    spark: SparkSession, data_dir: str, state_dir: str, stop_after_files: dict[int, int] | None = None
+    spark: SparkSession, data_dir: str, state_dir: str, stop_at: tuple[int, int] | None = None
 ) -> DataFrame:
-    """Process every run's files once, in run order, resuming after a stop.
+    """Process every landed file once, resuming after a stop.
 
     State lives in ``state_dir``: ``bars`` is the bar table, partitioned by
     ``file_id`` and written with dynamic partition overwrite, and ``log``
@@ -172,38 +172,37 @@ def process_runs(
     partition, so the bar table never holds a line twice.  Logged files are
     skipped, so running again changes nothing.
 
-    ``stop_after_files`` maps a run id to a number of files after which
-    processing stops, as a run that was interrupted midway.
+    Files of different runs do not interact, so all pending files go
+    through in one pass; the result equals processing the runs one by one
+    in run order.  ``stop_at = (run_id, k)`` stops the pass inside that run
+    after its first ``k`` files (by ``file_id``), as an interrupted run
+    leaves the state: earlier runs done, later runs untouched.
     """
     rows, files = inputs.feed_rows(spark, data_dir), inputs.feed_files(spark, data_dir)
     runs, uni = inputs.fetch_runs(spark, data_dir), inputs.universe(spark, data_dir)
     bars_path, log_path = os.path.join(state_dir, "bars"), os.path.join(state_dir, "log")
-    # The run table is small and fixed; runs are processed in order.
-    run_ids = [r["run_id"] for r in runs.select("run_id").orderBy("run_id").collect()]
-    for run_id in run_ids:
-        pending = files.where(F.col("run_id") == run_id).join(
-            _read_log(spark, log_path).select("file_id"), "file_id", "left_anti"
+    pending = files.join(_read_log(spark, log_path).select("file_id"), "file_id", "left_anti")
+    if stop_at is not None:
+        run_id, k = stop_at
+        prefix = files.where(F.col("run_id") == run_id).select("file_id").orderBy("file_id").limit(k)
+        pending = pending.where(F.col("run_id") < run_id).unionByName(
+            pending.join(prefix, "file_id", "left_semi")
         )
-        stop = (stop_after_files or {}).get(run_id)
-        if stop is not None:
-            keep = pending.select("file_id").orderBy("file_id").limit(stop)
-            pending = pending.join(keep, "file_id", "left_semi")
-        if pending.isEmpty():
-            continue
-        bars = feed.ingest_lines(rows, pending, runs, uni)
-        (
-            bars.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("file_id")
-            .parquet(bars_path)
-        )
-        counts = bars.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_bars"))
-        entries = pending.join(counts, "file_id", "left").select(
-            "file_id", "run_id", "ticker", F.coalesce(F.col("n_bars"), F.lit(0)).cast("bigint").alias("n_bars")
-        )
-        entries.write.mode("append").parquet(log_path)
-        if stop is not None:
-            break
+    if pending.isEmpty():
+        return _read_log(spark, log_path)
+    bars = feed.ingest_lines(rows, pending, runs, uni)
+    (
+        bars.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("file_id")
+        .parquet(bars_path)
+    )
+    written = spark.read.parquet(bars_path).join(pending.select("file_id"), "file_id", "left_semi")
+    counts = written.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_bars"))
+    entries = pending.join(counts, "file_id", "left").select(
+        "file_id", "run_id", "ticker", F.coalesce(F.col("n_bars"), F.lit(0)).cast("bigint").alias("n_bars")
+    )
+    entries.write.mode("append").parquet(log_path)
     return _read_log(spark, log_path)
 
 
@@ -227,7 +226,7 @@ def resume_refresh_after_stop(spark: SparkSession, data_dir: str, state_dir: str
     ]
     if stopped:
         run_id, n_files = stopped[0]
-        process_runs(spark, data_dir, state, {run_id: n_files // 2})
+        process_runs(spark, data_dir, state, (run_id, n_files // 2))
     log = process_runs(spark, data_dir, state)
     return log.select("file_id", "run_id", "ticker", "n_bars", F.lit(True).alias("processed"))
 

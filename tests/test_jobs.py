@@ -56,3 +56,16 @@ def test_regression_report_matches_single_fits(spark, sf001, scratch):
             assert (got["r2"] is None and r["r2"] is None) or got["r2"] == pytest.approx(r["r2"], rel=1e-12)
     assert {a for _, a in report} == {"linear", "log10", "ln", "multiple"}
     assert os.path.isdir(os.path.join(scratch, "fitted_rows")) and os.path.isdir(os.path.join(scratch, "coefficients"))
+
+
+def test_stopped_pass_leaves_later_runs_untouched(spark, sf001, scratch):
+    files = inputs.feed_files(spark, sf001)
+    stop_run = 7
+    log = refresh.process_runs(spark, sf001, scratch, (stop_run, 3))
+    per_run = {r["run_id"]: r["n"] for r in log.groupBy("run_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    total = {r["run_id"]: r["n"] for r in files.groupBy("run_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert all(per_run.get(r) == total[r] for r in total if r < stop_run)
+    assert per_run.get(stop_run) == min(3, total[stop_run])
+    assert not any(r > stop_run for r in per_run)
+    resumed = refresh.process_runs(spark, sf001, scratch)
+    assert resumed.count() == files.count() == resumed.select("file_id").distinct().count()
