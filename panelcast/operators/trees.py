@@ -55,95 +55,102 @@ class Tree:
 def fit_tree(
     x: np.ndarray, y: np.ndarray, w: np.ndarray, max_depth: int | None, rng: np.random.Generator
 ) -> Tree:
-    """Grow one weighted least-squares regression tree.
+    """Grow one weighted least-squares regression tree, level by level.
 
-    Rows with zero weight do not take part.  Nodes split while their
-    weighted variance is positive and some split lowers the squared error;
-    ``max_depth=None`` grows until leaves are pure or unsplittable.
+    Rows with zero weight do not take part.  A node splits while its targets
+    differ and some split lowers the weighted squared error; ``max_depth=None``
+    grows until leaves are pure or unsplittable.  Nodes of one level hold
+    consecutive ids, so per-node sums are ``bincount``/``reduceat`` over rows
+    sorted by (node, feature rank) and no Python loop runs per node.
     """
     n_features = x.shape[1]
-    feature, threshold, left, right, value = [-1], [0.0], [-1], [-1], [0.0]
-    gain = np.zeros(n_features)
     active = np.nonzero(w > 0)[0]
-    node_of = np.zeros(len(active), dtype=np.int64)
     xs, ys, ws = x[active], y[active], w[active]
-    depth = 0
-    while len(active):
-        # Per-node totals of the rows still being split.
-        nodes, inv = np.unique(node_of, return_inverse=True)
-        tw = np.bincount(inv, ws)
-        twy = np.bincount(inv, ws * ys)
-        for k, nd in enumerate(nodes):
-            value[nd] = twy[k] / tw[k]
+    m = len(active)
+    cap = 2 * m + 1
+    feature = np.full(cap, -1, dtype=np.int64)
+    threshold = np.zeros(cap)
+    left = np.full(cap, -1, dtype=np.int64)
+    right = np.full(cap, -1, dtype=np.int64)
+    value = np.zeros(cap)
+    gain = np.zeros(n_features)
+    # Dense ranks per feature: equal values share a rank, so a split falls
+    # only between distinct values.
+    ranks = np.empty((m, n_features), dtype=np.int64)
+    for f in range(n_features):
+        ranks[:, f] = np.unique(xs[:, f], return_inverse=True)[1]
+    local = np.zeros(m, dtype=np.int64)
+    base_id, n_level, next_id, depth = 0, 1, 1, 0
+    while len(local):
+        tw = np.bincount(local, ws, minlength=n_level)
+        twy = np.bincount(local, ws * ys, minlength=n_level)
+        mean = twy / tw
+        value[base_id : base_id + n_level] = mean
         if max_depth is not None and depth >= max_depth:
             break
         # Centre targets per node so gains do not cancel against large
-        # price levels; a node is pure when its smallest and largest
-        # target are equal.
-        yc = ys - (twy / tw)[inv]
-        twy_c = np.bincount(inv, ws * yc)
+        # price levels.
+        yc = ys - mean[local]
+        twy_c = np.bincount(local, ws * yc, minlength=n_level)
         base = twy_c * twy_c / tw
-        by_y = np.lexsort((ys, inv))
-        lo_i = np.searchsorted(inv[by_y], np.arange(len(nodes)))
-        hi_i = np.searchsorted(inv[by_y], np.arange(len(nodes)), side="right") - 1
-        splittable = ys[by_y[lo_i]] < ys[by_y[hi_i]]
-        best_gain = np.zeros(len(nodes))
-        best_feat = np.full(len(nodes), -1)
-        best_thr = np.zeros(len(nodes))
+        rows = np.arange(len(local))
+        best_gain = np.zeros(n_level)
+        best_feat = np.full(n_level, -1, dtype=np.int64)
+        best_thr = np.zeros(n_level)
+        splittable = None
         for f in rng.permutation(n_features):
-            order = np.lexsort((xs[:, f], inv))
-            g_inv, g_x, g_w = inv[order], xs[order, f], ws[order]
+            order = np.argsort(local * m + ranks[:, f], kind="stable")
+            g_node, g_rank, g_x, g_w = local[order], ranks[order, f], xs[order, f], ws[order]
+            starts = np.searchsorted(g_node, np.arange(n_level))
+            if splittable is None:
+                # A node is pure when its smallest and largest target agree.
+                g_y = ys[order]
+                splittable = np.minimum.reduceat(g_y, starts) < np.maximum.reduceat(g_y, starts)
             cw = np.cumsum(g_w)
             cwy = np.cumsum(g_w * yc[order])
-            start = np.searchsorted(g_inv, np.arange(len(nodes)))
-            prev_w = np.where(start > 0, cw[start - 1], 0.0)
-            prev_wy = np.where(start > 0, cwy[start - 1], 0.0)
-            lw = cw - prev_w[g_inv]
-            lwy = cwy - prev_wy[g_inv]
-            rw = tw[g_inv] - lw
-            rwy = twy_c[g_inv] - lwy
-            nxt_same = np.zeros(len(order), dtype=bool)
-            nxt_same[:-1] = (g_inv[1:] == g_inv[:-1]) & (g_x[1:] > g_x[:-1])
-            valid = nxt_same & (lw > 0) & (rw > 0)
+            prev_w = np.where(starts > 0, cw[starts - 1], 0.0)
+            prev_wy = np.where(starts > 0, cwy[starts - 1], 0.0)
+            lw = cw - prev_w[g_node]
+            lwy = cwy - prev_wy[g_node]
+            rw = tw[g_node] - lw
+            rwy = twy_c[g_node] - lwy
+            valid = np.zeros(len(order), dtype=bool)
+            valid[:-1] = (g_node[1:] == g_node[:-1]) & (g_rank[1:] > g_rank[:-1])
+            valid &= (lw > 0) & (rw > 0)
             with np.errstate(divide="ignore", invalid="ignore"):
-                cand = np.where(valid, lwy * lwy / lw + rwy * rwy / rw - base[g_inv], -np.inf)
-            # Best candidate per node: sort by node, then gain descending.
-            pick = np.lexsort((-cand, g_inv))
-            first = pick[np.searchsorted(g_inv[pick], np.arange(len(nodes)))]
-            g = cand[first]
-            better = (g > best_gain) & splittable & np.isfinite(g)
+                cand = np.where(valid, lwy * lwy / lw + rwy * rwy / rw - base[g_node], -np.inf)
+            node_best = np.maximum.reduceat(cand, starts)
+            at_best = np.where((cand == node_best[g_node]) & valid, rows, len(rows))
+            first = np.minimum.reduceat(at_best, starts)
+            better = (node_best > best_gain) & splittable & np.isfinite(node_best)
             if better.any():
-                mid = (g_x[first] + g_x[np.minimum(first + 1, len(order) - 1)]) / 2.0
-                mid = np.where(mid >= g_x[np.minimum(first + 1, len(order) - 1)], g_x[first], mid)
-                best_gain = np.where(better, g, best_gain)
+                pick = np.minimum(first, len(rows) - 2)
+                lo_x, hi_x = g_x[pick], g_x[pick + 1]
+                mid = (lo_x + hi_x) / 2.0
+                mid = np.where(mid >= hi_x, lo_x, mid)
+                best_gain = np.where(better, node_best, best_gain)
                 best_feat = np.where(better, f, best_feat)
                 best_thr = np.where(better, mid, best_thr)
-        split = best_feat >= 0
-        if not split.any():
+        split_nodes = np.nonzero(best_feat >= 0)[0]
+        if not len(split_nodes):
             break
-        child_left = np.full(len(nodes), -1)
-        child_right = np.full(len(nodes), -1)
-        for k in np.nonzero(split)[0]:
-            nd = nodes[k]
-            feature[nd] = int(best_feat[k])
-            threshold[nd] = float(best_thr[k])
-            gain[best_feat[k]] += best_gain[k]
-            for side in (child_left, child_right):
-                side[k] = len(feature)
-                feature.append(-1)
-                threshold.append(0.0)
-                left.append(-1)
-                right.append(-1)
-                value.append(0.0)
-            left[nd], right[nd] = int(child_left[k]), int(child_right[k])
-        keep = split[inv]
-        go_left = xs[np.arange(len(inv)), np.maximum(best_feat[inv], 0)] <= best_thr[inv]
-        new_node = np.where(go_left, child_left[inv], child_right[inv])
-        active, xs, ys, ws = active[keep], xs[keep], ys[keep], ws[keep]
-        node_of = new_node[keep]
-        depth += 1
+        ids = base_id + split_nodes
+        n_split = len(split_nodes)
+        feature[ids] = best_feat[split_nodes]
+        threshold[ids] = best_thr[split_nodes]
+        left[ids] = next_id + 2 * np.arange(n_split)
+        right[ids] = left[ids] + 1
+        np.add.at(gain, best_feat[split_nodes], best_gain[split_nodes])
+        slot = np.full(n_level, -1, dtype=np.int64)
+        slot[split_nodes] = np.arange(n_split)
+        keep = slot[local] >= 0
+        go_left = xs[rows, np.maximum(best_feat[local], 0)] <= best_thr[local]
+        new_local = 2 * slot[local] + (~go_left).astype(np.int64)
+        local = new_local[keep]
+        xs, ys, ws, ranks = xs[keep], ys[keep], ws[keep], ranks[keep]
+        base_id, n_level, next_id, depth = next_id, 2 * n_split, next_id + 2 * n_split, depth + 1
     return Tree(
-        np.array(feature), np.array(threshold), np.array(left), np.array(right), np.array(value), gain
+        feature[:next_id], threshold[:next_id], left[:next_id], right[:next_id], value[:next_id], gain
     )
 
 
