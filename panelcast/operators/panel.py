@@ -125,3 +125,40 @@ def series_for_ticker(cells: DataFrame, ticker) -> DataFrame:
         F.col("price").alias("adj_close"),
         F.col("volume").cast("bigint").alias("volume"),
     )
+
+
+NUMERIC_TYPES = ("double", "float", "int", "bigint", "smallint", "tinyint")
+
+
+def resolve_series(
+    df: DataFrame,
+    value_col: str | None = None,
+    ticker_col: str | None = "ticker",
+    date_col: str = "date",
+    default_label: str = "SERIES",
+) -> DataFrame:
+    """Shape any price table as ``(ticker, date, adj_close)`` for the series
+    operators.
+
+    The value is ``value_col`` when given, else ``adj_close`` when present,
+    else the first numeric column other than the date.  A table without a
+    ticker column is one series labeled ``default_label``.  An unknown
+    ``value_col`` raises instead of silently choosing another column.
+    """
+    numeric = [f.name for f in df.schema.fields if f.dataType.simpleString() in NUMERIC_TYPES and f.name != date_col]
+    if value_col is not None:
+        if value_col not in df.columns:
+            raise ValueError(f"unknown value column {value_col!r}")
+        chosen = value_col
+    elif "adj_close" in df.columns:
+        chosen = "adj_close"
+    elif numeric:
+        chosen = numeric[0]
+    else:
+        raise ValueError("no numeric value column")
+    ticker = F.col(ticker_col) if ticker_col and ticker_col in df.columns else F.lit(default_label)
+    return df.select(
+        ticker.cast("string").alias("ticker"),
+        F.col(date_col).alias("date"),
+        F.col(chosen).cast("double").alias("adj_close"),
+    )

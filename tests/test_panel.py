@@ -90,3 +90,15 @@ def test_nan_becomes_null(spark):
     out = clean_panel_prices(df.withColumn("open", F.lit(1.0)).withColumn("high", F.lit(None).cast("double")).withColumn("low", F.lit(float("nan"))))
     r = out.collect()[0]
     assert r["adj_close"] is None and r["low"] is None and r["open"] == 1.0
+
+
+def test_resolve_series_picks_target_and_label(spark):
+    one = spark.createDataFrame([(dt.date(2024, 1, 1), 100, 3.5)], "date date, volume bigint, close double")
+    out = panel.resolve_series(one, value_col="close").collect()[0]
+    assert tuple(out) == ("SERIES", dt.date(2024, 1, 1), 3.5)
+    first = panel.resolve_series(one).collect()[0]
+    assert first["adj_close"] == 100.0
+    with pytest.raises(ValueError):
+        panel.resolve_series(one, value_col="missing")
+    multi = spark.createDataFrame([("A", dt.date(2024, 1, 1), 1.0, 2.0)], "ticker string, date date, open double, adj_close double")
+    assert panel.resolve_series(multi).collect()[0]["adj_close"] == 2.0
