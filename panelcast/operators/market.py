@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MARKET_COLUMNS = [
@@ -18,31 +18,90 @@ MARKET_COLUMNS = [
 ]
 
 
+def median_bracket(value: str, accuracy: int) -> list:
+    """Aggregates giving a row count and a sketch bracket around the middle
+    ranks, to be computed in the same pass as other per-key statistics."""
+    d = 3.0 / accuracy
+    v = F.col(value)
+    br = F.percentile_approx(v, [max(0.0, 0.5 - d), min(1.0, 0.5 + d)], accuracy)
+    return [F.count(v).alias("_n"), br.alias("_br")]
+
+
+def exact_median(
+    rows: DataFrame, key: str, value: str, accuracy: int = 10000, bounds: DataFrame | None = None
+) -> DataFrame:
+    """Exact median of ``value`` per ``key`` without buffering a whole group.
+
+    A quantile sketch brackets the two middle ranks (its rank error is at
+    most ``count / accuracy``).  One aggregation then counts, per key, the
+    values below the bracket and tallies each distinct value inside it; it
+    combines map-side, so a key holding a large share of the rows sends one
+    partial row per task and value.  A window over the small tally walks
+    cumulative counts to the middle ranks; for an even count the median is
+    the mean of the two middle values.  Keys whose bracket missed fall back
+    to Spark's exact ``median`` on their own rows, so the result is always
+    exact.
+    """
+    v = F.col(value)
+    if bounds is None:
+        bounds = rows.where(v.isNotNull()).groupBy(key).agg(*median_bracket(value, accuracy))
+    stats = bounds.select(
+        key, "_n", F.col("_br")[0].cast("double").alias("_lo"), F.col("_br")[1].cast("double").alias("_hi")
+    )
+    joined = rows.where(v.isNotNull()).select(key, v.cast("double").alias("_v")).join(stats, key)
+    # Values below the bracket share one tally per key; so do values above.
+    side = F.when(F.col("_v") < F.col("_lo"), F.lit(-1)).when(F.col("_v") > F.col("_hi"), F.lit(1)).otherwise(F.lit(0))
+    tally = joined.groupBy(key, "_n", side.alias("_side"), F.when(side == 0, F.col("_v")).alias("_val")).agg(
+        F.count(F.lit(1)).alias("_c")
+    )
+    w = Window.partitionBy(key).orderBy("_side", "_val").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = tally.withColumn("_cum", F.sum("_c").over(w)).withColumn("_prev", F.col("_cum") - F.col("_c"))
+    k1 = F.floor((F.col("_n") + 1) / 2)
+    k2 = F.floor(F.col("_n") / 2) + 1
+    hit1 = (F.col("_prev") < k1) & (F.col("_cum") >= k1) & (F.col("_side") == 0)
+    hit2 = (F.col("_prev") < k2) & (F.col("_cum") >= k2) & (F.col("_side") == 0)
+    found = ranked.groupBy(key).agg(
+        F.max(F.when(hit1, F.col("_val"))).alias("_m1"),
+        F.max(F.when(hit2, F.col("_val"))).alias("_m2"),
+    )
+    med = found.select(
+        key, (F.col("_m1") + (F.col("_m2") - F.col("_m1")) * 0.5).alias("median"), F.col("_m1").isNotNull().alias("_ok")
+    )
+    ok = med.where(F.col("_ok") & F.col("median").isNotNull()).select(key, "median")
+    missed = med.where(~F.col("_ok") | F.col("median").isNull()).select(key)
+    fallback = rows.join(missed, key, "left_semi").groupBy(key).agg(F.median(v).alias("median"))
+    return ok.unionByName(fallback)
+
+
 def market_daily_aggregate(
     rows: DataFrame,
     price_col: str = "adj_close",
     volume_col: str = "volume",
     approx_median: bool = False,
     median_accuracy: int = 10000,
+    buffered_median: bool = False,
 ) -> DataFrame:
     """Per date: mean, median, sample std, min and max price; volume sum and
     mean; row count (repeats count twice).
 
     ``rows`` must already be the usable, non-index rows.  The exact median
-    keeps each date's values (as a value-to-count map) in the aggregation
-    buffer; a date holds one row per listed symbol, so that buffer is bounded
-    by the universe.  For panels with very many rows per day pass
-    ``approx_median=True``: a mergeable quantile sketch whose rank error is
-    at most ``1/median_accuracy`` of the day's count.
+    is found by selection (see :func:`exact_median`), so a day with very
+    many rows, such as one full of intraday bars, is never buffered in one
+    task.  ``approx_median=True`` returns the sketch value alone, whose rank
+    error is at most ``1/median_accuracy`` of the day's count.
+    ``buffered_median=True`` uses Spark's single-pass exact ``median``, which
+    keeps each day's values in one buffer; streaming state needs this form.
     """
     price = F.col(price_col)
+    aggs = [F.avg(price).alias("avg_price")]
     if approx_median:
-        median = F.percentile_approx(price, 0.5, median_accuracy).cast("double")
+        aggs.append(F.percentile_approx(price, 0.5, median_accuracy).cast("double").alias("median_price"))
+    elif buffered_median:
+        aggs.append(F.median(price).alias("median_price"))
     else:
-        median = F.median(price)
-    return rows.groupBy("date").agg(
-        F.avg(price).alias("avg_price"),
-        median.alias("median_price"),
+        aggs.extend(median_bracket(price_col, median_accuracy))
+    stats = rows.groupBy("date").agg(
+        *aggs,
         F.stddev_samp(price).alias("std_price"),
         F.min(price).alias("min_price"),
         F.max(price).alias("max_price"),
@@ -50,3 +109,7 @@ def market_daily_aggregate(
         F.avg(volume_col).alias("avg_volume"),
         F.count(F.lit(1)).alias("stock_count"),
     )
+    if not approx_median and not buffered_median:
+        medians = exact_median(rows, "date", price_col, median_accuracy, bounds=stats.select("date", "_n", "_br"))
+        stats = stats.join(medians.withColumnRenamed("median", "median_price"), "date", "left")
+    return stats.select(*MARKET_COLUMNS)

@@ -101,10 +101,13 @@ def market_stream(
     """Daily market statistics maintained over a stream of panel rows.
 
     There is no watermark: state keeps every date, so a late row updates its
-    date instead of being dropped.  Each batch rewrites the complete result,
-    which makes a replayed batch harmless.
+    date instead of being dropped.  The median is Spark's exact buffered
+    one, which a stateful aggregation can keep per date.  Each batch
+    rewrites the complete result, which makes a replayed batch harmless.
     """
-    stats = market.market_daily_aggregate(_stock_rows(spark, data_dir, source, files_per_trigger))
+    stats = market.market_daily_aggregate(
+        _stock_rows(spark, data_dir, source, files_per_trigger), buffered_median=True
+    )
     table, ckpt = os.path.join(out_dir, "market_daily"), os.path.join(out_dir, "checkpoint")
 
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -102,3 +102,23 @@ def test_resolve_series_picks_target_and_label(spark):
         panel.resolve_series(one, value_col="missing")
     multi = spark.createDataFrame([("A", dt.date(2024, 1, 1), 1.0, 2.0)], "ticker string, date date, open double, adj_close double")
     assert panel.resolve_series(multi).collect()[0]["adj_close"] == 2.0
+
+
+@pytest.mark.parametrize("accuracy", [10, 10000])
+def test_exact_median_by_selection_matches_buffered_median(spark, accuracy):
+    import random
+
+    rnd = random.Random(7)
+    rows = []
+    for day in range(1, 6):
+        n = [1, 2, 501, 2000, 3001][day - 1]
+        for _ in range(n):
+            # Many repeated values on some days exercise ties at the middle.
+            v = float(rnd.randint(0, 20)) if day == 4 else rnd.gauss(100, 15)
+            rows.append((dt.date(2024, 1, day), v))
+    df = spark.createDataFrame(rows, "date date, adj_close double")
+    got = {r["date"]: r["median"] for r in market.exact_median(df, "date", "adj_close", accuracy).collect()}
+    want = {r["date"]: r["m"] for r in df.groupBy("date").agg(F.median("adj_close").alias("m")).collect()}
+    assert got.keys() == want.keys()
+    for d, m in want.items():
+        assert got[d] == pytest.approx(m, rel=1e-12, abs=1e-12)
