@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,9 +63,14 @@ TABLE_ORDER = ("stock_bars", "index_bars", "market_daily", "correlations")
 
 
 def _write_checked(df: DataFrame, path: str, schema: T.StructType) -> tuple[DataFrame, int]:
-    """Write ``df`` as CSV with a header, read it back and check the count."""
-    expected = df.count()
-    write_csv_table(df, path)
+    """Write ``df`` as CSV with a header, read it back and check the count.
+
+    The written row count is observed during the write itself, so the table
+    is computed once.
+    """
+    seen = Observation(f"rows:{path}")
+    write_csv_table(df.observe(seen, F.count(F.lit(1)).alias("n")), path)
+    expected = seen.get["n"]
     back = read_csv_table(df.sparkSession, path, schema)
     got = back.count()
     if got != expected:
