@@ -155,9 +155,10 @@ def correlation_stream(
     """Pairwise correlations kept current over a stream of panel rows.
 
     The streaming state is the per-(ticker, date) sum and count of usable
-    prices; each batch's changed cells are merged into a cell table that is
-    versioned by batch id (a replayed batch rebuilds the same version from
-    the previous one), and the correlations are recomputed from that table.
+    prices.  Each batch merges its changed cells into a cell table and
+    writes a pair table, both versioned by batch id, so a replayed batch
+    rebuilds the same versions from the previous ones.  Only pairs with a
+    ticker whose cells changed are recomputed; the other pairs carry over.
     """
     cells = (
         _stock_rows(spark, data_dir, source, files_per_trigger)
@@ -165,7 +166,8 @@ def correlation_stream(
         .agg(F.sum("adj_close").alias("price_sum"), F.count(F.lit(1)).alias("n_rows"))
     )
     cell_root = os.path.join(out_dir, "cells")
-    table, ckpt = os.path.join(out_dir, "correlations"), os.path.join(out_dir, "checkpoint")
+    ckpt = os.path.join(out_dir, "checkpoint")
+    pair_root = os.path.join(out_dir, "pairs")
 
     def write(changed: DataFrame, batch_id: int) -> None:
         session = changed.sparkSession
@@ -180,8 +182,22 @@ def correlation_stream(
         path = os.path.join(cell_root, f"v={batch_id}")
         merged.write.mode("overwrite").parquet(path)
         current = session.read.schema(CELL_SCHEMA).parquet(path)
-        daily = current.select("ticker", "date", (F.col("price_sum") / F.col("n_rows")).alias("price"))
-        correlation.price_correlations(daily).write.mode("overwrite").parquet(table)
+        touched = changed.select("ticker").distinct().withColumn("changed", F.lit(True))
+        daily = current.select("ticker", "date", (F.col("price_sum") / F.col("n_rows")).alias("price")).join(
+            touched, "ticker", "left"
+        ).withColumn("changed", F.coalesce("changed", F.lit(False)))
+        fresh = correlation.price_correlations(daily)
+        old_pairs = [v for v in _versions(session, pair_root) if v < batch_id]
+        if old_pairs:
+            kept = (
+                session.read.schema(correlation.PAIR_SCHEMA)
+                .parquet(os.path.join(pair_root, f"v={old_pairs[-1]}"))
+                .join(touched.select(F.col("ticker").alias("ticker_a")), "ticker_a", "left_anti")
+                .join(touched.select(F.col("ticker").alias("ticker_b")), "ticker_b", "left_anti")
+                .select("ticker_a", "ticker_b", "n_obs", "correlation")
+            )
+            fresh = kept.unionByName(fresh)
+        fresh.write.mode("overwrite").parquet(os.path.join(pair_root, f"v={batch_id}"))
 
     query = (
         cells.writeStream.outputMode("update")
@@ -191,9 +207,11 @@ def correlation_stream(
         .start()
     )
     _drain(query)
-    if not _exists(spark, table):
+    versions = _versions(spark, pair_root)
+    if not versions:
         return spark.createDataFrame([], correlation.PAIR_SCHEMA)
-    return spark.read.parquet(table).select("ticker_a", "ticker_b", "n_obs", "correlation")
+    latest = os.path.join(pair_root, f"v={versions[-1]}")
+    return spark.read.schema(correlation.PAIR_SCHEMA).parquet(latest)
 
 
 def stream_price_correlations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
