@@ -28,30 +28,42 @@ def median_bracket(value: str, accuracy: int) -> list:
 
 
 def exact_median(
-    rows: DataFrame, key: str, value: str, accuracy: int = 10000, bounds: DataFrame | None = None
+    rows: DataFrame,
+    key: str,
+    value: str,
+    accuracy: int = 10000,
+    bounds: DataFrame | None = None,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Exact median of ``value`` per ``key`` without buffering a whole group.
 
-    A quantile sketch brackets the two middle ranks (its rank error is at
-    most ``count / accuracy``).  One aggregation then counts, per key, the
-    values below the bracket and tallies each distinct value inside it; it
-    combines map-side, so a key holding a large share of the rows sends one
-    partial row per task and value.  A window over the small tally walks
-    cumulative counts to the middle ranks; for an even count the median is
-    the mean of the two middle values.  Keys whose bracket missed fall back
-    to Spark's exact ``median`` on their own rows, so the result is always
-    exact.
+    A quantile sketch brackets the two middle ranks: Spark's
+    ``percentile_approx`` is a Greenwald-Khanna summary whose rank error is
+    at most ``count / accuracy``, so the values it returns at
+    ``0.5 -/+ 3 / accuracy`` lie at or below the lower middle value and at or
+    above the upper one.  One aggregation then counts, per key, the values
+    below the bracket and tallies each distinct value inside it; it combines
+    map-side, so a key holding a large share of the rows sends one partial
+    row per task and value.  A window over the small tally walks cumulative
+    counts to the middle ranks; for an even count the median is the mean of
+    the two middle values, as Spark's ``median`` interpolates it.
+
+    ``bounds`` may supply per-key ``_n`` and ``_br`` (see
+    :func:`median_bracket`) computed with other statistics; its ``carry``
+    columns ride along as constants per key, so the statistics are computed
+    once and the rows are scanned twice in all.
     """
     v = F.col(value)
     if bounds is None:
         bounds = rows.where(v.isNotNull()).groupBy(key).agg(*median_bracket(value, accuracy))
+    keys = [key, *carry]
     stats = bounds.select(
-        key, "_n", F.col("_br")[0].cast("double").alias("_lo"), F.col("_br")[1].cast("double").alias("_hi")
+        *keys, "_n", F.col("_br")[0].cast("double").alias("_lo"), F.col("_br")[1].cast("double").alias("_hi")
     )
     joined = rows.where(v.isNotNull()).select(key, v.cast("double").alias("_v")).join(stats, key)
     # Values below the bracket share one tally per key; so do values above.
     side = F.when(F.col("_v") < F.col("_lo"), F.lit(-1)).when(F.col("_v") > F.col("_hi"), F.lit(1)).otherwise(F.lit(0))
-    tally = joined.groupBy(key, "_n", side.alias("_side"), F.when(side == 0, F.col("_v")).alias("_val")).agg(
+    tally = joined.groupBy(*keys, "_n", side.alias("_side"), F.when(side == 0, F.col("_v")).alias("_val")).agg(
         F.count(F.lit(1)).alias("_c")
     )
     w = Window.partitionBy(key).orderBy("_side", "_val").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -60,17 +72,11 @@ def exact_median(
     k2 = F.floor(F.col("_n") / 2) + 1
     hit1 = (F.col("_prev") < k1) & (F.col("_cum") >= k1) & (F.col("_side") == 0)
     hit2 = (F.col("_prev") < k2) & (F.col("_cum") >= k2) & (F.col("_side") == 0)
-    found = ranked.groupBy(key).agg(
+    found = ranked.groupBy(*keys).agg(
         F.max(F.when(hit1, F.col("_val"))).alias("_m1"),
         F.max(F.when(hit2, F.col("_val"))).alias("_m2"),
     )
-    med = found.select(
-        key, (F.col("_m1") + (F.col("_m2") - F.col("_m1")) * 0.5).alias("median"), F.col("_m1").isNotNull().alias("_ok")
-    )
-    ok = med.where(F.col("_ok") & F.col("median").isNotNull()).select(key, "median")
-    missed = med.where(~F.col("_ok") | F.col("median").isNull()).select(key)
-    fallback = rows.join(missed, key, "left_semi").groupBy(key).agg(F.median(v).alias("median"))
-    return ok.unionByName(fallback)
+    return found.select(*keys, (F.col("_m1") + (F.col("_m2") - F.col("_m1")) * 0.5).alias("median"))
 
 
 def market_daily_aggregate(
@@ -109,7 +115,8 @@ def market_daily_aggregate(
         F.avg(volume_col).alias("avg_volume"),
         F.count(F.lit(1)).alias("stock_count"),
     )
-    if not approx_median and not buffered_median:
-        medians = exact_median(rows, "date", price_col, median_accuracy, bounds=stats.select("date", "_n", "_br"))
-        stats = stats.join(medians.withColumnRenamed("median", "median_price"), "date", "left")
-    return stats.select(*MARKET_COLUMNS)
+    if approx_median or buffered_median:
+        return stats.select(*MARKET_COLUMNS)
+    carry = tuple(c for c in MARKET_COLUMNS if c not in ("date", "median_price"))
+    medians = exact_median(rows, "date", price_col, median_accuracy, bounds=stats, carry=carry)
+    return medians.withColumnRenamed("median", "median_price").select(*MARKET_COLUMNS)
