@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 
 from panelcast.operators.forecast import DEFAULT_PERIODS
 from panelcast.operators.model_output import MODEL_SCHEMA, spread_by_series, horizon_rows, model_rows, no_rows
+from panelcast.session import ship_package
 
 DEFAULT_ORDER = (5, 1, 2)
 MAX_ITER = 50
@@ -209,4 +210,5 @@ def arima_forecasts(train: DataFrame, order=DEFAULT_ORDER, periods: int = DEFAUL
             [horizon_rows(ticker, split, n, path), model_rows(ticker, "param", None, names, values)], ignore_index=True
         )
 
+    ship_package(train.sparkSession)
     return spread_by_series(train).groupBy("ticker").applyInPandas(run, MODEL_SCHEMA)

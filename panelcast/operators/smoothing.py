@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from panelcast.operators.forecast import DEFAULT_PERIODS
 from panelcast.operators.model_output import MODEL_SCHEMA, spread_by_series, horizon_rows, model_rows, no_rows
+from panelcast.session import ship_package
 
 GRID_POINTS = 21
 GRID_ROUNDS = 4
@@ -118,4 +119,5 @@ def holt_estimated(train: DataFrame, periods: int = DEFAULT_PERIODS) -> DataFram
         )
         return pd.concat([horizon_rows(ticker, split, n, level + steps * trend), params], ignore_index=True)
 
+    ship_package(train.sparkSession)
     return spread_by_series(train).groupBy("ticker").applyInPandas(run, MODEL_SCHEMA)

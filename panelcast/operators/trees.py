@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators.forecast import DEFAULT_LAGS, DEFAULT_PERIODS
 from panelcast.operators.model_output import MODEL_SCHEMA, spread_by_series, model_rows, no_rows
+from panelcast.session import ship_package
 
 SEED = 42
 FOREST_TREES = 100
@@ -280,6 +281,7 @@ def tree_forecasts(
         parts.append(model_rows(ticker, "param", None, names, vals))
         return pd.concat(parts, ignore_index=True)
 
+    ship_package(inputs.sparkSession)
     return spread_by_series(inputs).groupBy("ticker").applyInPandas(run, MODEL_SCHEMA)
 
 
