@@ -10,7 +10,10 @@ size is bounded by the trading days it spans.
 
 The learner grows regression trees level by level with exact splits at
 mid-points between consecutive distinct values, weighted squared error and
-impurity-decrease importances.
+impurity-decrease importances.  A forest's trees are independent, so they
+grow together: each level is one vectorized pass over the bootstrap entries
+of all trees (in batches bounded by ``FOREST_BATCH_ENTRIES``), and a model's
+trees share one node table, so a prediction walks all of them at once.
 """
 
 from __future__ import annotations
@@ -32,56 +35,93 @@ BOOSTING_STAGES = 100
 BOOSTING_RATE = 0.1
 BOOSTING_DEPTH = 5
 
+# Bootstrap entries a forest grows at once; more trees than this allows are
+# grown in batches, so memory per task stays bounded for long series.
+FOREST_BATCH_ENTRIES = 2_000_000
+
+
 @dataclass
-class Tree:
+class TreeSet:
+    """Regression trees in flat node arrays; tree ``r`` starts at node
+    ``roots[r]``."""
+
+    roots: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
     left: np.ndarray
     right: np.ndarray
     value: np.ndarray
-    gain: np.ndarray  # weighted squared-error decrease per feature
-
-    def predict(self, x: np.ndarray) -> np.ndarray:
-        node = np.zeros(len(x), dtype=np.int64)
+    gain: np.ndarray  # (trees, features): weighted squared-error decrease
+
+    @staticmethod
+    def merge(sets: list[TreeSet]) -> TreeSet:
+        """One set holding the trees of ``sets`` in order."""
+        offsets = np.cumsum([0] + [len(s.value) for s in sets[:-1]])
+
+        def shift(a, off):
+            return np.where(a >= 0, a + off, a)
+
+        return TreeSet(
+            np.concatenate([s.roots + off for s, off in zip(sets, offsets)]),
+            np.concatenate([s.feature for s in sets]),
+            np.concatenate([s.threshold for s in sets]),
+            np.concatenate([shift(s.left, off) for s, off in zip(sets, offsets)]),
+            np.concatenate([shift(s.right, off) for s, off in zip(sets, offsets)]),
+            np.concatenate([s.value for s in sets]),
+            np.concatenate([s.gain for s in sets]),
+        )
+
+    def predict_each(self, x: np.ndarray) -> np.ndarray:
+        """Predictions of every tree, shaped (trees, rows)."""
+        n_trees, k = len(self.roots), len(x)
+        node = np.repeat(self.roots, k)
+        row = np.tile(np.arange(k), n_trees)
         while True:
             inner = self.feature[node] >= 0
             if not inner.any():
-                return self.value[node]
+                return self.value[node].reshape(n_trees, k)
             idx = np.nonzero(inner)[0]
             nd = node[idx]
-            go_left = x[idx, self.feature[nd]] <= self.threshold[nd]
+            go_left = x[row[idx], self.feature[nd]] <= self.threshold[nd]
             node[idx] = np.where(go_left, self.left[nd], self.right[nd])
 
 
-def fit_tree(
-    x: np.ndarray, y: np.ndarray, w: np.ndarray, max_depth: int | None, rng: np.random.Generator
-) -> Tree:
-    """Grow one weighted least-squares regression tree, level by level.
+def grow_trees(
+    x: np.ndarray, y: np.ndarray, weights: np.ndarray, max_depth: int | None, rng: np.random.Generator
+) -> TreeSet:
+    """Grow one weighted least-squares regression tree per row of
+    ``weights`` (trees × rows), all trees level by level together.
 
-    Rows with zero weight do not take part.  A node splits while its targets
-    differ and some split lowers the weighted squared error; ``max_depth=None``
-    grows until leaves are pure or unsplittable.  Nodes of one level hold
-    consecutive ids, so per-node sums are ``bincount``/``reduceat`` over rows
-    sorted by (node, feature rank) and no Python loop runs per node.
+    Rows with zero weight do not take part in a tree.  A node splits while
+    its targets differ and some split lowers the weighted squared error;
+    ``max_depth=None`` grows until leaves are pure or unsplittable.  Splits
+    fall at mid-points between consecutive distinct values.  The nodes of
+    one level, across all trees, hold consecutive ids, so per-node sums are
+    ``bincount``/``reduceat`` over entries sorted by (node, feature rank)
+    and no Python loop runs per node or per tree.
     """
+    n_trees = weights.shape[0]
     n_features = x.shape[1]
-    active = np.nonzero(w > 0)[0]
-    xs, ys, ws = x[active], y[active], w[active]
-    m = len(active)
-    cap = 2 * m + 1
+    owner, rows_of = np.nonzero(weights > 0)
+    ws = weights[owner, rows_of]
+    xs, ys = x[rows_of], y[rows_of]
+    # Dense ranks per feature: equal values share a rank, so a split falls
+    # only between distinct values.
+    base_ranks = np.empty(x.shape, dtype=np.int64)
+    for f in range(n_features):
+        base_ranks[:, f] = np.unique(x[:, f], return_inverse=True)[1]
+    ranks = base_ranks[rows_of]
+    span = len(y)
+    cap = n_trees + 2 * len(ws)
     feature = np.full(cap, -1, dtype=np.int64)
     threshold = np.zeros(cap)
     left = np.full(cap, -1, dtype=np.int64)
     right = np.full(cap, -1, dtype=np.int64)
     value = np.zeros(cap)
-    gain = np.zeros(n_features)
-    # Dense ranks per feature: equal values share a rank, so a split falls
-    # only between distinct values.
-    ranks = np.empty((m, n_features), dtype=np.int64)
-    for f in range(n_features):
-        ranks[:, f] = np.unique(xs[:, f], return_inverse=True)[1]
-    local = np.zeros(m, dtype=np.int64)
-    base_id, n_level, next_id, depth = 0, 1, 1, 0
+    gain = np.zeros((n_trees, n_features))
+    local = owner.astype(np.int64)
+    level_owner = np.arange(n_trees)
+    base_id, n_level, next_id, depth = 0, n_trees, n_trees, 0
     while len(local):
         tw = np.bincount(local, ws, minlength=n_level)
         twy = np.bincount(local, ws * ys, minlength=n_level)
@@ -100,7 +140,7 @@ def fit_tree(
         best_thr = np.zeros(n_level)
         splittable = None
         for f in rng.permutation(n_features):
-            order = np.argsort(local * m + ranks[:, f], kind="stable")
+            order = np.argsort(local * span + ranks[:, f], kind="stable")
             g_node, g_rank, g_x, g_w = local[order], ranks[order, f], xs[order, f], ws[order]
             starts = np.searchsorted(g_node, np.arange(n_level))
             if splittable is None:
@@ -141,7 +181,7 @@ def fit_tree(
         threshold[ids] = best_thr[split_nodes]
         left[ids] = next_id + 2 * np.arange(n_split)
         right[ids] = left[ids] + 1
-        np.add.at(gain, best_feat[split_nodes], best_gain[split_nodes])
+        np.add.at(gain, (level_owner[split_nodes], best_feat[split_nodes]), best_gain[split_nodes])
         slot = np.full(n_level, -1, dtype=np.int64)
         slot[split_nodes] = np.arange(n_split)
         keep = slot[local] >= 0
@@ -149,8 +189,10 @@ def fit_tree(
         new_local = 2 * slot[local] + (~go_left).astype(np.int64)
         local = new_local[keep]
         xs, ys, ws, ranks = xs[keep], ys[keep], ws[keep], ranks[keep]
+        level_owner = np.repeat(level_owner[split_nodes], 2)
         base_id, n_level, next_id, depth = next_id, 2 * n_split, next_id + 2 * n_split, depth + 1
-    return Tree(
+    return TreeSet(
+        np.arange(n_trees),
         feature[:next_id], threshold[:next_id], left[:next_id], right[:next_id], value[:next_id], gain
     )
 
@@ -159,25 +201,27 @@ class Forest:
     """Bootstrap forest trying every feature at every split."""
 
     def __init__(self, n_trees: int = FOREST_TREES, seed: int = SEED):
-        self.n_trees, self.seed, self.trees = n_trees, seed, []
+        self.n_trees, self.seed, self.trees = n_trees, seed, None
 
     def fit(self, x: np.ndarray, y: np.ndarray) -> Forest:
         rng = np.random.default_rng(self.seed)
         n = len(y)
-        for _ in range(self.n_trees):
-            w = np.bincount(rng.integers(0, n, n), minlength=n).astype("float64")
-            self.trees.append(fit_tree(x, y, w, None, rng))
+        draws = rng.integers(0, n, (self.n_trees, n))
+        weights = np.zeros((self.n_trees, n))
+        np.add.at(weights, (np.repeat(np.arange(self.n_trees), n), draws.ravel()), 1.0)
+        batch = max(1, FOREST_BATCH_ENTRIES // max(n, 1))
+        sets = [grow_trees(x, y, weights[lo : lo + batch], None, rng) for lo in range(0, self.n_trees, batch)]
+        self.trees = TreeSet.merge(sets)
         return self
 
     def predict(self, x: np.ndarray) -> np.ndarray:
-        return np.mean([t.predict(x) for t in self.trees], axis=0)
+        return self.trees.predict_each(x).mean(axis=0)
 
     def importances(self) -> np.ndarray:
-        per_tree = []
-        for t in self.trees:
-            s = t.gain.sum()
-            per_tree.append(t.gain / s if s > 0 else np.zeros_like(t.gain))
-        imp = np.mean(per_tree, axis=0)
+        gain = self.trees.gain
+        total = gain.sum(axis=1, keepdims=True)
+        per_tree = np.divide(gain, total, out=np.zeros_like(gain), where=total > 0)
+        imp = per_tree.mean(axis=0)
         s = imp.sum()
         return imp / s if s > 0 else imp
 
@@ -189,27 +233,30 @@ class Boosting:
         self, n_stages: int = BOOSTING_STAGES, rate: float = BOOSTING_RATE, depth: int = BOOSTING_DEPTH, seed: int = SEED
     ):
         self.n_stages, self.rate, self.depth, self.seed = n_stages, rate, depth, seed
-        self.trees, self.init = [], 0.0
+        self.trees, self.init = None, 0.0
 
     def fit(self, x: np.ndarray, y: np.ndarray) -> Boosting:
         rng = np.random.default_rng(self.seed)
         self.init = float(np.mean(y))
         pred = np.full(len(y), self.init)
-        ones = np.ones(len(y))
+        ones = np.ones((1, len(y)))
+        stages = []
         for _ in range(self.n_stages):
-            tree = fit_tree(x, y - pred, ones, self.depth, rng)
-            self.trees.append(tree)
-            pred = pred + self.rate * tree.predict(x)
+            tree = grow_trees(x, y - pred, ones, self.depth, rng)
+            stages.append(tree)
+            pred = pred + self.rate * tree.predict_each(x)[0]
+        self.trees = TreeSet.merge(stages)
         return self
 
     def predict(self, x: np.ndarray) -> np.ndarray:
+        # Stage sums are added in stage order, as during fitting.
         out = np.full(len(x), self.init)
-        for t in self.trees:
-            out = out + self.rate * t.predict(x)
+        for stage in self.trees.predict_each(x):
+            out = out + self.rate * stage
         return out
 
     def importances(self) -> np.ndarray:
-        g = np.sum([t.gain for t in self.trees], axis=0)
+        g = self.trees.gain.sum(axis=0)
         return g / g.sum() if g.sum() > 0 else g
 
 
