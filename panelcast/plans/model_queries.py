@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.functions.numeric import DOUBLE_EPS
 from panelcast.operators import arima, smoothing, trees
 from panelcast.operators import forecast as fc
 from panelcast.operators.model_output import forecast_rows, training_input
@@ -143,3 +144,48 @@ def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.leaderboard(metrics.withColumn("protocol", protocol[F.col("method")])).select(
         "ticker", "method", "protocol", F.col("n_test").cast("bigint").alias("n_test"), "mae", "rmse", "mape", "rank"
     )
+
+
+def multi_step_rows(frame: DataFrame, periods: int = PERIODS) -> DataFrame:
+    """Prediction rows of the three forecasters that predict the holdout many
+    steps ahead from the end of training, tagged with ``method``."""
+    return fc.stack(
+        [
+            fc.linear_trend_forecast(frame, periods).select("ticker", "segment", "t", "value").withColumn(
+                "method", F.lit("linear_trend")
+            ),
+            forecast_rows(holt_model(frame, periods)).withColumn("method", F.lit("holt")),
+            forecast_rows(arima_model(frame, ARIMA_ORDER, periods)).withColumn("method", F.lit("arima")),
+        ]
+    )
+
+
+def error_by_horizon(preds: DataFrame, frame: DataFrame) -> DataFrame:
+    """Holdout error per method and step ahead ``h`` (``h = 1`` is the first
+    test row), pooled over series: how fast each forecaster degrades.
+
+    ``mape`` is a fraction, with the same zero-price guard as the per-series
+    metrics.  One row per (series, method, h) enters each group, and the
+    aggregation combines map-side, so a step shared by every series costs
+    one partial row per task.
+    """
+    actual = frame.where(F.col("segment") == "test").select(
+        "ticker", "t", F.col("adj_close").alias("actual"), (F.col("t") - F.col("split") + 1).alias("h")
+    )
+    e = F.col("actual") - F.col("value")
+    scored = preds.where(F.col("segment") == "test_pred").join(actual, ["ticker", "t"])
+    return scored.groupBy("method", "h").agg(
+        F.count(F.lit(1)).alias("n_series"),
+        F.avg(F.abs(e)).alias("mae"),
+        F.sqrt(F.avg(e * e)).alias("rmse"),
+        F.avg(F.abs(e) / F.greatest(F.abs(F.col("actual")), F.lit(DOUBLE_EPS))).alias("mape"),
+    )
+
+
+def forecast_error_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout MAE, RMSE and MAPE of the trend, smoothing and ARIMA forecasts
+    by steps ahead, pooled over every series."""
+    frame = _frame(spark, data_dir)
+    return error_by_horizon(multi_step_rows(frame), frame).select(
+        "method", F.col("h").cast("bigint").alias("h"), "n_series", "mae", "rmse", "mape"
+    )

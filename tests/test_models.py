@@ -90,3 +90,31 @@ def test_forecast_report_ranks_five_methods(spark, sf0001):
         assert [r["rank"] for r in ranked] == list(range(1, len(rows) + 1))
         assert [r["rmse"] for r in ranked] == sorted(r["rmse"] for r in rows)
     assert {r["protocol"] for r in report if r["method"] == "random_forest"} == {"one_step"}
+
+
+def test_error_by_horizon_pools_series_by_step(spark):
+    rng = np.random.default_rng(12)
+    walk = list(np.cumsum(rng.normal(size=120)) + 80)
+    line = [50 + 0.5 * t for t in range(40)]
+    frame = fc.split_frame(cells_of(spark, {"W": walk, "L": line, "ONE": [4.0]}))
+    preds = mq.multi_step_rows(frame, 5)
+    got = {(r["method"], r["h"]): r for r in mq.error_by_horizon(preds, frame).collect()}
+    # Brute force: score every prediction row against its actual in pandas.
+    p = preds.where("segment = 'test_pred'").toPandas()
+    a = frame.where("segment = 'test'").select("ticker", "t", "adj_close", "split").toPandas()
+    m = p.merge(a, on=["ticker", "t"])
+    m["h"] = m["t"] - m["split"] + 1
+    m["e"] = m["adj_close"] - m["value"]
+    assert len(got) == len(m.groupby(["method", "h"]))
+    for (method, h), g in m.groupby(["method", "h"]):
+        row = got[method, h]
+        assert row["n_series"] == len(g)
+        assert row["mae"] == pytest.approx(g["e"].abs().mean(), rel=1e-9, abs=1e-12)
+        assert row["rmse"] == pytest.approx(float(np.sqrt((g["e"] ** 2).mean())), rel=1e-9, abs=1e-12)
+        assert row["mape"] == pytest.approx((g["e"].abs() / g["adj_close"].abs()).mean(), rel=1e-9, abs=1e-12)
+    # The line's holdout is met exactly by its trend at every step, and the
+    # longer walk alone reaches the later steps.
+    line_err = m[(m["ticker"] == "L") & (m["method"] == "linear_trend")]["e"].abs()
+    assert line_err.max() < 1e-9
+    assert got["linear_trend", 1]["n_series"] == 2
+    assert got["linear_trend", 20]["n_series"] == 1
