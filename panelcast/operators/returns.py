@@ -68,3 +68,83 @@ def return_cells(returns: DataFrame, column: str = "pct_return") -> DataFrame:
     """Defined returns as ``(ticker, date, price)`` cells, the layout the
     correlation operators take."""
     return returns.where(F.col(column).isNotNull()).select("ticker", "date", F.col(column).alias("price"))
+
+
+def return_beta(stock_returns: DataFrame, index_returns: DataFrame, column: str = "pct_return") -> DataFrame:
+    """Per stock series and benchmark index: least-squares slope (beta) and
+    intercept (alpha, in return units per day) of the stock's daily returns
+    on the index's, their correlation and the shared dates used.
+
+    The index side has one row per index and day, so Spark broadcasts it
+    when its measured size is under the threshold and shuffles both sides
+    by date otherwise; each date meets at most one cell per series.  The
+    grouped regression moments combine map-side.
+    """
+    s = stock_returns.where(F.col(column).isNotNull()).select("ticker", "date", F.col(column).alias("r"))
+    i = index_returns.where(F.col(column).isNotNull()).select(
+        F.col("ticker").alias("index_ticker"), "date", F.col(column).alias("r_index")
+    )
+    moments = (
+        s.join(i, "date")
+        .groupBy("ticker", "index_ticker")
+        .agg(
+            F.count(F.lit(1)).alias("n_obs"),
+            F.avg("r").alias("mean_r"),
+            F.avg("r_index").alias("mean_index"),
+            F.regr_sxx("r", "r_index").alias("sxx"),
+            F.regr_syy("r", "r_index").alias("syy"),
+            F.regr_sxy("r", "r_index").alias("sxy"),
+        )
+    )
+    # A flat index leaves beta undefined; a flat stock leaves the
+    # correlation undefined.
+    beta = F.when(F.col("sxx") > 0, F.col("sxy") / F.col("sxx"))
+    corr = F.when(
+        (F.col("sxx") > 0) & (F.col("syy") > 0),
+        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))),
+    )
+    return moments.select(
+        "ticker",
+        "index_ticker",
+        "n_obs",
+        beta.alias("beta"),
+        (F.col("mean_r") - beta * F.col("mean_index")).alias("alpha"),
+        corr.alias("correlation"),
+    )
+
+
+def max_drawdown(cells: DataFrame) -> DataFrame:
+    """Per series: the largest fall from a running high to a later low.
+
+    ``peak_date`` is the last day the series stood at the running high
+    before the trough; ``trough_date`` is the earliest day of the deepest
+    fall.  ``drawdown_pct`` is ``(trough / peak - 1) * 100``, zero for a
+    series that never falls.  Rows whose running high is not positive have
+    no defined drawdown and are skipped.  One window pass per series keeps
+    the running high; the deepest row per series is a map-side-combined
+    ``min`` over a struct.
+    """
+    w = series_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    high = F.max(F.struct(F.col("price").alias("p"), F.col("date").alias("d"))).over(w)
+    rows = cells.select("ticker", "date", "price", high.alias("high")).select(
+        "ticker",
+        "date",
+        "price",
+        F.col("high.p").alias("peak_price"),
+        F.col("high.d").alias("peak_date"),
+        ((safe_div(F.col("price"), F.when(F.col("high.p") > 0, F.col("high.p"))) - 1) * 100).alias("dd"),
+    )
+    deepest = F.min(F.struct("dd", "date", "peak_date", "peak_price", "price")).alias("m")
+    return (
+        rows.where(F.col("dd").isNotNull())
+        .groupBy("ticker")
+        .agg(deepest)
+        .select(
+            "ticker",
+            F.col("m.peak_date").alias("peak_date"),
+            F.col("m.peak_price").alias("peak_price"),
+            F.col("m.date").alias("trough_date"),
+            F.col("m.price").alias("trough_price"),
+            F.col("m.dd").alias("drawdown_pct"),
+        )
+    )

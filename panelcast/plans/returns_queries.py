@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.operators import correlation, returns
-from panelcast.plans import panel_queries
+from panelcast.operators import correlation, panel, returns
+from panelcast.plans import inputs, panel_queries
 from panelcast.plans.correlation_queries import _STOCK_CELLS_SQL, pairs_sql
 
 WINDOW = returns.VOLATILITY_WINDOW
@@ -68,3 +68,56 @@ WITH {pairs_sql(_STOCK_CELLS_SQL + ", " + _returns_sql("cells") + """, return_ce
 )""", "return_cells")}
 SELECT * FROM pairs
 """
+
+
+def return_beta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Beta, alpha and correlation of every stock series' daily percent
+    returns against each benchmark index's, over the dates both have."""
+    cells = panel_queries.usable_cells(spark, data_dir)
+    universe = inputs.universe(spark, data_dir)
+    stock = returns.daily_returns(panel.exclude_index(cells, universe))
+    index = returns.daily_returns(cells.join(panel.index_tickers(universe), "ticker", "left_semi"))
+    return returns.return_beta(stock, index)
+
+
+RETURN_BETA_SQL = f"""
+WITH {_CELLS_SQL}, {_returns_sql("cells")},
+idx AS (SELECT ticker FROM universe WHERE kind = 'index'),
+s AS (SELECT ticker, date, pct_return AS r FROM rets
+      WHERE t > 0 AND pct_return IS NOT NULL AND ticker NOT IN (SELECT ticker FROM idx)),
+i AS (SELECT ticker AS index_ticker, date, pct_return AS r_index FROM rets
+      WHERE t > 0 AND pct_return IS NOT NULL AND ticker IN (SELECT ticker FROM idx)
+), m AS (
+  SELECT ticker, index_ticker, count(*) AS n_obs, avg(r) AS mean_r, avg(r_index) AS mean_index,
+         regr_sxx(r, r_index) AS sxx, regr_syy(r, r_index) AS syy, regr_sxy(r, r_index) AS sxy
+  FROM s JOIN i USING (date) GROUP BY ticker, index_ticker
+)
+SELECT ticker, index_ticker, n_obs,
+       CASE WHEN sxx > 0 THEN sxy / sxx END AS beta,
+       mean_r - CASE WHEN sxx > 0 THEN sxy / sxx END * mean_index AS alpha,
+       CASE WHEN sxx > 0 AND syy > 0 THEN greatest(-1.0, least(1.0, sxy / sqrt(sxx * syy))) END AS correlation
+FROM m
+"""
+
+
+def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every series' deepest fall from a running high, with its dates."""
+    return returns.max_drawdown(panel_queries.usable_cells(spark, data_dir))
+
+
+MAX_DRAWDOWN_SQL = f"""
+WITH {_CELLS_SQL}, hi AS (
+  SELECT ticker, date, price,
+         max({{'p': price, 'd': date}}) OVER (PARTITION BY ticker ORDER BY date
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS high
+  FROM cells
+), dd AS (
+  SELECT ticker, date, price, high.p AS peak_price, high.d AS peak_date,
+         CASE WHEN high.p > 0 THEN (price / high.p - 1) * 100 END AS dd
+  FROM hi
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY dd, date) AS k FROM dd WHERE dd IS NOT NULL
+)
+SELECT ticker, peak_date, peak_price, date AS trough_date, price AS trough_price, dd AS drawdown_pct
+FROM ranked WHERE k = 1
+"""

@@ -11,6 +11,8 @@ from tests.oracle import assert_matches_sql
 CASES = [
     (rq.ticker_returns, rq.TICKER_RETURNS_SQL),
     (rq.correlation_of_returns, rq.CORRELATION_OF_RETURNS_SQL),
+    (rq.return_beta, rq.RETURN_BETA_SQL),
+    (rq.max_drawdown, rq.MAX_DRAWDOWN_SQL),
 ]
 
 
@@ -76,3 +78,38 @@ def test_scaled_series_have_equal_returns(spark):
 def test_window_must_hold_two_returns(spark):
     with pytest.raises(ValueError):
         returns.daily_returns(_cells(spark, {"A": [1, 2]}), 1)
+
+
+def test_beta_of_a_levered_series(spark):
+    rng = np.random.default_rng(7)
+    idx = list(100 * np.exp(np.cumsum(rng.normal(scale=0.01, size=50))))
+    ratios = [b / a for a, b in zip(idx[:-1], idx[1:])]
+    levered = [20.0]
+    for r in ratios:
+        levered.append(levered[-1] * (1 + 2 * (r - 1)))
+    cells = _cells(spark, {"IDX": idx, "LEV": levered, "FLAT": [5.0] * 50})
+    rets = returns.daily_returns(cells)
+    out = returns.return_beta(rets.where("ticker != 'IDX'"), rets.where("ticker = 'IDX'"))
+    got = {r["ticker"]: r for r in out.collect()}
+    assert got["LEV"]["index_ticker"] == "IDX" and got["LEV"]["n_obs"] == 49
+    assert got["LEV"]["beta"] == pytest.approx(2.0) and got["LEV"]["alpha"] == pytest.approx(0.0, abs=1e-9)
+    assert got["LEV"]["correlation"] == pytest.approx(1.0)
+    assert got["FLAT"]["beta"] == pytest.approx(0.0, abs=1e-12)
+
+
+def day(d):
+    return dt.date(2024, 1, 1) + dt.timedelta(days=d)
+
+
+def test_drawdown_takes_the_last_peak_before_the_deepest_trough(spark):
+    out = returns.max_drawdown(
+        _cells(spark, {"D": [10, 12, 9, 12, 6, 8, 3.5, 20], "UP": [1, 2, 3], "Z": [0, 0, 4, 2]})
+    )
+    got = {r["ticker"]: r for r in out.collect()}
+    d = got["D"]
+    assert (d["peak_date"], d["peak_price"], d["trough_date"], d["trough_price"]) == (day(3), 12.0, day(6), 3.5)
+    assert d["drawdown_pct"] == pytest.approx((3.5 / 12 - 1) * 100)
+    up = got["UP"]
+    assert up["drawdown_pct"] == 0 and up["trough_date"] == day(0) and up["peak_date"] == day(0)
+    # Leading zero prices have no running high, so the fall starts at 4.
+    assert got["Z"]["drawdown_pct"] == pytest.approx(-50.0) and got["Z"]["peak_date"] == day(2)
