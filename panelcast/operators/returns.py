@@ -21,6 +21,8 @@ from panelcast.operators.features import series_window
 # per year used to annualize it.
 VOLATILITY_WINDOW = 21
 TRADING_DAYS = 252
+# Shared trading days in a rolling beta window (about one quarter).
+BETA_WINDOW = 63
 
 
 def daily_returns(cells: DataFrame, window: int = VOLATILITY_WINDOW) -> DataFrame:
@@ -70,6 +72,35 @@ def return_cells(returns: DataFrame, column: str = "pct_return") -> DataFrame:
     return returns.where(F.col(column).isNotNull()).select("ticker", "date", F.col(column).alias("price"))
 
 
+def _paired_returns(stock_returns: DataFrame, index_returns: DataFrame, column: str) -> DataFrame:
+    s = stock_returns.where(F.col(column).isNotNull()).select("ticker", "date", F.col(column).alias("r"))
+    i = index_returns.where(F.col(column).isNotNull()).select(
+        F.col("ticker").alias("index_ticker"), "date", F.col(column).alias("r_index")
+    )
+    return s.join(i, "date")
+
+
+def rolling_beta(
+    stock_returns: DataFrame, index_returns: DataFrame, window: int = BETA_WINDOW, column: str = "pct_return"
+) -> DataFrame:
+    """Beta of each stock series on each index over the trailing ``window``
+    shared trading days, on every shared day.
+
+    ``beta`` is NULL until ``window`` shared days are in the frame, and when
+    the index is flat over them.  The window is partitioned by (series,
+    index) and ordered by date, so a partition holds at most one row per
+    day.
+    """
+    if window < 2:
+        raise ValueError("window must be at least 2")
+    w = Window.partitionBy("ticker", "index_ticker").orderBy("date").rowsBetween(-(window - 1), Window.currentRow)
+    var_index = F.var_pop("r_index").over(w)
+    beta = F.when((F.count(F.lit(1)).over(w) == window) & (var_index > 0), F.covar_pop("r", "r_index").over(w) / var_index)
+    return _paired_returns(stock_returns, index_returns, column).select(
+        "ticker", "index_ticker", "date", "r", "r_index", beta.alias("beta")
+    )
+
+
 def return_beta(stock_returns: DataFrame, index_returns: DataFrame, column: str = "pct_return") -> DataFrame:
     """Per stock series and benchmark index: least-squares slope (beta) and
     intercept (alpha, in return units per day) of the stock's daily returns
@@ -80,12 +111,8 @@ def return_beta(stock_returns: DataFrame, index_returns: DataFrame, column: str
     by date otherwise; each date meets at most one cell per series.  The
     grouped regression moments combine map-side.
     """
-    s = stock_returns.where(F.col(column).isNotNull()).select("ticker", "date", F.col(column).alias("r"))
-    i = index_returns.where(F.col(column).isNotNull()).select(
-        F.col("ticker").alias("index_ticker"), "date", F.col(column).alias("r_index")
-    )
     moments = (
-        s.join(i, "date")
+        _paired_returns(stock_returns, index_returns, column)
         .groupBy("ticker", "index_ticker")
         .agg(
             F.count(F.lit(1)).alias("n_obs"),

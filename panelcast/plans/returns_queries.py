@@ -70,24 +70,37 @@ SELECT * FROM pairs
 """
 
 
-def return_beta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Beta, alpha and correlation of every stock series' daily percent
-    returns against each benchmark index's, over the dates both have."""
+def _stock_and_index_returns(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     cells = panel_queries.usable_cells(spark, data_dir)
     universe = inputs.universe(spark, data_dir)
     stock = returns.daily_returns(panel.exclude_index(cells, universe))
     index = returns.daily_returns(cells.join(panel.index_tickers(universe), "ticker", "left_semi"))
-    return returns.return_beta(stock, index)
+    return stock, index
 
 
-RETURN_BETA_SQL = f"""
-WITH {_CELLS_SQL}, {_returns_sql("cells")},
+def return_beta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Beta, alpha and correlation of every stock series' daily percent
+    returns against each benchmark index's, over the dates both have."""
+    return returns.return_beta(*_stock_and_index_returns(spark, data_dir))
+
+
+def rolling_beta(spark: SparkSession, data_dir: str, window: int = returns.BETA_WINDOW) -> DataFrame:
+    """Beta of every stock series on each benchmark index over the trailing
+    ``window`` shared trading days, on every shared day."""
+    return returns.rolling_beta(*_stock_and_index_returns(spark, data_dir), window)
+
+
+_PAIRED_RETURNS_SQL = f"""
+{_CELLS_SQL}, {_returns_sql("cells")},
 idx AS (SELECT ticker FROM universe WHERE kind = 'index'),
 s AS (SELECT ticker, date, pct_return AS r FROM rets
       WHERE t > 0 AND pct_return IS NOT NULL AND ticker NOT IN (SELECT ticker FROM idx)),
 i AS (SELECT ticker AS index_ticker, date, pct_return AS r_index FROM rets
       WHERE t > 0 AND pct_return IS NOT NULL AND ticker IN (SELECT ticker FROM idx)
-), m AS (
+)"""
+
+RETURN_BETA_SQL = f"""
+WITH {_PAIRED_RETURNS_SQL}, m AS (
   SELECT ticker, index_ticker, count(*) AS n_obs, avg(r) AS mean_r, avg(r_index) AS mean_index,
          regr_sxx(r, r_index) AS sxx, regr_syy(r, r_index) AS syy, regr_sxy(r, r_index) AS sxy
   FROM s JOIN i USING (date) GROUP BY ticker, index_ticker
@@ -100,6 +113,20 @@ FROM m
 """
 
 
+ROLLING_BETA_SQL = f"""
+WITH {_PAIRED_RETURNS_SQL}, f AS (
+  SELECT ticker, index_ticker, date, r, r_index,
+         count(*) OVER v AS k, var_pop(r_index) OVER v AS vx, covar_pop(r, r_index) OVER v AS cxy
+  FROM s JOIN i USING (date)
+  WINDOW v AS (PARTITION BY ticker, index_ticker ORDER BY date
+               ROWS BETWEEN {returns.BETA_WINDOW - 1} PRECEDING AND CURRENT ROW)
+)
+SELECT ticker, index_ticker, date, r, r_index,
+       CASE WHEN k = {returns.BETA_WINDOW} AND vx > 0 THEN cxy / vx END AS beta
+FROM f
+"""
+
+
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series' deepest fall from a running high, with its dates."""
     return returns.max_drawdown(panel_queries.usable_cells(spark, data_dir))

@@ -13,6 +13,7 @@ CASES = [
     (rq.correlation_of_returns, rq.CORRELATION_OF_RETURNS_SQL),
     (rq.return_beta, rq.RETURN_BETA_SQL),
     (rq.max_drawdown, rq.MAX_DRAWDOWN_SQL),
+    (rq.rolling_beta, rq.ROLLING_BETA_SQL),
 ]
 
 
@@ -113,3 +114,29 @@ def test_drawdown_takes_the_last_peak_before_the_deepest_trough(spark):
     assert up["drawdown_pct"] == 0 and up["trough_date"] == day(0) and up["peak_date"] == day(0)
     # Leading zero prices have no running high, so the fall starts at 4.
     assert got["Z"]["drawdown_pct"] == pytest.approx(-50.0) and got["Z"]["peak_date"] == day(2)
+
+
+def test_rolling_beta_matches_brute_force(spark):
+    rng = np.random.default_rng(13)
+    idx = list(100 * np.exp(np.cumsum(rng.normal(scale=0.01, size=40))))
+    stock = list(30 * np.exp(np.cumsum(rng.normal(scale=0.02, size=40))))
+    # The stock misses day 10, so its return on day 11 spans two days and
+    # the index return of day 10 has no partner.
+    cells = _cells(spark, {"IDX": idx, "S": stock[:10] + [None] + stock[11:]})
+    rets = returns.daily_returns(cells)
+    out = returns.rolling_beta(rets.where("ticker = 'S'"), rets.where("ticker = 'IDX'"), 6).orderBy("date").collect()
+    r_idx = {day(d): (idx[d] / idx[d - 1] - 1) * 100 for d in range(1, 40)}
+    days = [d for d in range(1, 40) if d != 10]
+    r_s = {}
+    for k, d in enumerate(days):
+        prev = days[k - 1] if k else 0
+        r_s[day(d)] = (stock[d] / stock[prev] - 1) * 100
+    assert [r["date"] for r in out] == [day(d) for d in days]
+    for k, r in enumerate(out):
+        if k < 5:
+            assert r["beta"] is None
+            continue
+        x = np.array([r_idx[o["date"]] for o in out[k - 5 : k + 1]])
+        y = np.array([r_s[o["date"]] for o in out[k - 5 : k + 1]])
+        expected = np.mean((x - x.mean()) * (y - y.mean())) / np.var(x)
+        assert r["beta"] == pytest.approx(expected, rel=1e-9)
