@@ -37,7 +37,7 @@ BOOSTING_DEPTH = 5
 
 # Bootstrap entries a forest grows at once; more trees than this allows are
 # grown in batches, so memory per task stays bounded for long series.
-FOREST_BATCH_ENTRIES = 2_000_000
+FOREST_BATCH_ENTRIES = 400_000
 
 
 @dataclass
@@ -97,8 +97,10 @@ def grow_trees(
     ``max_depth=None`` grows until leaves are pure or unsplittable.  Splits
     fall at mid-points between consecutive distinct values.  The nodes of
     one level, across all trees, hold consecutive ids, so per-node sums are
-    ``bincount``/``reduceat`` over entries sorted by (node, feature rank)
-    and no Python loop runs per node or per tree.
+    ``bincount``/``reduceat`` over entries sorted by (node, feature rank),
+    one column per feature, and no Python loop runs per node, tree or
+    feature.  Features are tried in a random order per level; a tie in gain
+    goes to the earlier one.
     """
     n_trees = weights.shape[0]
     n_features = x.shape[1]
@@ -135,43 +137,47 @@ def grow_trees(
         twy_c = np.bincount(local, ws * yc, minlength=n_level)
         base = twy_c * twy_c / tw
         rows = np.arange(len(local))
-        best_gain = np.zeros(n_level)
-        best_feat = np.full(n_level, -1, dtype=np.int64)
-        best_thr = np.zeros(n_level)
-        splittable = None
-        for f in rng.permutation(n_features):
-            order = np.argsort(local * span + ranks[:, f], kind="stable")
-            g_node, g_rank, g_x, g_w = local[order], ranks[order, f], xs[order, f], ws[order]
-            starts = np.searchsorted(g_node, np.arange(n_level))
-            if splittable is None:
-                # A node is pure when its smallest and largest target agree.
-                g_y = ys[order]
-                splittable = np.minimum.reduceat(g_y, starts) < np.maximum.reduceat(g_y, starts)
-            cw = np.cumsum(g_w)
-            cwy = np.cumsum(g_w * yc[order])
-            prev_w = np.where(starts > 0, cw[starts - 1], 0.0)
-            prev_wy = np.where(starts > 0, cwy[starts - 1], 0.0)
-            lw = cw - prev_w[g_node]
-            lwy = cwy - prev_wy[g_node]
-            rw = tw[g_node] - lw
-            rwy = twy_c[g_node] - lwy
-            valid = np.zeros(len(order), dtype=bool)
-            valid[:-1] = (g_node[1:] == g_node[:-1]) & (g_rank[1:] > g_rank[:-1])
-            valid &= (lw > 0) & (rw > 0)
-            with np.errstate(divide="ignore", invalid="ignore"):
-                cand = np.where(valid, lwy * lwy / lw + rwy * rwy / rw - base[g_node], -np.inf)
-            node_best = np.maximum.reduceat(cand, starts)
-            at_best = np.where((cand == node_best[g_node]) & valid, rows, len(rows))
-            first = np.minimum.reduceat(at_best, starts)
-            better = (node_best > best_gain) & splittable & np.isfinite(node_best)
-            if better.any():
-                pick = np.minimum(first, len(rows) - 2)
-                lo_x, hi_x = g_x[pick], g_x[pick + 1]
-                mid = (lo_x + hi_x) / 2.0
-                mid = np.where(mid >= hi_x, lo_x, mid)
-                best_gain = np.where(better, node_best, best_gain)
-                best_feat = np.where(better, f, best_feat)
-                best_thr = np.where(better, mid, best_thr)
+        # All features at once: column j is feature perm[j], its entries
+        # sorted by (node, rank).  Node blocks line up across columns, so
+        # one set of block starts serves every column.
+        perm = rng.permutation(n_features)
+        p_ranks = ranks[:, perm]
+        order = np.argsort(local[:, None] * span + p_ranks, axis=0, kind="stable")
+        g_node = local[order[:, 0]]
+        g_rank = np.take_along_axis(p_ranks, order, axis=0)
+        g_w = ws[order]
+        starts = np.searchsorted(g_node, np.arange(n_level))
+        # A node is pure when its smallest and largest target agree.
+        g_y = ys[order[:, 0]]
+        splittable = np.minimum.reduceat(g_y, starts) < np.maximum.reduceat(g_y, starts)
+        cw = np.cumsum(g_w, axis=0)
+        cwy = np.cumsum(g_w * yc[order], axis=0)
+        prev_w = np.where((starts > 0)[:, None], cw[starts - 1], 0.0)
+        prev_wy = np.where((starts > 0)[:, None], cwy[starts - 1], 0.0)
+        lw = cw - prev_w[g_node]
+        lwy = cwy - prev_wy[g_node]
+        rw = tw[g_node][:, None] - lw
+        rwy = twy_c[g_node][:, None] - lwy
+        valid = np.zeros(order.shape, dtype=bool)
+        valid[:-1] = (g_node[1:] == g_node[:-1])[:, None] & (g_rank[1:] > g_rank[:-1])
+        valid &= (lw > 0) & (rw > 0)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            cand = np.where(valid, lwy * lwy / lw + rwy * rwy / rw - base[g_node][:, None], -np.inf)
+        node_best = np.maximum.reduceat(cand, starts, axis=0)
+        at_best = np.where((cand == node_best[g_node]) & valid, rows[:, None], len(rows))
+        first = np.minimum.reduceat(at_best, starts, axis=0)
+        # The first column in permuted order with the largest gain wins.
+        col = np.argmax(np.where(np.isfinite(node_best), node_best, -np.inf), axis=1)
+        nodes = np.arange(n_level)
+        best_gain = node_best[nodes, col]
+        chosen = splittable & np.isfinite(best_gain) & (best_gain > 0)
+        pick = np.minimum(first[nodes, col], len(rows) - 2)
+        lo_x = xs[order[pick, col], perm[col]]
+        hi_x = xs[order[pick + 1, col], perm[col]]
+        mid = (lo_x + hi_x) / 2.0
+        mid = np.where(mid >= hi_x, lo_x, mid)
+        best_feat = np.where(chosen, perm[col], -1)
+        best_thr = np.where(chosen, mid, 0.0)
         split_nodes = np.nonzero(best_feat >= 0)[0]
         if not len(split_nodes):
             break
