@@ -185,30 +185,35 @@ def fit_arima(y: np.ndarray, order=DEFAULT_ORDER):
     return forecast, names, values
 
 
+def arima_series_rows(ticker: str, pdf: pd.DataFrame, order=DEFAULT_ORDER, periods: int = DEFAULT_PERIODS) -> pd.DataFrame:
+    """Holdout and future forecasts plus parameters of one series from its
+    training rows (``t``, ``adj_close``, ``n``, ``split``); no rows when the
+    fit fails or diverges."""
+    pdf = pdf.sort_values("t")
+    split, n = int(pdf["split"].iloc[0]), int(pdf["n"].iloc[0])
+    y = pdf["adj_close"].to_numpy(dtype="float64")
+    if len(y) < 2 or n <= split:
+        return no_rows()
+    try:
+        forecast, names, values = fit_arima(y, tuple(order))
+        path = forecast(n - split + periods)
+    except (ValueError, np.linalg.LinAlgError, FloatingPointError):
+        return no_rows()
+    if not np.all(np.isfinite(path)):
+        return no_rows()
+    return pd.concat(
+        [horizon_rows(ticker, split, n, path), model_rows(ticker, "param", None, names, values)], ignore_index=True
+    )
+
+
 def arima_forecasts(train: DataFrame, order=DEFAULT_ORDER, periods: int = DEFAULT_PERIODS) -> DataFrame:
     """Holdout and future forecasts plus parameters of ARIMA ``order`` for
     every series with at least two training rows and one test row."""
-    p, d, q = order
     if min(order) < 0:
         raise ValueError("order must be non-negative")
 
     def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        ticker = key[0]
-        pdf = pdf.sort_values("t")
-        split, n = int(pdf["split"].iloc[0]), int(pdf["n"].iloc[0])
-        y = pdf["adj_close"].to_numpy(dtype="float64")
-        if len(y) < 2 or n <= split:
-            return no_rows()
-        try:
-            forecast, names, values = fit_arima(y, (p, d, q))
-            path = forecast(n - split + periods)
-        except (ValueError, np.linalg.LinAlgError, FloatingPointError):
-            return no_rows()
-        if not np.all(np.isfinite(path)):
-            return no_rows()
-        return pd.concat(
-            [horizon_rows(ticker, split, n, path), model_rows(ticker, "param", None, names, values)], ignore_index=True
-        )
+        return arima_series_rows(key[0], pdf, order, periods)
 
     ship_package(train.sparkSession)
     return spread_by_series(train).groupBy("ticker").applyInPandas(run, MODEL_SCHEMA)

@@ -92,6 +92,27 @@ def fit_holt(y: np.ndarray, points: int = GRID_POINTS, rounds: int = GRID_ROUNDS
     return best
 
 
+def holt_series_rows(ticker: str, pdf: pd.DataFrame, periods: int = DEFAULT_PERIODS) -> pd.DataFrame:
+    """Estimated Holt forecasts and parameters of one series from its
+    training rows (``t``, ``adj_close``, ``n``, ``split``)."""
+    pdf = pdf.sort_values("t")
+    split, n = int(pdf["split"].iloc[0]), int(pdf["n"].iloc[0])
+    y = pdf["adj_close"].to_numpy(dtype="float64")
+    if len(y) < 2 or n <= split:
+        return no_rows()
+    alpha, beta, l0, t0, _ = fit_holt(y)
+    level, trend, sse = holt_state(y, alpha, beta, l0, t0)
+    steps = np.arange(1, n - split + periods + 1)
+    params = model_rows(
+        ticker,
+        "param",
+        None,
+        ["alpha", "beta", "level0", "trend0", "sse", "level", "trend"],
+        [alpha, beta, l0, t0, sse, level, trend],
+    )
+    return pd.concat([horizon_rows(ticker, split, n, level + steps * trend), params], ignore_index=True)
+
+
 def holt_estimated(train: DataFrame, periods: int = DEFAULT_PERIODS) -> DataFrame:
     """Estimated Holt forecasts and parameters for every series.
 
@@ -101,23 +122,7 @@ def holt_estimated(train: DataFrame, periods: int = DEFAULT_PERIODS) -> DataFram
     """
 
     def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        ticker = key[0]
-        pdf = pdf.sort_values("t")
-        split, n = int(pdf["split"].iloc[0]), int(pdf["n"].iloc[0])
-        y = pdf["adj_close"].to_numpy(dtype="float64")
-        if len(y) < 2 or n <= split:
-            return no_rows()
-        alpha, beta, l0, t0, _ = fit_holt(y)
-        level, trend, sse = holt_state(y, alpha, beta, l0, t0)
-        steps = np.arange(1, n - split + periods + 1)
-        params = model_rows(
-            ticker,
-            "param",
-            None,
-            ["alpha", "beta", "level0", "trend0", "sse", "level", "trend"],
-            [alpha, beta, l0, t0, sse, level, trend],
-        )
-        return pd.concat([horizon_rows(ticker, split, n, level + steps * trend), params], ignore_index=True)
+        return holt_series_rows(key[0], pdf, periods)
 
     ship_package(train.sparkSession)
     return spread_by_series(train).groupBy("ticker").applyInPandas(run, MODEL_SCHEMA)

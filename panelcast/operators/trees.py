@@ -283,13 +283,52 @@ def tree_model_input(frame: DataFrame, lags: int = DEFAULT_LAGS) -> DataFrame:
     series' last row, which carries the newest ``lags`` prices as the seed
     of the recursive future path.
     """
-    seed = F.when(
+    return frame.where(F.col("features").isNotNull()).select(
+        "ticker", "t", "n", "split", "features", F.col("adj_close").alias("target"), seed_column(lags).alias("seed")
+    )
+
+
+def seed_column(lags: int = DEFAULT_LAGS):
+    """On a series' last row, its newest ``lags`` prices: the window the
+    recursive future path starts from; NULL on other rows."""
+    return F.when(
         F.col("t") == F.col("n") - 1,
         F.concat(F.slice("features", 2, lags - 1), F.array(F.col("adj_close"))) if lags > 1 else F.array("adj_close"),
     )
-    return frame.where(F.col("features").isNotNull()).select(
-        "ticker", "t", "n", "split", "features", F.col("adj_close").alias("target"), seed.alias("seed")
-    )
+
+
+def tree_series_rows(
+    ticker: str, pdf: pd.DataFrame, method: str, periods: int = DEFAULT_PERIODS, lags: int = DEFAULT_LAGS
+) -> pd.DataFrame:
+    """One series' tree model from its rows with a full lag window
+    (``t``, ``n``, ``split``, ``features``, ``target``, ``seed``)."""
+    pdf = pdf.sort_values("t")
+    split, n = int(pdf["split"].iloc[0]), int(pdf["n"].iloc[0])
+    train = pdf[pdf["t"] < split]
+    if train.empty:
+        return no_rows()
+    x = np.stack(train["features"].to_numpy()).astype("float64")
+    y = train["target"].to_numpy(dtype="float64")
+    model = Forest().fit(x, y) if method == "random_forest" else Boosting().fit(x, y)
+    parts = []
+    test = pdf[pdf["t"] >= split]
+    if not test.empty:
+        xt = np.stack(test["features"].to_numpy()).astype("float64")
+        parts.append(model_rows(ticker, "test_pred", test["t"].to_numpy(), None, model.predict(xt)))
+    seed_row = pdf[pdf["t"] == n - 1]
+    if not seed_row.empty:
+        path = roll_forward(model, np.asarray(seed_row["seed"].iloc[0], dtype="float64"), periods)
+        parts.append(model_rows(ticker, "future", np.arange(n, n + periods), None, path))
+    imp = model.importances()
+    # Feature j holds the price j positions after the oldest lag, so its
+    # true distance back is lags - j.
+    parts.append(model_rows(ticker, "importance", lags - np.arange(lags), None, imp))
+    if method == "random_forest":
+        names, vals = ["n_estimators", "max_features"], [FOREST_TREES, float(lags)]
+    else:
+        names, vals = ["n_estimators", "learning_rate", "max_depth"], [BOOSTING_STAGES, BOOSTING_RATE, BOOSTING_DEPTH]
+    parts.append(model_rows(ticker, "param", None, names, vals))
+    return pd.concat(parts, ignore_index=True)
 
 
 def tree_forecasts(
@@ -305,34 +344,7 @@ def tree_forecasts(
         raise ValueError(method)
 
     def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        ticker = key[0]
-        pdf = pdf.sort_values("t")
-        split, n = int(pdf["split"].iloc[0]), int(pdf["n"].iloc[0])
-        train = pdf[pdf["t"] < split]
-        if train.empty:
-            return no_rows()
-        x = np.stack(train["features"].to_numpy()).astype("float64")
-        y = train["target"].to_numpy(dtype="float64")
-        model = Forest().fit(x, y) if method == "random_forest" else Boosting().fit(x, y)
-        parts = []
-        test = pdf[pdf["t"] >= split]
-        if not test.empty:
-            xt = np.stack(test["features"].to_numpy()).astype("float64")
-            parts.append(model_rows(ticker, "test_pred", test["t"].to_numpy(), None, model.predict(xt)))
-        seed_row = pdf[pdf["t"] == n - 1]
-        if not seed_row.empty:
-            path = roll_forward(model, np.asarray(seed_row["seed"].iloc[0], dtype="float64"), periods)
-            parts.append(model_rows(ticker, "future", np.arange(n, n + periods), None, path))
-        imp = model.importances()
-        # Feature j holds the price j positions after the oldest lag, so its
-        # true distance back is lags - j.
-        parts.append(model_rows(ticker, "importance", lags - np.arange(lags), None, imp))
-        if method == "random_forest":
-            names, vals = ["n_estimators", "max_features"], [FOREST_TREES, float(lags)]
-        else:
-            names, vals = ["n_estimators", "learning_rate", "max_depth"], [BOOSTING_STAGES, BOOSTING_RATE, BOOSTING_DEPTH]
-        parts.append(model_rows(ticker, "param", None, names, vals))
-        return pd.concat(parts, ignore_index=True)
+        return tree_series_rows(key[0], pdf, method, periods, lags)
 
     ship_package(inputs.sparkSession)
     return spread_by_series(inputs).groupBy("ticker").applyInPandas(run, MODEL_SCHEMA)

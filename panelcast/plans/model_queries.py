@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.numeric import DOUBLE_EPS
-from panelcast.operators import arima, smoothing, trees
+from panelcast.operators import arima, model_suite, smoothing, trees
 from panelcast.operators import forecast as fc
 from panelcast.operators.model_output import forecast_rows, training_input
 from panelcast.plans import forecast_queries
@@ -89,11 +89,12 @@ METHODS = {
 }
 
 
-def all_model_rows(frame: DataFrame, lag_frame: DataFrame, periods: int = PERIODS) -> DataFrame:
+def all_model_rows(frame: DataFrame, periods: int = PERIODS) -> DataFrame:
     """Rows of all five forecasters, tagged with ``method``.
 
-    The linear trend's rows come from its closed form; its slope and
-    intercept become parameter rows.
+    ``frame`` carries lag windows.  The linear trend's rows come from its
+    closed form, its slope and intercept becoming parameter rows; the four
+    per-series models run in one grouped pass.
     """
     fit = fc.trend_fit(frame)
     trend = fc.linear_trend_forecast(frame, periods, fit).select(
@@ -113,10 +114,7 @@ def all_model_rows(frame: DataFrame, lag_frame: DataFrame, periods: int = PERIOD
     ).select("ticker", "segment", "t", "p.name", "p.value")
     parts = [
         trend.unionByName(trend_params).withColumn("method", F.lit("linear_trend")),
-        holt_model(frame, periods).withColumn("method", F.lit("holt")),
-        arima_model(frame, ARIMA_ORDER, periods).withColumn("method", F.lit("arima")),
-        tree_model(lag_frame, "random_forest", periods).withColumn("method", F.lit("random_forest")),
-        tree_model(lag_frame, "gradient_boosting", periods).withColumn("method", F.lit("gradient_boosting")),
+        model_suite.series_models(frame, periods, LAGS, ARIMA_ORDER),
     ]
     return fc.stack(parts)
 
@@ -126,7 +124,7 @@ def model_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     trend slope, smoothing weights, ARIMA coefficients and information
     criteria, ensemble size and rate."""
     frame = _frame(spark, data_dir, LAGS)
-    rows = all_model_rows(frame, frame)
+    rows = all_model_rows(frame)
     return rows.where(F.col("segment") == "param").select("ticker", "method", "name", "value")
 
 
@@ -138,7 +136,7 @@ def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     method that could not run for a series is left out, not ranked.
     """
     frame = _frame(spark, data_dir, LAGS)
-    rows = all_model_rows(frame, frame).where(F.col("segment") == "test_pred")
+    rows = all_model_rows(frame).where(F.col("segment") == "test_pred")
     metrics = fc.holdout_metrics(rows, frame)
     protocol = F.create_map(*[F.lit(x) for kv in METHODS.items() for x in kv])
     return fc.leaderboard(metrics.withColumn("protocol", protocol[F.col("method")])).select(

@@ -118,3 +118,39 @@ def test_error_by_horizon_pools_series_by_step(spark):
     assert line_err.max() < 1e-9
     assert got["linear_trend", 1]["n_series"] == 2
     assert got["linear_trend", 20]["n_series"] == 1
+
+
+def test_fused_models_equal_the_separate_operators(spark):
+    from panelcast.operators import model_suite
+
+    rng = np.random.default_rng(21)
+    series = {
+        "W": list(np.cumsum(rng.normal(size=90)) + 40),
+        "C": [1, 2, 3, 4, 5] * 12,
+        "SHORT": [3.0, 4.0, 5.0, 4.5],
+        # One training row: smoothing and ARIMA return no rows for it.
+        "TWO": [5.0, 6.0],
+        "ONE": [7.0],
+    }
+    frame = fc.split_frame(cells_of(spark, series), 0.2, 5)
+    fused = model_suite.series_models(frame, 7, 5, (2, 1, 1))
+    separate = fc.stack(
+        [
+            smoothing.holt_estimated(training_input(frame), 7).withColumn("method", F.lit("holt")),
+            arima.arima_forecasts(training_input(frame), (2, 1, 1), 7).withColumn("method", F.lit("arima")),
+        ]
+        + [
+            trees.tree_forecasts(trees.tree_model_input(frame, 5), m, 7, 5).withColumn("method", F.lit(m))
+            for m in ("random_forest", "gradient_boosting")
+        ]
+    )
+
+    def rows(df):
+        return sorted(
+            (r["method"], r["ticker"], r["segment"], r["t"] if r["t"] is not None else -1, r["name"] or "", r["value"])
+            for r in df.collect()
+        )
+
+    got, want = rows(fused), rows(separate)
+    assert got == want
+    assert {m for m, *_ in got} == {"holt", "arima", "random_forest", "gradient_boosting"}
