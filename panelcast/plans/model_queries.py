@@ -152,8 +152,9 @@ def multi_step_rows(frame: DataFrame, periods: int = PERIODS) -> DataFrame:
             fc.linear_trend_forecast(frame, periods).select("ticker", "segment", "t", "value").withColumn(
                 "method", F.lit("linear_trend")
             ),
-            forecast_rows(holt_model(frame, periods)).withColumn("method", F.lit("holt")),
-            forecast_rows(arima_model(frame, ARIMA_ORDER, periods)).withColumn("method", F.lit("arima")),
+            model_suite.series_models(frame, periods, order=ARIMA_ORDER, methods=("holt", "arima"))
+            .where(F.col("segment").isin("test_pred", "future"))
+            .select("ticker", "segment", "t", "value", "method"),
         ]
     )
 

@@ -154,3 +154,17 @@ def test_fused_models_equal_the_separate_operators(spark):
     got, want = rows(fused), rows(separate)
     assert got == want
     assert {m for m, *_ in got} == {"holt", "arima", "random_forest", "gradient_boosting"}
+
+
+def test_fused_models_fit_only_the_methods_asked_for(spark):
+    from panelcast.operators import model_suite
+
+    frame = fc.split_frame(cells_of(spark, {"X": TEN * 3, "ONE": [2.0]}))
+    rows = model_suite.series_models(frame, 4, methods=("holt", "arima")).collect()
+    assert {r["method"] for r in rows} == {"holt", "arima"}
+    holt_alone = smoothing.holt_estimated(training_input(frame), 4).collect()
+    assert sorted((r["segment"], r["t"] or -1, r["name"] or "", r["value"]) for r in rows if r["method"] == "holt") == sorted(
+        (r["segment"], r["t"] or -1, r["name"] or "", r["value"]) for r in holt_alone
+    )
+    with pytest.raises(ValueError):
+        model_suite.series_models(frame, 4, methods=("prophet",))
