@@ -6,7 +6,7 @@ neighbouring retained values: two documents at the similarity limit share
 such a run with a probability beyond 1 - 1e-9, while documents that share one
 passage rarely do.  A list never yields all its pairs:
 
-1. every member is compared with the smallest member of its list;
+1. every member is compared with the first member of its list, which a hash picks;
 2. after the links found so have been joined into components, only members
    outside the first one's component are compared with the rest of the list.
 
@@ -154,13 +154,20 @@ def duplicate_components(docs: DataFrame, sketches: DataFrame) -> DataFrame:
         F.sequence(F.lit(1), F.least(F.size("sketch"), F.lit(LISTED_VALUES)) - 2),
         lambda i: F.xxhash64(*(F.get("sketch", i - 1 + j) for j in range(3))),
     )
-    posts = sets.where("n_shingles > 5").select(F.explode(runs).alias("run"), "set_key")
-    lists = posts.groupBy("run").agg(F.count("*").alias("members"), F.min("set_key").alias("first"))
+    # With its run each post has the run before it, to know where a stretch of runs shared by two sets begins.
+    listed = sets.where("n_shingles > 5").select("set_key", runs.alias("runs"))
+    posts = listed.select(
+        "set_key",
+        F.inline(F.transform("runs", lambda r, i: F.struct(r.alias("run"), F.get("runs", i - 1).alias("before")))),
+    )
+    # Each list has a first member of its own choice, so a group that fills many lists is tied together by many.
+    first = F.min_by("set_key", F.xxhash64("set_key", "run"))
+    lists = posts.groupBy("run").agg(F.count("*").alias("members"), first.alias("first"))
     lists = written(lists.where("members > 1").select("run", "first"), "lists")
     members = written(join_keys(posts, lists, "run", "inner"), "list-members")
 
     pairs = written(
-        members.where("set_key <> first").select(F.col("first").alias("low"), F.col("set_key").alias("high")).distinct(),
+        members.where("set_key <> first").select(F.least("first", "set_key").alias("low"), F.greatest("first", "set_key").alias("high")).distinct(),
         "first-pairs",
     )
     links = _confirmed_links(pairs, sets, docs)
@@ -171,6 +178,7 @@ def duplicate_components(docs: DataFrame, sketches: DataFrame) -> DataFrame:
         .join(found.toDF("first", "first_label"), "first", "left")
         .select(
             "run",
+            "before",
             "set_key",
             F.coalesce("label", "set_key").alias("label"),
             (F.coalesce("label", "set_key") != F.coalesce("first_label", "first")).alias("outside"),
@@ -183,8 +191,9 @@ def duplicate_components(docs: DataFrame, sketches: DataFrame) -> DataFrame:
     labelled = written(labelled, "open-lists")
     a, b = labelled.where("outside").alias("a"), labelled.alias("b")
     once = ~F.col("b.outside") | (F.col("a.set_key") < F.col("b.set_key"))
+    begins = F.col("a.before").isNull() | ~F.col("a.before").eqNullSafe(F.col("b.before"))
     pairs = (
-        a.join(b, (F.col("a.run") == F.col("b.run")) & (F.col("a.label") != F.col("b.label")) & once & _may_link())
+        a.join(b, (F.col("a.run") == F.col("b.run")) & (F.col("a.label") != F.col("b.label")) & once & begins & _may_link())
         .select(F.least("a.set_key", "b.set_key").alias("low"), F.greatest("a.set_key", "b.set_key").alias("high"))
         .distinct()
     )
