@@ -61,7 +61,7 @@ def canonical_turns(record: Column) -> Column:
 
 def _escape(text: Column) -> Column:
     """Put a backslash into everything that the template could read as a mark of its own."""
-    return F.regexp_replace(text, r"([\\#:]|<(?=/turn>))", r"\\$1")
+    return F.regexp_replace(text, r"([\\#:]|(?<=<)/(?=turn>))", r"\\$1")
 
 
 def _unescape(text: Column) -> Column:
