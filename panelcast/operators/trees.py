@@ -40,6 +40,17 @@ BOOSTING_DEPTH = 5
 FOREST_BATCH_ENTRIES = 400_000
 
 
+SETTINGS = {
+    "random_forest": {"n_estimators": FOREST_TREES},
+    "gradient_boosting": {"n_estimators": BOOSTING_STAGES, "learning_rate": BOOSTING_RATE, "max_depth": BOOSTING_DEPTH},
+}
+
+
+def settings(method: str, lags: int) -> dict[str, float]:
+    """Settings of a tree model that learns from ``lags`` previous prices."""
+    return SETTINGS[method] | ({"max_features": lags} if method == "random_forest" else {})
+
+
 @dataclass
 class TreeSet:
     """Regression trees in flat node arrays; tree ``r`` starts at node
@@ -86,8 +97,13 @@ class TreeSet:
             node[idx] = np.where(go_left, self.left[nd], self.right[nd])
 
 
+def feature_orders(rng: np.random.Generator, n_trees: int, n_features: int) -> np.ndarray:
+    """For each tree the order in which it tries the features."""
+    return rng.permuted(np.tile(np.arange(n_features), (n_trees, 1)), axis=1)
+
+
 def grow_trees(
-    x: np.ndarray, y: np.ndarray, weights: np.ndarray, max_depth: int | None, rng: np.random.Generator
+    x: np.ndarray, y: np.ndarray, weights: np.ndarray, max_depth: int | None, orders: np.ndarray
 ) -> TreeSet:
     """Grow one weighted least-squares regression tree per row of
     ``weights`` (trees × rows), all trees level by level together.
@@ -99,8 +115,9 @@ def grow_trees(
     one level, across all trees, hold consecutive ids, so per-node sums are
     ``bincount``/``reduceat`` over entries sorted by (node, feature rank),
     one column per feature, and no Python loop runs per node, tree or
-    feature.  Features are tried in a random order per level; a tie in gain
-    goes to the earlier one.
+    feature.  A tie in gain goes to the feature that comes first in the
+    tree's row of ``orders``.  Targets are summed as whole numbers of a tiny
+    unit, so no tree's sums depend on the trees grown beside it.
     """
     n_trees = weights.shape[0]
     n_features = x.shape[1]
@@ -121,6 +138,7 @@ def grow_trees(
     right = np.full(cap, -1, dtype=np.int64)
     value = np.zeros(cap)
     gain = np.zeros((n_trees, n_features))
+    unit = 2.0**61 / (weights.sum(axis=1).max() * (np.ptp(y) or 1.0))
     local = owner.astype(np.int64)
     level_owner = np.arange(n_trees)
     base_id, n_level, next_id, depth = 0, n_trees, n_trees, 0
@@ -134,14 +152,14 @@ def grow_trees(
         # Centre targets per node so gains do not cancel against large
         # price levels.
         yc = ys - mean[local]
-        twy_c = np.bincount(local, ws * yc, minlength=n_level)
-        base = twy_c * twy_c / tw
+        whole = np.rint(ws * yc * unit).astype(np.int64)
         rows = np.arange(len(local))
-        # All features at once: column j is feature perm[j], its entries
-        # sorted by (node, rank).  Node blocks line up across columns, so
-        # one set of block starts serves every column.
-        perm = rng.permutation(n_features)
-        p_ranks = ranks[:, perm]
+        # All features at once: column j is the feature that comes j-th in
+        # the tree's order, its entries sorted by (node, rank).  Node blocks
+        # line up across columns, so one set of block starts serves every
+        # column.
+        perm = orders[level_owner]
+        p_ranks = np.take_along_axis(ranks, perm[local], axis=1)
         order = np.argsort(local[:, None] * span + p_ranks, axis=0, kind="stable")
         g_node = local[order[:, 0]]
         g_rank = np.take_along_axis(p_ranks, order, axis=0)
@@ -151,12 +169,15 @@ def grow_trees(
         g_y = ys[order[:, 0]]
         splittable = np.minimum.reduceat(g_y, starts) < np.maximum.reduceat(g_y, starts)
         cw = np.cumsum(g_w, axis=0)
-        cwy = np.cumsum(g_w * yc[order], axis=0)
+        cwy = np.cumsum(whole[order], axis=0)
         prev_w = np.where((starts > 0)[:, None], cw[starts - 1], 0.0)
-        prev_wy = np.where((starts > 0)[:, None], cwy[starts - 1], 0.0)
+        prev_wy = np.where((starts > 0)[:, None], cwy[starts - 1], 0)
+        total = cwy[np.append(starts[1:], len(rows)) - 1] - prev_wy
         lw = cw - prev_w[g_node]
-        lwy = cwy - prev_wy[g_node]
+        lwy = (cwy - prev_wy[g_node]) / unit
         rw = tw[g_node][:, None] - lw
+        twy_c = total[:, 0] / unit
+        base = twy_c * twy_c / tw
         rwy = twy_c[g_node][:, None] - lwy
         valid = np.zeros(order.shape, dtype=bool)
         valid[:-1] = (g_node[1:] == g_node[:-1])[:, None] & (g_rank[1:] > g_rank[:-1])
@@ -172,11 +193,12 @@ def grow_trees(
         best_gain = node_best[nodes, col]
         chosen = splittable & np.isfinite(best_gain) & (best_gain > 0)
         pick = np.minimum(first[nodes, col], len(rows) - 2)
-        lo_x = xs[order[pick, col], perm[col]]
-        hi_x = xs[order[pick + 1, col], perm[col]]
+        tried = perm[nodes, col]
+        lo_x = xs[order[pick, col], tried]
+        hi_x = xs[order[pick + 1, col], tried]
         mid = (lo_x + hi_x) / 2.0
         mid = np.where(mid >= hi_x, lo_x, mid)
-        best_feat = np.where(chosen, perm[col], -1)
+        best_feat = np.where(chosen, tried, -1)
         best_thr = np.where(chosen, mid, 0.0)
         split_nodes = np.nonzero(best_feat >= 0)[0]
         if not len(split_nodes):
@@ -215,13 +237,16 @@ class Forest:
         draws = rng.integers(0, n, (self.n_trees, n))
         weights = np.zeros((self.n_trees, n))
         np.add.at(weights, (np.repeat(np.arange(self.n_trees), n), draws.ravel()), 1.0)
+        orders = feature_orders(rng, self.n_trees, x.shape[1])
         batch = max(1, FOREST_BATCH_ENTRIES // max(n, 1))
-        sets = [grow_trees(x, y, weights[lo : lo + batch], None, rng) for lo in range(0, self.n_trees, batch)]
-        self.trees = TreeSet.merge(sets)
+        parts = (slice(lo, lo + batch) for lo in range(0, self.n_trees, batch))
+        self.trees = TreeSet.merge([grow_trees(x, y, weights[part], None, orders[part]) for part in parts])
+        self.low, self.high = float(y.min()), float(y.max())
         return self
 
     def predict(self, x: np.ndarray) -> np.ndarray:
-        return self.trees.predict_each(x).mean(axis=0)
+        """Mean of the trees; rounding never carries it out of the training targets' range."""
+        return np.clip(self.trees.predict_each(x).mean(axis=0), self.low, self.high)
 
     def importances(self) -> np.ndarray:
         gain = self.trees.gain
@@ -229,7 +254,8 @@ class Forest:
         per_tree = np.divide(gain, total, out=np.zeros_like(gain), where=total > 0)
         imp = per_tree.mean(axis=0)
         s = imp.sum()
-        return imp / s if s > 0 else imp
+        # Without any split, as on a flat series, all features matter alike.
+        return imp / s if s > 0 else np.full(len(imp), 1 / len(imp))
 
 
 class Boosting:
@@ -248,7 +274,7 @@ class Boosting:
         ones = np.ones((1, len(y)))
         stages = []
         for _ in range(self.n_stages):
-            tree = grow_trees(x, y - pred, ones, self.depth, rng)
+            tree = grow_trees(x, y - pred, ones, self.depth, feature_orders(rng, 1, x.shape[1]))
             stages.append(tree)
             pred = pred + self.rate * tree.predict_each(x)[0]
         self.trees = TreeSet.merge(stages)
@@ -323,11 +349,8 @@ def tree_series_rows(
     # Feature j holds the price j positions after the oldest lag, so its
     # true distance back is lags - j.
     parts.append(model_rows(ticker, "importance", lags - np.arange(lags), None, imp))
-    if method == "random_forest":
-        names, vals = ["n_estimators", "max_features"], [FOREST_TREES, float(lags)]
-    else:
-        names, vals = ["n_estimators", "learning_rate", "max_depth"], [BOOSTING_STAGES, BOOSTING_RATE, BOOSTING_DEPTH]
-    parts.append(model_rows(ticker, "param", None, names, vals))
+    fixed = settings(method, lags)
+    parts.append(model_rows(ticker, "param", None, list(fixed), list(fixed.values())))
     return pd.concat(parts, ignore_index=True)
 
 

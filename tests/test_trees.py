@@ -31,7 +31,7 @@ def test_stump_matches_brute_force(seed):
     x = np.round(rng.normal(size=(60, 3)), 1)  # rounding makes tied values
     y = 2.0 * (x[:, 1] > 0.3) + rng.normal(scale=0.1, size=60)
     w = rng.integers(0, 3, 60).astype(float)
-    stump = trees.grow_trees(x, y, w[None, :], 1, np.random.default_rng(0))
+    stump = trees.grow_trees(x, y, w[None, :], 1, trees.feature_orders(np.random.default_rng(0), 1, 3))
     sse, f, thr = _best_stump(x[w > 0], y[w > 0], w[w > 0])
     assert stump.feature[0] == f
     assert stump.threshold[0] == pytest.approx(thr)
@@ -43,7 +43,7 @@ def test_full_tree_fits_distinct_rows_exactly():
     rng = np.random.default_rng(4)
     x = rng.normal(size=(200, 4))
     y = rng.normal(size=200)
-    tree = trees.grow_trees(x, y, np.ones((1, 200)), None, np.random.default_rng(0))
+    tree = trees.grow_trees(x, y, np.ones((1, 200)), None, trees.feature_orders(np.random.default_rng(0), 1, 4))
     assert np.allclose(tree.predict_each(x)[0], y)
 
 
@@ -54,7 +54,7 @@ def test_trees_grown_together_keep_their_own_rows():
     w = np.zeros((2, 80))
     w[0, :40] = 1.0
     w[1, 40:] = 1.0
-    both = trees.grow_trees(x, y, w, None, np.random.default_rng(0))
+    both = trees.grow_trees(x, y, w, None, trees.feature_orders(np.random.default_rng(0), 2, 2))
     pred = both.predict_each(x)
     assert np.allclose(pred[0, :40], y[:40])
     assert np.allclose(pred[1, 40:], y[40:])
@@ -64,14 +64,33 @@ def test_merged_sets_predict_like_their_parts():
     rng = np.random.default_rng(8)
     x = rng.normal(size=(50, 3))
     y = rng.normal(size=50)
-    a = trees.grow_trees(x, y, np.ones((2, 50)), 3, np.random.default_rng(1))
-    b = trees.grow_trees(x, y ** 2, np.ones((1, 50)), None, np.random.default_rng(2))
+    a = trees.grow_trees(x, y, np.ones((2, 50)), 3, trees.feature_orders(np.random.default_rng(1), 2, 3))
+    b = trees.grow_trees(x, y ** 2, np.ones((1, 50)), None, trees.feature_orders(np.random.default_rng(2), 1, 3))
     merged = trees.TreeSet.merge([a, b])
     q = rng.normal(size=(10, 3))
     assert np.array_equal(merged.predict_each(q), np.concatenate([a.predict_each(q), b.predict_each(q)]))
     assert merged.gain.shape == (3, 3)
 
 
+def test_batches_change_no_prediction(monkeypatch):
+    rng = np.random.default_rng(10)
+    walk = np.round(np.cumsum(rng.normal(size=240)) + 40, 2)
+    x, y = np.stack([walk[i : 235 + i] for i in range(5)], axis=1), walk[5:]
+    together = trees.Forest(n_trees=30).fit(x, y)
+    monkeypatch.setattr(trees, "FOREST_BATCH_ENTRIES", 500)
+    apart = trees.Forest(n_trees=30).fit(x, y)
+    q = x + rng.normal(size=x.shape)
+    assert np.array_equal(together.predict(q), apart.predict(q))
+    assert np.array_equal(together.importances(), apart.importances())
+
+
+def test_flat_series_is_predicted_exactly():
+    x, y = np.full((50, 5), 37.3), np.full(50, 37.3)
+    forest = trees.Forest().fit(x, y)
+    assert (forest.predict(x) == 37.3).all()
+    assert forest.importances() == pytest.approx([0.2] * 5)
+
+
 def test_forest_in_batches_stays_in_range(monkeypatch):
     rng = np.random.default_rng(9)
     walk = np.cumsum(rng.normal(size=300)) + 50
@@ -81,5 +100,5 @@ def test_forest_in_batches_stays_in_range(monkeypatch):
     forest = trees.Forest(n_trees=12).fit(x, y)
     assert len(forest.trees.roots) == 12
     pred = forest.predict(x + rng.normal(size=x.shape))
-    assert pred.min() >= y.min() - 1e-9 and pred.max() <= y.max() + 1e-9
+    assert pred.min() >= y.min() and pred.max() <= y.max()
     assert forest.importances().sum() == pytest.approx(1.0)
