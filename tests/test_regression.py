@@ -135,3 +135,20 @@ def test_ten_point_histogram_and_qq(spark):
     assert qq[0]["theoretical"] == pytest.approx(-1.445738, abs=1e-6)
     assert qq[0]["slope"] == pytest.approx(1.139476, abs=1e-6) and qq[0]["r"] == pytest.approx(0.953444, abs=1e-6)
     assert qq[0]["intercept"] == pytest.approx(0, abs=1e-9)
+
+
+@pytest.mark.parametrize("price", [37.3, 0.1, 9.7343])
+def test_flat_series_is_explained_fully(spark, price):
+    row = regression.multiple_regression(features.feature_frame(cells_of(spark, {"F": [price] * 40}))).first()
+    assert row["r2"] == 1 and row["status"] == "singular"
+
+
+def test_nearly_equal_features_get_least_squares_weights(spark):
+    prices = [100 * (1 + 5e-6 * i) + 1e-5 * math.sin(i) for i in range(60)]
+    frame = features.feature_frame(cells_of(spark, {"N": prices}))
+    rows = frame.where("complete").select("adj_close", *features.FEATURES).toPandas().astype(float)
+    z = (rows[list(features.FEATURES)] - rows[list(features.FEATURES)].mean()) / rows[list(features.FEATURES)].std(ddof=0)
+    y = rows["adj_close"] - rows["adj_close"].mean()
+    want = float(np.sqrt(np.mean((y - z @ np.linalg.lstsq(z, y, rcond=1e-9)[0]) ** 2)))
+    got = regression.multiple_regression(frame).first()
+    assert got["status"] == "ok" and got["rmse"] == pytest.approx(want, rel=1e-4, abs=1e-12)
