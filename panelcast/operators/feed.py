@@ -117,10 +117,9 @@ def validate_feed_files(files: DataFrame, rows: DataFrame, universe: DataFrame)
     )
 
 
-def quarantined_lines(files: DataFrame, rows: DataFrame, universe: DataFrame) -> DataFrame:
-    """Lines of rejected files, with the file's reason."""
-    rejected = validate_feed_files(files, rows, universe).where(~F.col("accepted")).select("file_id", "reason")
-    return rows.join(rejected, "file_id")
+def quarantined_lines(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Lines of the files that :func:`validate_feed_files` rejected, with the file's reason."""
+    return rows.join(verdicts.where(~F.col("accepted")).select("file_id", "reason"), "file_id")
 
 
 def eligible_files(files: DataFrame, universe: DataFrame, kinds) -> DataFrame:
@@ -186,14 +185,14 @@ def ingest_all_runs(
 def missing_tickers(universe: DataFrame, bars: DataFrame) -> DataFrame:
     """Requested stocks and funds without a bar, and how many there are.
 
-    The count is a window over the (universe-sized) result, so no scalar
-    travels through the driver.
+    The count is one aggregated row that joins every result row, so the rows
+    themselves never meet in one task.
     """
     wanted = universe.where(F.col("kind").isin(*STOCK_KINDS)).select(
         "ticker", F.col("position").cast("bigint").alias("position")
     )
     missing = wanted.join(bars.select("ticker").distinct(), "ticker", "left_anti")
-    return missing.withColumn("n_missing", F.count(F.lit(1)).over(Window.partitionBy()).cast("bigint"))
+    return missing.join(F.broadcast(missing.agg(F.count(F.lit(1)).alias("n_missing"))))
 
 
 def daily_candidates(rows: DataFrame, files: DataFrame, universe: DataFrame) -> DataFrame:

@@ -7,12 +7,15 @@ results for DuckDB over views named after the input tables.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators import feed, market, panel
 from panelcast.operators.feed import UPSERT_COLUMNS
 from panelcast.plans import inputs
+from panelcast.session import fresh_output_dir, path_exists
 
 # The refresh run the single-run queries clean by default.
 DEFAULT_RUN_ID = 1
@@ -80,11 +83,19 @@ SELECT run_id, start_date, end_date, CAST(end_date - start_date AS BIGINT) AS n_
 """
 
 
-def validate_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accept or reject each landed file, with the first failing reason."""
-    return feed.validate_feed_files(
-        inputs.feed_files(spark, data_dir), inputs.feed_rows(spark, data_dir), inputs.universe(spark, data_dir)
-    )
+def validate_feed_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Accept or reject each landed file, with the first failing reason.
+
+    The lines of rejected files are written to the table ``quarantine`` in
+    ``out_dir``, with their file's reason.
+    """
+    files, rows = inputs.feed_files(spark, data_dir), inputs.feed_rows(spark, data_dir)
+    out = out_dir or fresh_output_dir(spark, "feed-validation")
+    verdicts_path = os.path.join(out, "verdicts")
+    feed.validate_feed_files(files, rows, inputs.universe(spark, data_dir)).write.mode("overwrite").parquet(verdicts_path)
+    verdicts = spark.read.parquet(verdicts_path)
+    feed.quarantined_lines(rows, verdicts).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
+    return verdicts
 
 
 VALIDATE_FEED_FILES_SQL = f"""
@@ -178,9 +189,45 @@ def merged_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def upsert_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current bar per (ticker, date): the latest landed delivery wins."""
-    return merged_bars(spark, data_dir).select(*UPSERT_COLUMNS)
+def upsert_daily_bars(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """One current bar per (ticker, date): the latest landed delivery wins.
+
+    The bars are kept in ``table_dir``, and only files that landed there for
+    the first time are merged, see :func:`merge_new_files`.
+    """
+    table = table_dir or fresh_output_dir(spark, "daily-bars")
+    files, rows = inputs.feed_files(spark, data_dir), inputs.feed_rows(spark, data_dir)
+    return merge_new_files(spark, rows, files, inputs.universe(spark, data_dir), table).select(*UPSERT_COLUMNS)
+
+
+def merge_new_files(
+    spark: SparkSession, rows: DataFrame, files: DataFrame, universe: DataFrame, table_dir: str
+) -> DataFrame:
+    """Merge files that are not in the stored bar table yet, and return the table.
+
+    ``bars`` is partitioned by month, and only months that a new file has
+    lines for are read and replaced.  ``merged_files`` lists the files whose
+    bars are in the table.  It is written last: a merge that died before is
+    repeated, which gives the same bars.
+    """
+    bars_path, log_path = os.path.join(table_dir, "bars"), os.path.join(table_dir, "merged_files")
+    if path_exists(spark, log_path):
+        files = files.join(spark.read.parquet(log_path), "file_id", "left_anti")
+    month = F.date_format("date", "yyyy-MM").alias("month")
+    new = feed.upsert_daily_bars(rows, files, universe).select("*", month)
+    fresh = os.path.join(fresh_output_dir(spark, "bar-merge"), "bars")
+    new.write.parquet(fresh)
+    schema, new = new.schema, spark.read.schema(new.schema).parquet(fresh)
+    if path_exists(spark, bars_path):
+        old = spark.read.schema(schema).parquet(bars_path).join(new.select("month").distinct(), "month", "left_semi")
+        both = feed.merge_bars(old, new).select("*", month)
+        fresh = os.path.join(fresh_output_dir(spark, "bar-merge"), "bars")
+        both.write.parquet(fresh)
+        new = spark.read.schema(both.schema).parquet(fresh)
+    by_month = new.repartition("month").write.partitionBy("month").mode("overwrite")
+    by_month.option("partitionOverwriteMode", "dynamic").parquet(bars_path)
+    files.select("file_id").write.mode("append").parquet(log_path)
+    return spark.read.schema(schema).parquet(bars_path)
 
 
 _DAILY_CANDIDATES_SQL = f"""

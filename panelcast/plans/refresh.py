@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from panelcast.operators import correlation, feed, market, panel
 from panelcast.operators.market import MARKET_COLUMNS
 from panelcast.plans import feed_queries, inputs
-from panelcast.session import fresh_output_dir
+from panelcast.session import fresh_output_dir, path_exists
 from panelcast.sources.sinks import read_csv_table, write_csv_table
 
 DEFAULT_RUN_ID = 1
@@ -148,34 +148,28 @@ LOG_SCHEMA = T.StructType(
         T.StructField("run_id", T.LongType()),
         T.StructField("ticker", T.StringType()),
         T.StructField("n_bars", T.LongType()),
+        T.StructField("pass", T.IntegerType()),
     ]
 )
 
 
 def _read_log(spark: SparkSession, path: str) -> DataFrame:
-    if _exists(spark, path):
+    if path_exists(spark, path):
         return spark.read.schema(LOG_SCHEMA).parquet(path)
     return spark.createDataFrame([], LOG_SCHEMA)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def process_runs(
     spark: SparkSession, data_dir: str, state_dir: str, stop_at: tuple[int, int] | None = None
 ) -> DataFrame:
     """Process every landed file once, resuming after a stop.
 
-    State lives in ``state_dir``: ``bars`` is the bar table, partitioned by
-    ``file_id`` and written with dynamic partition overwrite, and ``log``
-    lists processed files.  A file is logged only after its bars are
-    written; a crash in between reprocesses the file and overwrites its
-    partition, so the bar table never holds a line twice.  Logged files are
-    skipped, so running again changes nothing.
+    State lives in ``state_dir``: ``bars`` is the bar table with one
+    partition per pass, and ``log`` lists processed files.  A file is logged
+    only after its bars are written.  After a crash in between, the next pass
+    has the same number and overwrites that partition, so the bar table never
+    holds a line twice.  Logged files are skipped, so running again changes
+    nothing.
 
     Files of different runs do not interact, so all pending files go
     through in one pass; the result equals processing the runs one by one
@@ -186,7 +180,9 @@ def process_runs(
     rows, files = inputs.feed_rows(spark, data_dir), inputs.feed_files(spark, data_dir)
     runs, uni = inputs.fetch_runs(spark, data_dir), inputs.universe(spark, data_dir)
     bars_path, log_path = os.path.join(state_dir, "bars"), os.path.join(state_dir, "log")
-    pending = files.join(_read_log(spark, log_path).select("file_id"), "file_id", "left_anti")
+    done = _read_log(spark, log_path)
+    number = (done.agg(F.max("pass")).first()[0] or 0) + 1
+    pending = files.join(done.select("file_id"), "file_id", "left_anti")
     if stop_at is not None:
         run_id, k = stop_at
         prefix = files.where(F.col("run_id") == run_id).select("file_id").orderBy("file_id").limit(k)
@@ -196,16 +192,12 @@ def process_runs(
     if pending.isEmpty():
         return _read_log(spark, log_path)
     bars = feed.ingest_lines(rows, pending, runs, uni)
-    (
-        bars.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_id")
-        .parquet(bars_path)
-    )
-    written = spark.read.parquet(bars_path).join(pending.select("file_id"), "file_id", "left_semi")
-    counts = written.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_bars"))
+    pass_path = os.path.join(bars_path, f"pass={number}")
+    bars.write.mode("overwrite").parquet(pass_path)
+    counts = spark.read.schema(bars.schema).parquet(pass_path).groupBy("file_id").agg(F.count(F.lit(1)).alias("n_bars"))
     entries = pending.join(counts, "file_id", "left").select(
-        "file_id", "run_id", "ticker", F.coalesce(F.col("n_bars"), F.lit(0)).cast("bigint").alias("n_bars")
+        "file_id", "run_id", "ticker", F.coalesce(F.col("n_bars"), F.lit(0)).cast("bigint").alias("n_bars"),
+        F.lit(number).alias("pass"),
     )
     entries.write.mode("append").parquet(log_path)
     return _read_log(spark, log_path)

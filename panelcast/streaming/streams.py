@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from panelcast.operators import correlation, feed, market, panel
 from panelcast.plans import inputs
-from panelcast.session import fresh_output_dir
+from panelcast.session import fresh_output_dir, path_exists
 from panelcast.sources.tables import FEED_ROWS_SCHEMA, PRICE_PANEL_SCHEMA, clean_panel_prices, table_path
 
 STREAM_BAR_COLUMNS = ["row_id", "run_id", "ticker", "ts", "date", "open", "high", "low", "adj_close", "volume"]
@@ -43,12 +43,6 @@ def _drain(query) -> None:
         raise query.exception()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 # --------------------------------------------------------------- ingest
 
 
