@@ -9,10 +9,9 @@ ahead from the end of training.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.numeric import DOUBLE_EPS
 from panelcast.operators import arima, model_suite, smoothing, trees
 from panelcast.operators import forecast as fc
 from panelcast.operators.model_output import forecast_rows, training_input
@@ -93,39 +92,57 @@ def all_model_rows(frame: DataFrame, periods: int = PERIODS) -> DataFrame:
     """Rows of all five forecasters, tagged with ``method``.
 
     ``frame`` carries lag windows.  The linear trend's rows come from its
-    closed form, its slope and intercept becoming parameter rows; the four
-    per-series models run in one grouped pass.
+    closed form; the four per-series models run in one grouped pass.
     """
-    fit = fc.trend_fit(frame)
-    trend = fc.linear_trend_forecast(frame, periods, fit).select(
+    trend = fc.linear_trend_forecast(frame, periods).select(
         "ticker", "segment", "t", F.lit(None).cast("string").alias("name"), "value"
     )
+    parts = [
+        trend.withColumn("method", F.lit("linear_trend")),
+        model_suite.series_models(frame, periods, LAGS, ARIMA_ORDER),
+    ]
+    return fc.stack(parts)
+
+
+def _trend_parameters(frame: DataFrame) -> DataFrame:
+    """Slope and intercept of each series' trend line."""
+    fit = fc.trend_fit(frame)
     usable = fit.where((F.col("n_train") >= 2) & (F.col("n") > F.col("split")))
-    trend_params = usable.select(
+    return usable.select(
         "ticker",
-        F.lit("param").alias("segment"),
-        F.lit(None).cast("bigint").alias("t"),
+        F.lit("linear_trend").alias("method"),
         F.explode(
             F.array(
                 F.struct(F.lit("slope").alias("name"), F.col("slope").alias("value")),
                 F.struct(F.lit("intercept").alias("name"), F.col("intercept").alias("value")),
             )
         ).alias("p"),
-    ).select("ticker", "segment", "t", "p.name", "p.value")
-    parts = [
-        trend.unionByName(trend_params).withColumn("method", F.lit("linear_trend")),
-        model_suite.series_models(frame, periods, LAGS, ARIMA_ORDER),
-    ]
-    return fc.stack(parts)
+    ).select("ticker", "method", "p.name", "p.value")
 
 
 def model_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fitted forecaster's parameters per series as name-value rows:
     trend slope, smoothing weights, ARIMA coefficients and information
-    criteria, ensemble size and rate."""
+    criteria, ensemble size and rate.
+
+    The settings of the tree models are the same for every series that has a
+    full lag window to learn from, so no trees are grown for them.
+    """
     frame = _frame(spark, data_dir, LAGS)
-    rows = all_model_rows(frame)
-    return rows.where(F.col("segment") == "param").select("ticker", "method", "name", "value")
+    fitted = model_suite.series_models(frame, order=ARIMA_ORDER, methods=("holt", "arima")).where("segment = 'param'")
+    settings = F.array(
+        *(
+            F.struct(F.lit(method).alias("method"), F.lit(name).alias("name"), F.lit(float(value)).alias("value"))
+            for method in trees.SETTINGS
+            for name, value in trees.settings(method, LAGS).items()
+        )
+    )
+    learned = frame.where("features is not null and t < split").select("ticker").distinct()
+    return (
+        _trend_parameters(frame)
+        .unionByName(fitted.select("ticker", "method", "name", "value"))
+        .unionByName(learned.select("ticker", F.inline(settings)))
+    )
 
 
 def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,28 +180,33 @@ def error_by_horizon(preds: DataFrame, frame: DataFrame) -> DataFrame:
     """Holdout error per method and step ahead ``h`` (``h = 1`` is the first
     test row), pooled over series: how fast each forecaster degrades.
 
-    ``mape`` is a fraction, with the same zero-price guard as the per-series
-    metrics.  One row per (series, method, h) enters each group, and the
+    Each error is divided by its series' mean absolute one-step change in
+    training, so ``mae`` and ``rmse`` have no currency and neither a dear
+    series nor a zero price rules a step.  A series that never moves in
+    training has no such unit and is left out.  One row per (series, method, h) enters each group, and the
     aggregation combines map-side, so a step shared by every series costs
     one partial row per task.
     """
     actual = frame.where(F.col("segment") == "test").select(
         "ticker", "t", F.col("adj_close").alias("actual"), (F.col("t") - F.col("split") + 1).alias("h")
     )
-    e = F.col("actual") - F.col("value")
-    scored = preds.where(F.col("segment") == "test_pred").join(actual, ["ticker", "t"])
+    steps = Window.partitionBy("ticker").orderBy("t")
+    change = F.abs(F.col("adj_close") - F.lag("adj_close").over(steps))
+    train = frame.where(F.col("segment") == "train").select("ticker", change.alias("change"))
+    units = train.groupBy("ticker").agg(F.avg("change").alias("unit")).where("unit > 0")
+    e = (F.col("actual") - F.col("value")) / F.col("unit")
+    scored = preds.where(F.col("segment") == "test_pred").join(actual, ["ticker", "t"]).join(units, "ticker")
     return scored.groupBy("method", "h").agg(
         F.count(F.lit(1)).alias("n_series"),
         F.avg(F.abs(e)).alias("mae"),
         F.sqrt(F.avg(e * e)).alias("rmse"),
-        F.avg(F.abs(e) / F.greatest(F.abs(F.col("actual")), F.lit(DOUBLE_EPS))).alias("mape"),
     )
 
 
 def forecast_error_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holdout MAE, RMSE and MAPE of the trend, smoothing and ARIMA forecasts
+    """Scaled holdout MAE and RMSE of the trend, smoothing and ARIMA forecasts
     by steps ahead, pooled over every series."""
     frame = _frame(spark, data_dir)
     return error_by_horizon(multi_step_rows(frame), frame).select(
-        "method", F.col("h").cast("bigint").alias("h"), "n_series", "mae", "rmse", "mape"
+        "method", F.col("h").cast("bigint").alias("h"), "n_series", "mae", "rmse"
     )

@@ -104,14 +104,15 @@ def test_error_by_horizon_pools_series_by_step(spark):
     a = frame.where("segment = 'test'").select("ticker", "t", "adj_close", "split").toPandas()
     m = p.merge(a, on=["ticker", "t"])
     m["h"] = m["t"] - m["split"] + 1
-    m["e"] = m["adj_close"] - m["value"]
+    unit = {"W": np.abs(np.diff(walk[: int(m[m["ticker"] == "W"]["split"].iloc[0])])).mean(), "L": 0.5}
+    m["e"] = (m["adj_close"] - m["value"]) / m["ticker"].map(unit)
+    m = m[m["ticker"] != "ONE"]
     assert len(got) == len(m.groupby(["method", "h"]))
     for (method, h), g in m.groupby(["method", "h"]):
         row = got[method, h]
         assert row["n_series"] == len(g)
         assert row["mae"] == pytest.approx(g["e"].abs().mean(), rel=1e-9, abs=1e-12)
         assert row["rmse"] == pytest.approx(float(np.sqrt((g["e"] ** 2).mean())), rel=1e-9, abs=1e-12)
-        assert row["mape"] == pytest.approx((g["e"].abs() / g["adj_close"].abs()).mean(), rel=1e-9, abs=1e-12)
     # The line's holdout is met exactly by its trend at every step, and the
     # longer walk alone reaches the later steps.
     line_err = m[(m["ticker"] == "L") & (m["method"] == "linear_trend")]["e"].abs()
