@@ -47,6 +47,7 @@ def daily_returns(cells: DataFrame, window: int = VOLATILITY_WINDOW) -> DataFram
         "date",
         (F.row_number().over(w) - 1).cast("bigint").alias("t"),
         price.alias("price"),
+        F.lag("date", 1).over(w).alias("prev_date"),
         prev.alias("prev_price"),
         ((safe_div(price, prev) - 1) * 100).alias("pct_return"),
         log_ret.alias("log_return"),
@@ -59,6 +60,7 @@ def daily_returns(cells: DataFrame, window: int = VOLATILITY_WINDOW) -> DataFram
         "date",
         "t",
         "price",
+        "prev_date",
         "prev_price",
         "pct_return",
         "log_return",
@@ -68,16 +70,23 @@ def daily_returns(cells: DataFrame, window: int = VOLATILITY_WINDOW) -> DataFram
 
 def return_cells(returns: DataFrame, column: str = "pct_return") -> DataFrame:
     """Defined returns as ``(ticker, date, price)`` cells, the layout the
-    correlation operators take."""
-    return returns.where(F.col(column).isNotNull()).select("ticker", "date", F.col(column).alias("price"))
+    correlation operators take.
+
+    ``date`` is a number that stands for both ends of the return, so only
+    returns over the same days are paired.
+    """
+    days = F.unix_date("date").cast("bigint")
+    period = F.shiftleft(days, 20) + F.datediff("date", "prev_date")
+    return returns.where(F.col(column).isNotNull()).select("ticker", period.alias("date"), F.col(column).alias("price"))
 
 
 def _paired_returns(stock_returns: DataFrame, index_returns: DataFrame, column: str) -> DataFrame:
-    s = stock_returns.where(F.col(column).isNotNull()).select("ticker", "date", F.col(column).alias("r"))
+    """Returns of both sides over the same days: after a gap in one series, a date alone would pair unequal spans."""
+    s = stock_returns.where(F.col(column).isNotNull()).select("ticker", "date", "prev_date", F.col(column).alias("r"))
     i = index_returns.where(F.col(column).isNotNull()).select(
-        F.col("ticker").alias("index_ticker"), "date", F.col(column).alias("r_index")
+        F.col("ticker").alias("index_ticker"), "date", "prev_date", F.col(column).alias("r_index")
     )
-    return s.join(i, "date")
+    return s.join(i, ["date", "prev_date"])
 
 
 def rolling_beta(

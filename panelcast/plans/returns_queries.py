@@ -29,14 +29,15 @@ def _returns_sql(cells: str, window: int = WINDOW) -> str:
     """CTEs ending in ``rets`` over the (ticker, date, price) CTE ``cells``."""
     return f"""
 r0 AS (
-  SELECT ticker, date, row_number() OVER w - 1 AS t, price, lag(price) OVER w AS prev_price
+  SELECT ticker, date, row_number() OVER w - 1 AS t, price, lag(date) OVER w AS prev_date,
+         lag(price) OVER w AS prev_price
   FROM {cells} WINDOW w AS (PARTITION BY ticker ORDER BY date)
 ), r1 AS (
   SELECT *, CASE WHEN prev_price <> 0 THEN (price / prev_price - 1) * 100 END AS pct_return,
          CASE WHEN price > 0 AND prev_price > 0 THEN ln(price) - ln(prev_price) END AS log_return
   FROM r0
 ), rets AS (
-  SELECT ticker, date, t, price, prev_price, pct_return, log_return,
+  SELECT ticker, date, t, price, prev_date, prev_price, pct_return, log_return,
          CASE WHEN count(log_return) OVER v = {window} THEN stddev_samp(log_return) OVER v * sqrt(252) END
            AS volatility
   FROM r1 WINDOW v AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN {window - 1} PRECEDING AND CURRENT ROW)
@@ -57,14 +58,14 @@ SELECT * FROM rets WHERE t > 0
 
 def correlation_of_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of daily percent returns for every pair of stock
-    series (``ticker_a <= ticker_b``), over the dates both have a return."""
+    series (``ticker_a <= ticker_b``), over the days for which both have a return."""
     rets = returns.daily_returns(panel_queries.stock_cells(spark, data_dir))
     return correlation.price_correlations(returns.return_cells(rets))
 
 
 CORRELATION_OF_RETURNS_SQL = f"""
 WITH {pairs_sql(_STOCK_CELLS_SQL + ", " + _returns_sql("cells") + """, return_cells AS (
-  SELECT ticker, date, pct_return AS price FROM rets WHERE t > 0 AND pct_return IS NOT NULL
+  SELECT ticker, {'to': date, 'from': prev_date} AS date, pct_return AS price FROM rets WHERE t > 0 AND pct_return IS NOT NULL
 )""", "return_cells")}
 SELECT * FROM pairs
 """
@@ -80,7 +81,7 @@ def _stock_and_index_returns(spark: SparkSession, data_dir: str) -> tuple[DataFr
 
 def return_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Beta, alpha and correlation of every stock series' daily percent
-    returns against each benchmark index's, over the dates both have."""
+    returns against each benchmark index's, over the same days."""
     return returns.return_beta(*_stock_and_index_returns(spark, data_dir))
 
 
@@ -93,9 +94,9 @@ def rolling_beta(spark: SparkSession, data_dir: str, window: int = returns.BETA_
 _PAIRED_RETURNS_SQL = f"""
 {_CELLS_SQL}, {_returns_sql("cells")},
 idx AS (SELECT ticker FROM universe WHERE kind = 'index'),
-s AS (SELECT ticker, date, pct_return AS r FROM rets
+s AS (SELECT ticker, date, prev_date, pct_return AS r FROM rets
       WHERE t > 0 AND pct_return IS NOT NULL AND ticker NOT IN (SELECT ticker FROM idx)),
-i AS (SELECT ticker AS index_ticker, date, pct_return AS r_index FROM rets
+i AS (SELECT ticker AS index_ticker, date, prev_date, pct_return AS r_index FROM rets
       WHERE t > 0 AND pct_return IS NOT NULL AND ticker IN (SELECT ticker FROM idx)
 )"""
 
@@ -103,7 +104,7 @@ RETURN_BETA_SQL = f"""
 WITH {_PAIRED_RETURNS_SQL}, m AS (
   SELECT ticker, index_ticker, count(*) AS n_obs, avg(r) AS mean_r, avg(r_index) AS mean_index,
          regr_sxx(r, r_index) AS sxx, regr_syy(r, r_index) AS syy, regr_sxy(r, r_index) AS sxy
-  FROM s JOIN i USING (date) GROUP BY ticker, index_ticker
+  FROM s JOIN i USING (date, prev_date) GROUP BY ticker, index_ticker
 )
 SELECT ticker, index_ticker, n_obs,
        CASE WHEN sxx > 0 THEN sxy / sxx END AS beta,
@@ -117,7 +118,7 @@ ROLLING_BETA_SQL = f"""
 WITH {_PAIRED_RETURNS_SQL}, f AS (
   SELECT ticker, index_ticker, date, r, r_index,
          count(*) OVER v AS k, var_pop(r_index) OVER v AS vx, covar_pop(r, r_index) OVER v AS cxy
-  FROM s JOIN i USING (date)
+  FROM s JOIN i USING (date, prev_date)
   WINDOW v AS (PARTITION BY ticker, index_ticker ORDER BY date
                ROWS BETWEEN {returns.BETA_WINDOW - 1} PRECEDING AND CURRENT ROW)
 )

@@ -121,7 +121,7 @@ def test_rolling_beta_matches_brute_force(spark):
     idx = list(100 * np.exp(np.cumsum(rng.normal(scale=0.01, size=40))))
     stock = list(30 * np.exp(np.cumsum(rng.normal(scale=0.02, size=40))))
     # The stock misses day 10, so its return on day 11 spans two days and
-    # the index return of day 10 has no partner.
+    # has no partner, like the index returns of both days.
     cells = _cells(spark, {"IDX": idx, "S": stock[:10] + [None] + stock[11:]})
     rets = returns.daily_returns(cells)
     out = returns.rolling_beta(rets.where("ticker = 'S'"), rets.where("ticker = 'IDX'"), 6).orderBy("date").collect()
@@ -131,7 +131,7 @@ def test_rolling_beta_matches_brute_force(spark):
     for k, d in enumerate(days):
         prev = days[k - 1] if k else 0
         r_s[day(d)] = (stock[d] / stock[prev] - 1) * 100
-    assert [r["date"] for r in out] == [day(d) for d in days]
+    assert [r["date"] for r in out] == [day(d) for d in days if d != 11]
     for k, r in enumerate(out):
         if k < 5:
             assert r["beta"] is None
@@ -140,3 +140,13 @@ def test_rolling_beta_matches_brute_force(spark):
         y = np.array([r_s[o["date"]] for o in out[k - 5 : k + 1]])
         expected = np.mean((x - x.mean()) * (y - y.mean())) / np.var(x)
         assert r["beta"] == pytest.approx(expected, rel=1e-9)
+
+
+def test_returns_over_unequal_days_are_not_paired(spark):
+    # A has no price on day 2, so its return on day 3 spans two days.
+    cells = _cells(spark, {"A": [10, 11, None, 12, 15, 14], "I": [5, 6, 7, 6, 8, 9]})
+    rets = returns.daily_returns(cells, 2)
+    beta = returns.return_beta(rets.where("ticker = 'A'"), rets.where("ticker = 'I'")).first()
+    assert beta["n_obs"] == 3
+    pairs = {(r["ticker_a"], r["ticker_b"]): r for r in correlation.price_correlations(returns.return_cells(rets)).collect()}
+    assert pairs["A", "I"]["n_obs"] == 3 and pairs["A", "I"]["correlation"] == pytest.approx(beta["correlation"])
