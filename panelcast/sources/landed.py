@@ -11,7 +11,7 @@ file's header.  The result has the shape of the ``feed_files`` and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Column names the line table takes from a file, and the header names that
@@ -36,21 +36,41 @@ def _field(fields, header, names) -> F.Column:
     return F.when(pos > 0, F.element_at(fields, pos.cast("int")))
 
 
-def read_landed_csv(spark: SparkSession, root: str, run_id: int | None = None) -> tuple[DataFrame, DataFrame]:
+def _numbered(text: DataFrame) -> DataFrame:
+    """Add ``line_no``, counted from 1 in each file.
+
+    A file's lines are numbered within the blocks that tasks read, and a
+    block starts after the lines of the blocks before it.  So only counts by
+    block are shuffled, and a retried task gives the same numbers.
+    """
+    blocks = text.groupBy("file_id", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("file_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1
+    starts = blocks.select("file_id", "block", offset.alias("offset"))
+    return text.join(starts, ["file_id", "block"]).withColumn("line_no", (F.col("at") + F.col("offset")).cast("int"))
+
+
+def read_landed_csv(
+    spark: SparkSession, root: str, run_id: int | None = None, interval: str = "1d"
+) -> tuple[DataFrame, DataFrame]:
     """``(files, rows)`` of the CSV files under ``root``.
 
-    ``files``: file_id, run_id, ticker, path, header, n_lines.  ``rows``:
-    row_id, file_id, ticker, stamp, open, high, low, close, volume,
-    dividends, stock_splits.  ``ticker`` comes from the ``ticker=`` folder.
-    Empty strings and non-numeric prices become NULL; ``NaN`` stays NaN, as
-    the vendor wrote it.
+    ``files``: file_id, run_id, ticker, path, header, interval, landed_at,
+    n_lines.  ``rows``: row_id, file_id, ticker, line_no, stamp, open, high,
+    low, close, volume, dividends, stock_splits.  ``ticker`` is the text
+    after ``ticker=`` in the folder's name, and ``interval`` is what was asked
+    of the vendor.  Empty strings and non-numeric prices become NULL; ``NaN``
+    stays NaN, as the vendor wrote it.
     """
     text = (
-        spark.read.option("recursiveFileLookup", "false")
+        spark.read.option("recursiveFileLookup", "true")
         .text(root)
         .select(
-            "ticker",
+            F.url_decode(F.regexp_extract("_metadata.file_path", "/ticker=([^/]*)/[^/]*$", 1)).alias("ticker"),
             F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_modification_time").alias("landed_at"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("at"),
             F.col("value"),
         )
         .withColumn("file_id", F.xxhash64("path"))
@@ -62,7 +82,7 @@ def read_landed_csv(spark: SparkSession, root: str, run_id: int | None = None) -
     )
     counts = text.where(~is_header).groupBy("file_id").agg(F.count(F.lit(1)).alias("n_lines"))
     files = (
-        text.select("file_id", "ticker", "path")
+        text.select("file_id", "ticker", "path", "landed_at")
         .distinct()
         .join(headers, "file_id", "left")
         .join(counts, "file_id", "left")
@@ -72,17 +92,20 @@ def read_landed_csv(spark: SparkSession, root: str, run_id: int | None = None) -
             "ticker",
             "path",
             F.transform(F.split(F.coalesce("header_line", F.lit("")), ","), lambda c: F.trim(c)).alias("header"),
+            F.lit(interval).alias("interval"),
+            "landed_at",
             F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines"),
         )
     )
-    lines = text.where(~is_header).join(files.select("file_id", "header"), "file_id")
+    lines = _numbered(text).where(~is_header).join(files.select("file_id", "header"), "file_id")
     fields = F.transform(F.split(F.col("value"), ","), lambda c: F.trim(c))
     lines = lines.withColumn("_f", fields)
     picked = {name: _field(F.col("_f"), F.col("header"), src) for name, src in FIELD_SOURCES.items()}
     rows = lines.select(
-        F.monotonically_increasing_id().alias("row_id"),
+        F.xxhash64("file_id", "line_no").alias("row_id"),
         "file_id",
         "ticker",
+        "line_no",
         picked["stamp"].alias("stamp"),
         *[picked[c].try_cast("double").alias(c) for c in ("open", "high", "low", "close")],
         picked["volume"].try_cast("double").try_cast("bigint").alias("volume"),

@@ -42,6 +42,27 @@ def test_landed_csv_layouts(spark, scratch):
     assert verdict["NOVOL"] == "missing_column" and verdict["ZONE"] is None
 
 
+def test_landed_files_merge_into_daily_bars(spark, scratch):
+    # Numeric symbols keep their zeros, and of two lines for a day the later one counts, in files read in blocks.
+    root = os.path.join(scratch, "landed")
+    days = [str(dt.date(2020, 1, 1) + dt.timedelta(days=i // 2)) for i in range(400)]
+    lines = "".join(f"{day},1,2,0.5,{i},100\n" for i, day in enumerate(days))
+    for ticker in ("0700", "0005", "A B"):
+        _write(root, ticker, "a.csv", "Date,Open,High,Low,Close,Volume\n" + lines)
+    default = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        files, rows = read_landed_csv(spark, root, run_id=1)
+        universe = spark.createDataFrame([(t, 1, "stock") for t in ("0700", "A B")], "ticker string, position bigint, kind string")
+        bars = feed.latest_delivery(feed.daily_candidates(rows, files, universe)).collect()
+        numbers = [r["line_no"] for r in rows.where("ticker = '0005'").orderBy("line_no").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", default)
+    assert numbers == list(range(2, 402))
+    assert {b["ticker"] for b in bars} == {"0700", "A B"} and len(bars) == 400
+    assert all(b["adj_close"] % 2 == 1 and b["line_no"] == b["adj_close"] + 2 for b in bars)
+
+
 def test_panel_csv_round_trip(spark, sf001, scratch):
     from panelcast.plans import panel_queries
 
