@@ -160,7 +160,8 @@ def fit_arima(y: np.ndarray, order=DEFAULT_ORDER):
     """Fit on ``y`` and return a forecaster plus named parameters."""
     p, d, q = order
     w = np.diff(y, n=d) if d else np.asarray(y, dtype="float64")
-    if len(w) < p + q + max(p, q) + 3:
+    # An order without coefficients only needs one value, for its variance.
+    if len(w) < (p + q + max(p, q) + 3 if p + q else 1):
         raise ValueError("series too short for the order")
     mu = float(np.mean(w)) if d == 0 else 0.0
     z = w - mu
@@ -185,6 +186,11 @@ def fit_arima(y: np.ndarray, order=DEFAULT_ORDER):
     return forecast, names, values
 
 
+def order_label(order) -> str:
+    """Name of an order in results, such as ``ARIMA(5, 1, 2)``."""
+    return "ARIMA({}, {}, {})".format(*order)
+
+
 def arima_series_rows(ticker: str, pdf: pd.DataFrame, order=DEFAULT_ORDER, periods: int = DEFAULT_PERIODS) -> pd.DataFrame:
     """Holdout and future forecasts plus parameters of one series from its
     training rows (``t``, ``adj_close``, ``n``, ``split``); no rows when the

@@ -198,12 +198,38 @@ def missing_tickers(universe: DataFrame, bars: DataFrame) -> DataFrame:
 def daily_candidates(rows: DataFrame, files: DataFrame, universe: DataFrame) -> DataFrame:
     """Lines eligible for the merged daily bar table: daily files, usable
     layout, requested ticker of any kind, usable close, valid stamp."""
-    daily = eligible_files(files.where(F.col("interval") == "1d"), universe, ("stock", "fund", "index"))
-    keep = daily.select("file_id", "landed_at")
-    lines = rows.where(F.col("close").isNotNull() & ~F.isnan(F.col("close"))).join(keep, "file_id")
+    return _delivered_lines(rows, files.where(F.col("interval") == "1d"), universe)
+
+
+def _delivered_lines(rows: DataFrame, files: DataFrame, universe: DataFrame) -> DataFrame:
+    keep = eligible_files(files, universe, ("stock", "fund", "index")).select("file_id", "landed_at")
+    lines = rows.where(usable_close(F.col("close"))).join(keep, "file_id")
     return with_stamp(lines).where(F.col("date").isNotNull())
 
 
+def intraday_daily_bars(rows: DataFrame, files: DataFrame, universe: DataFrame) -> DataFrame:
+    """One bar per ticker and day from the lines of intraday files.
+
+    Of several lines with the same time the one delivered last counts.  The
+    first shuffle is by ticker and time and the second one carries partial
+    bars, so a symbol with very many lines is spread over all tasks.
+    """
+    lines = _delivered_lines(rows, files.where(F.col("interval") != "1d"), universe)
+    prices = [nan_to_null(F.col(c)).alias(c) for c in ("open", "high", "low")]
+    latest = F.max(F.struct("landed_at", "file_id", "line_no", *prices, "close", "volume")).alias("b")
+    bars = lines.groupBy("ticker", "ts").agg(latest).select("ticker", "ts", F.to_date("ts").alias("date"), "b.*")
+    return bars.groupBy("ticker", "date").agg(
+        F.min_by("open", "ts").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", "ts").alias("adj_close"),
+        F.sum("volume").alias("volume"),
+        F.count(F.lit(1)).alias("n_bars"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+    )
+
+
 def latest_delivery(candidates: DataFrame) -> DataFrame:
     """Keep, per (ticker, date), the line of the latest landed file.
 

@@ -74,3 +74,18 @@ def series_models(
 
     ship_package(frame.sparkSession)
     return spread_by_series(inputs).groupBy("ticker").applyInPandas(run, SUITE_SCHEMA)
+
+
+def arima_orders(train: DataFrame, orders) -> DataFrame:
+    """Holdout forecasts and parameters of several ARIMA orders per series, each labelled by its order.
+
+    An order that cannot be fitted to a series has no rows for it.
+    """
+
+    def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        parts = [arima.arima_series_rows(key[0], pdf, order, 0).assign(method=arima.order_label(order)) for order in orders]
+        parts = [p for p in parts if len(p)]
+        return pd.concat(parts, ignore_index=True) if parts else _empty()
+
+    ship_package(train.sparkSession)
+    return spread_by_series(train).groupBy("ticker").applyInPandas(run, SUITE_SCHEMA)

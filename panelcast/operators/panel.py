@@ -162,3 +162,25 @@ def resolve_series(
         F.col(date_col).alias("date"),
         F.col(chosen).cast("double").alias("adj_close"),
     )
+
+
+def column_names(tickers: list[str]) -> list[str]:
+    """A column name per ticker: the ticker itself, numbered where it would clash.
+
+    Table columns are matched without regard to case, and ``date`` is taken.
+    """
+    taken, names = {"date"}, []
+    for ticker in tickers:
+        name, n = ticker or "(empty)", 1
+        while name.lower() in taken:
+            n += 1
+            name = f"{ticker} ({n})"
+        taken.add(name.lower())
+        names.append(name)
+    return names
+
+
+def price_matrix(cells: DataFrame, tickers: list[str]) -> DataFrame:
+    """Daily cells as a wide table: one row per date, one column per ticker in the given order."""
+    wide = cells.groupBy("date").pivot("ticker", tickers).agg(F.first("price"))
+    return wide.toDF("date", *column_names(tickers))

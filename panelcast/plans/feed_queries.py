@@ -363,3 +363,26 @@ def current_bar_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_daily_bars(spark, data_dir).select(
         "ticker", "date", F.col("adj_close").alias("price"), F.lit(1).cast("bigint").alias("n_rows")
     )
+
+
+def intraday_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intraday deliveries of all runs rolled up into one bar per symbol and day."""
+    rows, files = inputs.feed_rows(spark, data_dir), inputs.feed_files(spark, data_dir)
+    return feed.intraday_daily_bars(rows, files, inputs.universe(spark, data_dir))
+
+
+INTRADAY_DAILY_BARS_SQL = f"""
+WITH {_PARSED_LINES_SQL}, ranked AS (
+  SELECT l.*, row_number() OVER (PARTITION BY l.ticker, l.ts
+                                 ORDER BY f.landed_at DESC, l.file_id DESC, l.line_no DESC) AS rk
+  FROM parsed l JOIN feed_files f ON l.file_id = f.file_id
+  WHERE f.interval <> '1d' AND {_LAYOUT_OK_SQL} AND f.ticker IN (SELECT ticker FROM universe)
+    AND l.close IS NOT NULL AND NOT isnan(l.close) AND l.ts IS NOT NULL
+), once AS (
+  SELECT l.ticker, l.ts,{_NAN_TO_NULL_BARS_SQL}, l.close, l.volume FROM ranked l WHERE rk = 1
+)
+SELECT ticker, CAST(ts AS DATE) AS date, first(open ORDER BY ts) AS open, max(high) AS high, min(low) AS low,
+       last(close ORDER BY ts) AS adj_close, CAST(sum(volume) AS BIGINT) AS volume, count(*) AS n_bars,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM once GROUP BY ticker, CAST(ts AS DATE)
+"""

@@ -9,17 +9,19 @@ ahead from the end of training.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.operators import arima, model_suite, smoothing, trees
 from panelcast.operators import forecast as fc
 from panelcast.operators.model_output import forecast_rows, training_input
 from panelcast.plans import forecast_queries
+from panelcast.session import fresh_output_dir
 
 PERIODS = fc.DEFAULT_PERIODS
 LAGS = fc.DEFAULT_LAGS
 ARIMA_ORDER = arima.DEFAULT_ORDER
+COMPARED_ORDERS = ((0, 1, 0), (1, 1, 0), (0, 1, 1), (1, 1, 1), ARIMA_ORDER)
 
 
 def _frame(spark: SparkSession, data_dir: str, lags: int | None = None) -> DataFrame:
@@ -210,3 +212,28 @@ def forecast_error_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     return error_by_horizon(multi_step_rows(frame), frame).select(
         "method", F.col("h").cast("bigint").alias("h"), "n_series", "mae", "rmse"
     )
+
+
+def compare_arima_orders(frame: DataFrame, orders=COMPARED_ORDERS) -> DataFrame:
+    """Rank ARIMA orders per series by holdout error, with the Akaike criterion of each fit.
+
+    The fitted rows are written once, since both the scores and the criteria read them.
+    """
+    path = fresh_output_dir(frame.sparkSession, "arima-orders")
+    fitted = model_suite.arima_orders(training_input(frame), orders)
+    fitted.write.parquet(path)
+    rows = frame.sparkSession.read.schema(fitted.schema).parquet(path)
+
+    def parameter(name: str) -> Column:
+        return F.max(F.when(F.col("name") == name, F.col("value")))
+
+    criteria = rows.where("segment = 'param'").groupBy("ticker", "method").agg(
+        F.when(parameter("sigma2") > 0, parameter("aic")).alias("aic")
+    )
+    scores = fc.leaderboard(fc.holdout_metrics(rows, frame)).join(criteria, ["ticker", "method"])
+    return scores.select("ticker", "method", "n_test", "mae", "rmse", "mape", "aic", "rank")
+
+
+def arima_order_comparison(spark: SparkSession, data_dir: str, orders=COMPARED_ORDERS) -> DataFrame:
+    """Several ARIMA orders fitted to every series and ranked by holdout error."""
+    return compare_arima_orders(_frame(spark, data_dir), orders)

@@ -7,10 +7,14 @@ tables; the tests compare both.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelcast.operators import market, panel
 from panelcast.plans import inputs
+from panelcast.session import fresh_output_dir
 
 
 def load_price_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,3 +181,33 @@ def stock_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily cells of stock series only (index tickers left out)."""
     return panel.exclude_index(usable_cells(spark, data_dir), inputs.universe(spark, data_dir))
 
+
+def price_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write stock prices as a wide table, and return its rows with the prices as one array.
+
+    The table ``price_matrix`` in ``out_dir`` has a row per date and a column
+    per ticker.  Spark needs the tickers to plan its columns, so they are
+    collected: one string per series.  The array has them in binary order.
+    """
+    path = os.path.join(out_dir or fresh_output_dir(spark, "price-matrix"), "price_matrix")
+    cells = stock_cells(spark, data_dir)
+    tickers = sorted(row["ticker"] for row in cells.select("ticker").distinct().collect())
+    wide = panel.price_matrix(cells, tickers)
+    wide.write.mode("overwrite").parquet(path)
+    columns = ["`" + name.replace("`", "``") + "`" for name in wide.columns[1:]]
+    table = spark.read.schema(wide.schema).parquet(path)
+    return table.select("date", F.array(*columns).cast("array<double>").alias("prices"))
+
+
+PRICE_MATRIX_SQL = """
+WITH cells AS (
+  SELECT ticker, date, avg(adj_close) AS price FROM price_panel
+  WHERE adj_close IS NOT NULL AND NOT isnan(adj_close)
+    AND ticker NOT IN (SELECT ticker FROM universe WHERE kind = 'index')
+  GROUP BY ticker, date
+)
+SELECT d.date, list(c.price ORDER BY t.ticker) AS prices
+FROM (SELECT DISTINCT date FROM cells) d CROSS JOIN (SELECT DISTINCT ticker FROM cells) t
+LEFT JOIN cells c ON c.date = d.date AND c.ticker = t.ticker
+GROUP BY d.date
+"""
