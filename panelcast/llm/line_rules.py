@@ -12,6 +12,10 @@ LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 MOST_LOST_PERCENT = 50
 MOST_SYMBOL_PERCENT = 10
+# Shares from which separators, shouted words and phrases of page furniture speak against a whole line.
+MENU_PERCENT = 20
+SHOUTED_PERCENT = 20
+BOILERPLATE_PERCENT = 25
 
 # Phrases of page furniture, matched in lower case.
 BOILERPLATE = (
@@ -30,19 +34,37 @@ BOILERPLATE = (
 )
 _NO_SYMBOLS = r"[^#*$%&|<>]+"
 _NO_LETTER = r"^\P{L}*$"
-_SHOUTED = r"(?:\S!!+\s*+(?:\S++\s*+)?){3}"
-_MENU = r"\|[^|]*+\||(?:>|»|›|·|•)[^>»›·•]*+(?:>|»|›|·|•)"
+# Quotation marks such as » and › are no separators.
+_SEPARATOR = r"[|>·•]"
+_ENTRY_WORD = r"[^ \t-\r|>·•]++"
+_SHOUTED = r"\S!!++"
+_WORD = r"[^ \t-\r]++"
+_BOILERPLATE = "|".join(BOILERPLATE)
+
+
+def _share_reaches(line: Column, least: int, percent: int, part: str, whole: str) -> Column:
+    """Whether ``part`` occurs at least ``least`` times and at least ``percent`` times per 100 of ``whole``."""
+    n = F.regexp_count(line, F.lit(part))
+    return (n >= least) & (100 * n >= percent * F.regexp_count(line, F.lit(whole)))
+
+
+def _is_boilerplate(line: Column) -> Column:
+    rest = F.char_length(F.regexp_replace(line, _BOILERPLATE, ""))
+    return line.rlike(_BOILERPLATE) & (100 * rest <= (100 - BOILERPLATE_PERCENT) * F.char_length(line))
 
 
 def _failed_rule(line: Column) -> Column:
-    """Name of the first rule that a line breaks, null for a good line."""
+    """Name of the first rule that a line breaks, null for a good line.
+
+    Every rule but the first goes by a share of the line, so that a long line is not lost for a few words.
+    """
     symbols = F.char_length(F.regexp_replace(line, _NO_SYMBOLS, ""))
     return (
         F.when(line.rlike(_NO_LETTER), "no_letter")
-        .when(line.rlike(_MENU), "navigation")
+        .when(line.rlike(_SEPARATOR) & _share_reaches(line, 2, MENU_PERCENT, _SEPARATOR, _ENTRY_WORD), "navigation")
         .when(100 * symbols > MOST_SYMBOL_PERCENT * F.char_length(line), "symbols")
-        .when(line.rlike(_SHOUTED), "punctuation")
-        .when(F.lower(line).rlike("|".join(BOILERPLATE)), "boilerplate")
+        .when(F.contains(line, F.lit("!!")) & _share_reaches(line, 3, SHOUTED_PERCENT, _SHOUTED, _WORD), "punctuation")
+        .when(_is_boilerplate(F.lower(line)), "boilerplate")
     )
 
 

@@ -144,6 +144,22 @@ def test_line_rules_keep_prose_and_drop_menus(spark, docs):
     assert repeated[30] == 2400 and repeated[20] == 0 and repeated[1] == 0
 
 
+def test_long_lines_are_judged_by_their_share_of_odd_text(spark):
+    french = (
+        "« Oui », dit-elle, « non », dit-il, puis « peut-être » : le village dormait encore sous la neige et personne ne "
+        "voulait sortir. Il faut activer JavaScript, disait la machine, puis lire la privacy policy avant de partir."
+    )
+    german = (
+        "»Ja«, sagte sie, »nein«, sagte er, und ›vielleicht‹ dachte das Kind, während draußen der Schnee auf die Dächer "
+        "fiel. Wer click here liest, soll halt!! warte!! komm!! rufen, meinte der Vater, bevor alle schlafen gingen."
+    )
+    furniture = "Home > News > Sport\nAccept cookies to go on\n© Example Ltd. All rights reserved.\nGo!! Buy!! Now!! Here it is"
+    rows = spark.createDataFrame([(1, french), (2, german), (3, furniture)], "doc_id long, text string")
+    got = {r["doc_id"]: r for r in clean_lines(rows).collect()}
+    assert [got[i]["clean_text"] for i in (1, 2, 3)] == [french, german, ""]
+    assert [got[i]["kept"] for i in (1, 2, 3)] == [True, True, False]
+
+
 def test_license_notices_and_quality_scores(docs):
     notices = scan_licenses(docs).collect()
     assert [(r["doc_id"], r["paragraph"], r["family"]) for r in notices] == [(41, 0, "mit")]
