@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.token_ids import TextEncoder, read_vocabulary
+from panelcast.llm.token_ids import TextEncoder, Vocabulary, read_vocabulary
 from panelcast.session import ship_package
 
 END_OF_DOCUMENT = 0
@@ -36,7 +36,7 @@ class SequenceLimits:
     loss_tokens: int = 1024
 
 
-def _cut(vocabulary: bytes, tokens: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _cut(vocabulary: Vocabulary, tokens: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(vocabulary)
         for batch in batches:
@@ -58,7 +58,7 @@ def _cut(vocabulary: bytes, tokens: int) -> Callable[[Iterator[pa.RecordBatch]],
     return cut
 
 
-def document_pieces(docs: DataFrame, vocabulary: bytes | None = None, tokens: int = 1024) -> DataFrame:
+def document_pieces(docs: DataFrame, vocabulary: Vocabulary | None = None, tokens: int = 1024) -> DataFrame:
     """Encode every whole text, end it with id 0 and cut it into pieces of at most ``tokens`` ids.
 
     Needs doc_id and text; a null text has only the end id.  Returns per piece
@@ -143,7 +143,7 @@ def pack_pieces(pieces: DataFrame, limits: SequenceLimits = SequenceLimits()) ->
     return pieces.drop("sequence_id", "offset").hint("rebalance").mapInPandas(_pack(limits), schema)
 
 
-def pack_documents(docs: DataFrame, vocabulary: bytes | None = None, limits: SequenceLimits = SequenceLimits()) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary: Vocabulary | None = None, limits: SequenceLimits = SequenceLimits()) -> DataFrame:
     """Cut and pack whole documents; each id of each document lies in exactly one piece.
 
     Returns the columns of :func:`document_pieces` with ``sequence_id`` and

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
+from dataclasses import dataclass
 
 import numpy as np
 import tiktoken
@@ -13,22 +15,32 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def read_vocabulary(path: str | None = None) -> bytes:
-    """Contents of a rank file, by default the one in the folder that TOKENIZER_DIR names.
+@dataclass(frozen=True)
+class Vocabulary:
+    """A rank file, whose lines hold a token's bytes in base64 and its id, and the ids of added tokens by their text."""
 
-    Each line holds a token's bytes in base64 and its id.
+    ranks: bytes
+    added: dict[str, int]
+
+
+def read_vocabulary(path: str | None = None) -> Vocabulary:
+    """Read a rank file, by default the one in the folder that TOKENIZER_DIR names.
+
+    The added tokens are those of the tokenizer file beside it, which has the same name but for its ending ``.json``.
     """
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY), "rb") as f:
-        return f.read()
+    path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
+    with open(path, "rb") as ranks, open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as tokenizer:
+        added = json.load(tokenizer)["added_tokens"]
+        return Vocabulary(ranks.read(), {token["content"]: token["id"] for token in added})
 
 
 class TextEncoder:
-    """Encodes whole texts; control strings of a vocabulary inside a text are ordinary text."""
+    """Encodes whole texts; an added token of the vocabulary inside a text gets its own id."""
 
-    def __init__(self, vocabulary: bytes):
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-        self._encoding = tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    def __init__(self, vocabulary: Vocabulary):
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.ranks.splitlines())}
+        self._encoding = tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=vocabulary.added)
 
     def encode(self, text: str | None) -> np.ndarray:
         """Unsigned 32-bit ids of a text; a null text has none."""
-        return self._encoding.encode_to_numpy(text or "", disallowed_special=())
+        return self._encoding.encode_to_numpy(text or "", allowed_special="all")

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.staging import written
-from panelcast.llm.token_ids import TextEncoder, read_vocabulary
+from panelcast.llm.token_ids import TextEncoder, Vocabulary, read_vocabulary
 from panelcast.session import ship_package
 
 LENGTHS_PER_BLOCK = 1024
 
 
-def _count(vocabulary: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _count(vocabulary: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(vocabulary)
         for batch in batches:
@@ -25,7 +25,7 @@ def _count(vocabulary: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     return count
 
 
-def length_histogram(docs: DataFrame, vocabulary: bytes | None = None) -> DataFrame:
+def length_histogram(docs: DataFrame, vocabulary: Vocabulary | None = None) -> DataFrame:
     """Number of documents by encoded length of the whole text; a null text has length 0."""
     ship_package(docs.sparkSession)
     lengths = docs.select("text").mapInArrow(_count(vocabulary or read_vocabulary()), "tokens long")
@@ -74,6 +74,6 @@ def context_limits(histogram: DataFrame) -> DataFrame:
     )
 
 
-def token_length_report(docs: DataFrame, vocabulary: bytes | None = None) -> DataFrame:
+def token_length_report(docs: DataFrame, vocabulary: Vocabulary | None = None) -> DataFrame:
     """The exact length histogram of ``docs`` with its suffix sums, see :func:`context_limits`."""
     return context_limits(written(length_histogram(docs, vocabulary), "length-histogram"))
