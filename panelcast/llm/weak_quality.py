@@ -27,6 +27,7 @@ SAMPLE_DOCUMENTS = 5_000
 BUCKETS = 1 << 16
 REPEAT_BINS = 10
 ROUNDS = 60
+HASH_PARTS = 10**12
 # How often a heuristic is expected to object to good and to bad documents, before any are seen.  The
 # expectation weighs as much as all documents together.
 OBJECTS_IF_GOOD, OBJECTS_IF_BAD = 0.0002, 0.2
@@ -91,8 +92,8 @@ def _sample_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             buckets.append(found.astype(np.int32))
             counts.append(n.astype(np.int32))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(patterns, pa.string()), *(pa.array(x, pa.list_(pa.int32())) for x in (buckets, counts))],
-            ["pattern", "buckets", "counts"],
+            [batch.column(1), pa.array(patterns, pa.string()), *(pa.array(x, pa.list_(pa.int32())) for x in (buckets, counts))],
+            ["copies", "pattern", "buckets", "counts"],
         )
 
 
@@ -135,25 +136,31 @@ def _score(weights: np.ndarray, bias: float) -> Callable[[Iterator[pa.RecordBatc
     return score
 
 
+def sample_texts(docs: DataFrame, size: int = SAMPLE_DOCUMENTS) -> DataFrame:
+    """About ``size`` distinct texts that a hash picks, each with its number of ``copies``.
+
+    Texts without words are left out, since their score is fixed.
+    """
+    texts = docs.select("text").where(F.col("text").rlike(r"[^ \t-\r]"))
+    distinct = texts.agg(F.approx_count_distinct("text", 0.02).alias("n")).first()["n"]
+    picked = F.pmod(F.xxhash64("text"), F.lit(HASH_PARTS)) < int(min(1.0, size / max(1, distinct)) * HASH_PARTS)
+    return texts.where(picked).groupBy("text").agg(F.count("*").alias("copies"))
+
+
 def score_quality(docs: DataFrame) -> DataFrame:
     """Score every whole text and tell whether it should be kept.
 
     Returns doc_id, ``score`` (0 to 1) and ``kept`` (a score of at least one
     half).  Votes are counted over all documents.  The scorer learns from
-    about ``SAMPLE_DOCUMENTS`` documents that a hash of the text picks.  A
-    text without words, or null, scores 0.
+    about ``SAMPLE_DOCUMENTS`` distinct texts, each weighted by its number of
+    copies.  A text without words, or null, scores 0.
     """
     ship_package(docs.sparkSession)
     counts = docs.select("text").mapInArrow(_pattern_batches, "pattern string").groupBy("pattern").count()
     patterns = {row["pattern"]: row["count"] for row in written(counts, "vote-patterns").orderBy("pattern").collect()}
     good = estimate_quality(patterns) if patterns else {}
-    share = min(1.0, SAMPLE_DOCUMENTS / max(1, sum(patterns.values())))
-    sample = (
-        docs.select("text")
-        .where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-        .mapInArrow(_sample_batches, "pattern string, buckets array<int>, counts array<int>")
-        .toArrow()
-    )
+    columns = "copies long, pattern string, buckets array<int>, counts array<int>"
+    sample = sample_texts(docs).mapInArrow(_sample_batches, columns).toArrow()
     weights, bias = np.zeros(BUCKETS + REPEAT_BINS), 0.0
     if sample.num_rows:
         lists = sample.column("buckets").combine_chunks()
@@ -163,7 +170,9 @@ def score_quality(docs: DataFrame) -> DataFrame:
         totals = np.bincount(rows, n * ordinary, sample.num_rows)
         values = np.where(ordinary, n * SCALE / np.maximum(totals[rows], 1), 1.0)
         target = np.array([good[p] for p in sample.column("pattern").to_pylist()])
-        balance = np.where(target > 0.5, 0.5 / max((target > 0.5).mean(), 0.01), 0.5 / max((target <= 0.5).mean(), 0.01))
+        copies = sample.column("copies").to_numpy().astype(float)
+        share = copies @ (target > 0.5) / copies.sum()
+        balance = copies * np.where(target > 0.5, 0.5 / max(share, 0.01), 0.5 / max(1 - share, 0.01))
         weights, bias = fit_logistic(rows, buckets, values, target, balance, len(weights))
     return docs.select("doc_id", "text").mapInArrow(
         _score(weights.astype(np.float32), bias), "doc_id long, score double, kept boolean"

@@ -19,7 +19,7 @@ from panelcast.llm.near_duplicates import near_duplicate_groups, without_near_du
 from panelcast.llm.personal_data import personal_data_report, redact
 from panelcast.llm.sequence_packing import SequenceLimits, pack_documents, place
 from panelcast.llm.token_lengths import token_length_report
-from panelcast.llm.weak_quality import score_quality
+from panelcast.llm.weak_quality import sample_texts, score_quality
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -167,6 +167,14 @@ def test_license_notices_and_quality_scores(docs):
     assert not scores[1]["kept"] and all(0 <= r["score"] <= 1 for r in scores.values())
 
 
+def test_quality_sample_is_bounded_whatever_the_copies(spark):
+    rows = [(None,)] * 3000 + [("",)] * 500 + [("the same text",)] * 2000 + [(f"text {i}",) for i in range(999)]
+    docs = spark.createDataFrame(rows, "text string")
+    copies = {r["text"]: r["copies"] for r in sample_texts(docs).collect()}
+    assert len(copies) == 1000 and copies["the same text"] == 2000
+    assert 50 <= sample_texts(docs, 100).count() <= 150
+
+
 def test_empty_table_and_clashing_columns(spark, docs, tmp_path):
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     clashing = docs.selectExpr("*", "1 as score", "'x' as row_key", "2 as exact", "3 as kept")
