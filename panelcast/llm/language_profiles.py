@@ -163,7 +163,25 @@ def identify_languages(docs: DataFrame) -> DataFrame:
     return predict_languages(rows, profiles, keep_text=False)
 
 
+def least_score(docs: DataFrame, profiles: dict[str, list[int]]) -> float:
+    """Score below which a text is in none of the profiles' languages.
+
+    It is half of what 99 % of the labelled texts reach whose language is predicted rightly.
+    """
+    labelled = docs.where("lang is not null and text is not null").select("lang", "text")
+    right = predict_languages(labelled, profiles, keep_text=False).where("lang = lang_pred")
+    return (right.agg(F.percentile_approx("score", 0.01).alias("low")).first()["low"] or 0.0) / 2
+
+
 def with_known_language(docs: DataFrame) -> DataFrame:
-    """The documents whose language can be told, with all columns; a null ``lang`` becomes the predicted one."""
-    predicted = predict_languages(docs, language_profiles(docs)).where(F.col("lang_pred") != UNDETERMINED)
+    """The documents whose language can be told, with all columns; a null ``lang`` becomes the predicted one.
+
+    A text without a letter has no language, and neither has one that resembles no profile, such as one in a
+    script of its own.  If no document is labelled, all texts with a letter stay as they are.
+    """
+    profiles = language_profiles(docs)
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    told = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score(docs, profiles))
+    predicted = predict_languages(docs, profiles).where(told)
     return predicted.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from panelcast.llm.benchmark_windows import benchmark_matches, without_benchmark_text
-from panelcast.llm.language_profiles import identify_languages
+from panelcast.llm.language_profiles import identify_languages, with_known_language
 from panelcast.llm.licenses import scan_licenses
 from panelcast.llm.line_rules import clean_lines
 from panelcast.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
@@ -116,6 +116,17 @@ def test_languages_are_told_apart(spark, docs):
     assert {r["lang_pred"] for r in identify_languages(docs).collect()} == {"und"}
 
 
+def test_only_texts_of_no_known_language_are_dropped(spark):
+    said = {"en": "the weather is nice and the sun shines on this house", "de": "das wetter ist schön und die sonne scheint auf dieses haus"}
+    rows = [(i, t, k) for k, t in said.items() for i in range(20)]
+    rows += [(90, "the sun is nice", None), (91, "Сегодня хорошая погода", None), (92, "12 !", None)]
+    data = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = with_known_language(data).collect()
+    assert len(kept) == 41 and [r["lang"] for r in kept if r["doc_id"] >= 90] == ["en"]
+    unlabelled = with_known_language(data.selectExpr("doc_id", "text", "cast(null as string) as lang")).collect()
+    assert len(unlabelled) == 42 and {r["lang"] for r in unlabelled} == {None}
+
+
 def test_benchmark_items_are_found_whole_or_nearly(spark, docs):
     item = prose(1, 200)[50:90]
     changed = [*item[:2], "other", *item[3:]]
