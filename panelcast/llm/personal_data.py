@@ -4,9 +4,9 @@ The patterns find well-formed e-mail addresses, IPv4 addresses, card numbers
 and phone numbers.  Loose generators propose more spans, which may overlap
 those.  Each candidate has a few yes-or-no features of its format and context,
 so all candidates of a corpus fall into a bounded number of feature codes.
-Boosted trees learn from the counts by code how likely a candidate is what
-the patterns confirm, and codes above a calibrated threshold are redacted
-too: a phone number without its country code, or an address with "(at)".
+Boosted trees learn from the counts by code to tell what the patterns confirm
+from what is known to be something else, and codes above a calibrated
+threshold are redacted too: a phone number without its country code, or an address with "(at)".
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.expressions import let, matches
@@ -22,7 +22,6 @@ from panelcast.llm.staging import written
 
 KINDS = ("email", "ip", "card", "phone")
 LEAST_PRECISION = 0.95
-LEAST_CANDIDATES = 20
 CONTEXT = 24
 
 # Patterns of the exact spans.  A match starts at a border or where the last one ended, which the greedy
@@ -53,6 +52,43 @@ _FEATURES = {
     "joined_before": r"[\w=/$#-]$",
     "joined_after": r"^[\w=/%]",
 }
+# Features that show a phone number without its "+".
+_SHAPES = ("grouped", "bracketed", "two_or_more_gaps", "named_before")
+
+# Digits that are no phone number: dates, book numbers, round amounts, and versions or addresses of four parts.
+_ORDINARY_DIGITS = "|".join(
+    (
+        r"^\(?(?:19|20)[0-9]{2}([-./ ])[0-9]{1,2}\1[0-9]{1,2}(?![0-9])",
+        r"^[0-9]{1,2}([-./ ])[0-9]{1,2}\2(?:19|20)[0-9]{2}(?![0-9])",
+        r"^97[89](?:[ -]?[0-9]){10}$",
+        r"^[0-9]{1,3}(?:[ .][0-9]{3})*[ .]000$",
+        r"^[0-9]{1,3}(?:\.[0-9]{1,3}){3}$",
+    )
+)
+
+# Made-up examples of usual forms, and whether they are personal data.
+KNOWN_FORMS = (
+    ("or (202) 555-0143 today", True),
+    ("or 202-555-0143 today", True),
+    ("or 202.555.0143 today", True),
+    ("or 1 202 555 0143 today", True),
+    ("phone 030 5550143", True),
+    ("call 2025550143", True),
+    ("tel. 01 55 50 01 43", True),
+    ("fax 555-0143", True),
+    ("ann (at) example.com", True),
+    ("write to ann [at] example.com", True),
+    ("order 2025550143 of", False),
+    ("order 202555014 of", False),
+    ("order 20255 50143 of", False),
+    ("order 2025550143202555 of", False),
+    ("on 2024-01-15 10:30", False),
+    ("book 978-3-16-148410-0", False),
+    ("the years 2001 2002 2003", False),
+    ("part no=202-555-0143", False),
+    ("ann @ home", False),
+    ("look (at) once", False),
+)
 
 
 def _none() -> Column:
@@ -118,23 +154,44 @@ def _overlaps(span: Column, others: Column) -> Column:
     return F.exists(others, lambda o: (o["start"] < span["end"]) & (o["end"] > span["start"]))
 
 
+def _is_ordinary(found: Column, code: Column, kind: str) -> Column:
+    """Whether a candidate is known to be no personal data of its kind."""
+
+    def has(name: str) -> Column:
+        return F.getbit(code, F.lit(list(_FEATURES).index(name))) == 1
+
+    if kind == "email":
+        return ~has("dotted_host")
+    digits = F.length(F.regexp_replace(found, "[^0-9]", ""))
+    return (digits > 15) | has("joined_before") | has("joined_after") | found.rlike(_ORDINARY_DIGITS)
+
+
 def candidates(text: Column, exact: Column) -> Column:
-    """Proposed spans with their feature code, and whether each overlaps an exact span."""
+    """Proposed spans with their feature code, and what is known of each.
+
+    It is ``confirmed`` by an exact span of its kind, ``covered`` by one of any kind, or ``ordinary`` text.
+    """
 
     def proposed(kind: str) -> Column:
-        return F.transform(
-            matches(text, _GENERATORS[kind]),
-            lambda m: F.struct(
+        def described(m: Column, code: Column) -> Column:
+            confirmed = _overlaps(m, F.filter(exact, lambda e: e["kind"] == KINDS.index(kind)))
+            covered = _overlaps(m, exact)
+            return F.struct(
                 m["start"],
                 m["end"],
                 F.lit(KINDS.index(kind)).alias("kind"),
-                _feature_code(text, m, kind).alias("code"),
-                _overlaps(m, F.filter(exact, lambda e: e["kind"] == KINDS.index(kind))).alias("confirmed"),
-                _overlaps(m, exact).alias("covered"),
-            ),
+                code.alias("code"),
+                confirmed.alias("confirmed"),
+                covered.alias("covered"),
+                (~confirmed & (covered | _is_ordinary(m["found"], code, kind))).alias("ordinary"),
+            )
+
+        return F.transform(
+            matches(text, _GENERATORS[kind]), lambda m: let(_feature_code(text, m, kind), lambda code: described(m, code))
         )
 
-    none = F.array().cast("array<struct<start:bigint,end:bigint,kind:int,code:int,confirmed:boolean,covered:boolean>>")
+    flags = "confirmed:boolean,covered:boolean,ordinary:boolean"
+    none = F.array().cast(f"array<struct<start:bigint,end:bigint,kind:int,code:int,{flags}>>")
     emails = F.when(text.rlike(r"@|[(\[]at[)\]]"), proposed("email")).otherwise(none)
     phones = F.when(text.rlike("[0-9]"), proposed("phone")).otherwise(none)
     return F.concat(emails, phones)
@@ -152,25 +209,51 @@ def find_spans(docs: DataFrame) -> DataFrame:
     )
 
 
+def _known_forms(spark: SparkSession) -> DataFrame:
+    """Feature codes of the candidates in ``KNOWN_FORMS``, with the number of each that is personal data."""
+    forms = F.array(*(F.struct(F.lit(text).alias("text"), F.lit(personal).alias("personal")) for text, personal in KNOWN_FORMS))
+    texts = spark.range(1).select(F.explode(forms).alias("f")).select("f.*")
+    found = find_spans(texts).select("personal", F.explode("proposed").alias("c"))
+    counts = found.groupBy("c.code").agg(F.count("*").alias("n"), F.count_if("personal").alias("good"))
+    return counts.select("code", F.explode(F.array(F.lit(True), F.lit(False))).alias("learn"), "n", "good")
+
+
 def learn_codes(found: DataFrame) -> list[int]:
     """Feature codes whose candidates are personal data by the judgement of boosted trees.
 
-    ``found`` has a ``proposed`` column from :func:`find_spans`.  All
-    candidates count, but only as sums by code and half, of which there are at
-    most 2 ** 10.  The trees learn from one half of the documents' spans; the
-    other sets the threshold, the lowest score above which 95 % of the
-    candidates are confirmed.  With too few candidates no code is chosen.
+    ``found`` has a ``proposed`` column from :func:`find_spans`.  The trees
+    see no "+" or "@".  They learn to tell what the patterns confirm from
+    candidates that are known to be something else; all others, such as local
+    phone numbers, have no label and so count for neither side.  A bare run
+    of digits shows nothing once its "+" is hidden and has no label either.
+    ``KNOWN_FORMS`` weigh a tenth of the labelled candidates, and decide alone
+    where there are none.
+
+    All candidates count, but only as sums by code and half, of which there
+    are at most 2 ** 10.  The trees learn from one half; the other sets the
+    threshold, the lowest score above which 95 % of the labelled candidates
+    are personal data.
     """
+    shapes = sum(2**i for i, name in enumerate(_FEATURES) if name in _SHAPES or name == "dotted_host")
+    good = F.col("c.confirmed") & (F.col("c.code").bitwiseAND(F.lit(shapes)) != 0)
     counts = (
         found.select(F.explode("proposed").alias("c"))
         .groupBy("c.code", (F.xxhash64("c.start", "c.end") % 2 == 0).alias("learn"))
-        .agg(F.count("*").alias("n"), F.count_if("c.confirmed").alias("good"))
+        .agg(
+            F.count_if(good | F.col("c.ordinary")).alias("n"),
+            F.count_if(good).alias("good"),
+            F.count_if(~F.col("c.covered") & ~F.col("c.ordinary")).alias("open"),
+        )
     )
-    bits = [F.getbit("code", F.lit(i)).cast("double").alias(name) for i, name in enumerate(_FEATURES)]
-    counts = written(counts.select("code", "learn", "n", "good", *bits).coalesce(1), "candidate-counts")
-    totals = counts.where("learn").agg(F.sum("n").alias("n"), F.sum("good").alias("good")).first()
-    if (totals["n"] or 0) < LEAST_CANDIDATES or totals["good"] in (0, totals["n"]):
+    counts = written(counts.coalesce(1), "candidate-counts")
+    totals = counts.agg(F.sum("n").alias("n"), F.sum("open").alias("open")).first()
+    if not totals["open"]:
         return []
+    weight = 1 + totals["n"] / (10 * len(KNOWN_FORMS))
+    known = _known_forms(found.sparkSession).withColumns({c: F.col(c) * weight for c in ("n", "good")})
+    bits = [F.getbit("code", F.lit(i)).cast("double").alias(name) for i, name in enumerate(_FEATURES)]
+    counts = counts.drop("open").unionByName(known).groupBy("code", "learn").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
+    counts = written(counts.select("code", "learn", "n", "good", *bits).coalesce(1), "labelled-counts")
     rows = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(counts)
     labelled = rows.select(
         "features",
@@ -195,7 +278,7 @@ def learn_codes(found: DataFrame) -> list[int]:
 def all_spans(codes: list[int]) -> Column:
     """Exact spans, and proposed spans with a chosen code that overlap none of them, in order."""
     chosen = F.array(*map(F.lit, codes)).cast("array<int>")
-    more = F.filter("proposed", lambda p: F.array_contains(chosen, p["code"]) & ~p["covered"])
+    more = F.filter("proposed", lambda p: F.array_contains(chosen, p["code"]) & ~p["covered"] & ~p["ordinary"])
     return F.array_sort(F.concat("exact", F.transform(more, lambda p: F.struct(p["start"], p["end"], p["kind"]))))
 
 

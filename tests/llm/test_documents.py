@@ -145,6 +145,17 @@ def test_personal_data_is_found_and_replaced(docs):
     assert clean["text"] == "Write to [EMAIL] or [PHONE] from [IP], card [CARD]." and clean["n_chars"] == len(clean["text"])
 
 
+def test_local_numbers_and_hidden_addresses_are_found(spark):
+    # All numbers and addresses are made up for the test.
+    local = [(i, f"or (202) 555-{1000 + i} today, ann{i} (at) example.com, order 20255{10000 + i} of 2024-01-15 10:30") for i in range(60)]
+    marked = [(100 + i, f"or +1 (202) 555-{2000 + i} today, bob{i}@example.com from 10.0.0.{i}") for i in range(5)]
+    for rows in (local + marked, local[:1]):
+        clean = {r["doc_id"]: r["text"] for r in redact(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+        for i, text in rows:
+            order = text[text.find("order") :]
+            assert clean[i] == (f"or [PHONE] today, [EMAIL], {order}" if i < 100 else "or [PHONE] today, [EMAIL] from [IP]")
+
+
 def test_line_rules_keep_prose_and_drop_menus(spark, docs):
     menu = "\n".join(f"Home {i} | About {i} | News {i} | Contact {i}" for i in range(9))
     rows = spark.createDataFrame([(1, "It was a fine day. " + " ".join(prose(9, 30)) + "."), (2, menu), (3, "a\na\n#b")], "doc_id long, text string")
