@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelcast.llm.benchmark_windows import benchmark_matches
+from panelcast.llm.filter_audit import audit_filters
 from panelcast.llm.language_profiles import identify_languages
 from panelcast.llm.licenses import scan_licenses
 from panelcast.llm.line_rules import clean_lines
 from panelcast.llm.near_duplicates import near_duplicate_groups
 from panelcast.llm.personal_data import personal_data_report
 from panelcast.llm.sequence_packing import pack_documents
+from panelcast.llm.token_blocks import read_token_blocks, token_documents, write_token_blocks
 from panelcast.llm.token_lengths import token_length_report
 from panelcast.llm.weak_quality import score_quality
+from panelcast.session import fresh_output_dir
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,3 +66,16 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def learned_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learned from votes of simple heuristics."""
     return score_quality(_documents(spark, data_dir))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order in which they can run."""
+    return audit_filters(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
+
+
+def binary_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, length and checksum of every document in the packed token files, as read back from them."""
+    path = fresh_output_dir(spark, "token-blocks")
+    write_token_blocks(_documents(spark, data_dir), path)
+    docs = token_documents(read_token_blocks(spark, path))
+    return docs.select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), "ids_crc32")

@@ -39,7 +39,7 @@ def texts() -> list[tuple[int | None, str | None]]:
         (None, " ".join(base)), (30, " ".join(prose(2, 60) * 40)), (31, "x" * 30_000), (32, " ".join([*base, *prose(3, 200)])),
         (40, "Write to bob@example.com or +1 504 555 2652 from 10.0.0.1, card 4111 1111 1111 1111."),
         (41, "Released under the MIT License."), (42, "one <|endoftext|> two<|endoftext|>"),
-    ]
+    ]
 
 
 @pytest.fixture(scope="module")
