@@ -1,13 +1,9 @@
 """ARIMA(p, d, q) per series, fitted on training prices only.
 
 The series is differenced ``d`` times (a mean is estimated only when
-``d = 0``).  The ARMA part starts from Hannan-Rissanen estimates (a long
-autoregression supplies residuals, then one regression on lagged values and
-lagged residuals) and is refined by conditional least squares with a damped
-Gauss-Newton (Levenberg-Marquardt) search that only accepts stationary,
-invertible parameters.  The likelihood reported is the conditional Gaussian
-one, so AIC and BIC follow from the conditional sum of squares; they differ
-from an exact state-space likelihood.
+``d = 0``), and the ARMA part is fitted by exact maximum likelihood
+(:mod:`panelcast.operators.arma`), so AIC and BIC can be compared between
+orders with the same ``d``.
 
 Each series is one ``applyInPandas`` group of its training rows; a series
 that cannot be fitted yields no rows and does not stop the job.
@@ -16,119 +12,31 @@ that cannot be fitted yields no rows and does not stop the job.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from panelcast.operators.arma import ArmaFit, fit_arma
 from panelcast.operators.forecast import DEFAULT_PERIODS
-from panelcast.operators.model_output import MODEL_SCHEMA, spread_by_series, horizon_rows, model_rows, no_rows
+from panelcast.operators.model_output import MODEL_SCHEMA, horizon_rows, model_rows, no_rows, spread_by_series
 from panelcast.session import ship_package
 
 DEFAULT_ORDER = (5, 1, 2)
-MAX_ITER = 50
-
-
-def _admissible(phi: np.ndarray, theta: np.ndarray) -> bool:
-    """AR polynomial stationary and MA polynomial invertible."""
-    if len(phi) and np.any(np.abs(np.roots(np.r_[-phi[::-1], 1.0])) <= 1.0 + 1e-8):
-        return False
-    if len(theta) and np.any(np.abs(np.roots(np.r_[theta[::-1], 1.0])) <= 1.0 + 1e-8):
-        return False
-    return True
-
-
-def css_residuals(z: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> np.ndarray:
-    """Residuals ``e_t`` for ``t >= p`` with pre-sample errors set to zero."""
-    p, q = len(phi), len(theta)
-    a = z[p:].copy()
-    for i in range(p):
-        a -= phi[i] * z[p - 1 - i : len(z) - 1 - i]
-    if q == 0:
-        return a
-    e = np.zeros(len(a))
-    th = [float(v) for v in theta]
-    av = a.tolist()
-    for t in range(len(av)):
-        acc = av[t]
-        for j in range(q):
-            if t - 1 - j >= 0:
-                acc -= th[j] * e[t - 1 - j]
-        e[t] = acc
-    return e
-
-
-def _lagged(x: np.ndarray, lags: int, start: int) -> np.ndarray:
-    return np.column_stack([x[start - k : len(x) - k] for k in range(1, lags + 1)]) if lags else np.empty((len(x) - start, 0))
-
-
-def hannan_rissanen(z: np.ndarray, p: int, q: int):
-    """Initial AR and MA coefficients."""
-    n = len(z)
-    if q == 0:
-        if p == 0:
-            return np.zeros(0), np.zeros(0)
-        x = _lagged(z, p, p)
-        phi = np.linalg.lstsq(x, z[p:], rcond=None)[0]
-        return phi, np.zeros(0)
-    m = int(min(max(p + q + 5, 10), max(n // 4, 1)))
-    x = _lagged(z, m, m)
-    ar = np.linalg.lstsq(x, z[m:], rcond=None)[0]
-    e = np.zeros(n)
-    e[m:] = z[m:] - x @ ar
-    start = m + max(p, q)
-    cols = [_lagged(z, p, start), _lagged(e, q, start)]
-    coef = np.linalg.lstsq(np.column_stack(cols), z[start:], rcond=None)[0]
-    return coef[:p], coef[p:]
-
-
-def fit_arma(z: np.ndarray, p: int, q: int):
-    """Conditional-least-squares ARMA coefficients and their SSE."""
-    phi, theta = hannan_rissanen(z, p, q)
-    for _ in range(60):
-        if _admissible(phi, theta):
-            break
-        phi, theta = phi * 0.9, theta * 0.9
-    else:
-        phi, theta = np.zeros(p), np.zeros(q)
-    params = np.r_[phi, theta]
-    k = len(params)
-
-    def resid(par):
-        return css_residuals(z, par[:p], par[p:])
-
-    e = resid(params)
-    sse = float(e @ e)
-    lam = 1e-3
-    for _ in range(MAX_ITER if k else 0):
-        jac = np.empty((len(e), k))
-        for j in range(k):
-            h = 1e-6 * max(1.0, abs(params[j]))
-            step = params.copy()
-            step[j] += h
-            jac[:, j] = (resid(step) - e) / h
-        jtj, jte = jac.T @ jac, jac.T @ e
-        improved = False
-        for _ in range(12):
-            try:
-                delta = np.linalg.solve(jtj + lam * np.diag(np.diag(jtj) + 1e-12), -jte)
-            except np.linalg.LinAlgError:
-                lam *= 10
-                continue
-            cand = params + delta
-            if _admissible(cand[:p], cand[p:]):
-                ec = resid(cand)
-                sc = float(ec @ ec)
-                if sc < sse:
-                    params, e, improved = cand, ec, True
-                    rel = (sse - sc) / max(sse, 1e-300)
-                    sse = sc
-                    lam = max(lam / 10, 1e-12)
-                    break
-            lam *= 10
-        if not improved or rel < 1e-10:
-            break
-    return params[:p], params[p:], sse, len(e)
+Order = tuple[int, int, int]
+
+
+def parameter_count(order: Order) -> int:
+    """Coefficients and variance, and the mean of a series that is not differenced."""
+    p, d, q = order
+    return p + q + 1 + (d == 0)
+
+
+def criteria(fit: ArmaFit, order: Order) -> tuple[float, float]:
+    """AIC and BIC."""
+    k = parameter_count(order)
+    return 2 * k - 2 * fit.log_likelihood, k * math.log(len(fit.shocks)) - 2 * fit.log_likelihood
 
 
 def arma_forecast(z: np.ndarray, e: np.ndarray, phi: np.ndarray, theta: np.ndarray, steps: int) -> np.ndarray:
@@ -156,34 +64,24 @@ def undifference(y: np.ndarray, d: int, w_future: np.ndarray) -> np.ndarray:
     return fut
 
 
-def fit_arima(y: np.ndarray, order=DEFAULT_ORDER):
+def fit_arima(y: np.ndarray, order: Order = DEFAULT_ORDER) -> tuple[Callable[[int], np.ndarray], list[str], list[float]]:
     """Fit on ``y`` and return a forecaster plus named parameters."""
     p, d, q = order
-    w = np.diff(y, n=d) if d else np.asarray(y, dtype="float64")
+    w = np.diff(y, n=d)
     # An order without coefficients only needs one value, for its variance.
-    if len(w) < (p + q + max(p, q) + 3 if p + q else 1):
+    if len(w) <= (parameter_count(order) if p + q else 0):
         raise ValueError("series too short for the order")
-    mu = float(np.mean(w)) if d == 0 else 0.0
-    z = w - mu
-    phi, theta, sse, n_eff = fit_arma(z, p, q)
-    e_full = np.zeros(len(z))
-    e_full[p:] = css_residuals(z, phi, theta)
-    sigma2 = sse / n_eff
-    loglik = -0.5 * n_eff * (math.log(2 * math.pi * max(sigma2, 1e-300)) + 1)
-    k = p + q + 1 + (1 if d == 0 else 0)
-    names = [f"ar.L{i + 1}" for i in range(p)] + [f"ma.L{j + 1}" for j in range(q)]
-    values = list(phi) + list(theta)
+    fit = fit_arma(w, p, q, d == 0)
+    parameters = {f"ar.L{i}": v for i, v in enumerate(fit.ar, 1)} | {f"ma.L{j}": v for j, v in enumerate(fit.ma, 1)}
     if d == 0:
-        names.append("const")
-        values.append(mu)
-    names += ["sigma2", "loglik", "aic", "bic"]
-    values += [sigma2, loglik, -2 * loglik + 2 * k, -2 * loglik + k * math.log(len(w))]
+        parameters["const"] = fit.mean
+    aic, bic = criteria(fit, order)
+    parameters |= {"sigma2": fit.sigma2, "loglik": fit.log_likelihood, "aic": aic, "bic": bic}
 
     def forecast(steps: int) -> np.ndarray:
-        wf = arma_forecast(z, e_full, phi, theta, steps) + mu
-        return undifference(np.asarray(y, dtype="float64"), d, wf)
+        return undifference(y, d, arma_forecast(w - fit.mean, fit.shocks, fit.ar, fit.ma, steps) + fit.mean)
 
-    return forecast, names, values
+    return forecast, list(parameters), list(parameters.values())
 
 
 def order_label(order) -> str:
@@ -223,3 +121,33 @@ def arima_forecasts(train: DataFrame, order=DEFAULT_ORDER, periods: int = DEFAUL
 
     ship_package(train.sparkSession)
     return spread_by_series(train).groupBy("ticker").applyInPandas(run, MODEL_SCHEMA)
+
+
+FIT_SCHEMA = (
+    "ticker string, n_obs long, ar array<double>, ma array<double>, mean double, sigma2 double, "
+    "log_likelihood double, aic double, bic double"
+)
+
+
+def arima_fits(train: DataFrame, order: Order = DEFAULT_ORDER) -> DataFrame:
+    """Parameters and exact log likelihood, AIC and BIC of one order for every series.
+
+    ``train`` holds training rows with ticker, t and adj_close.  A series has
+    no row if its differences are no more than the parameters, are not all
+    finite or are all equal.
+    """
+    if min(order) < 0:
+        raise ValueError("order must be non-negative")
+    columns = [part.split()[0] for part in FIT_SCHEMA.split(", ")]
+
+    def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        p, d, q = order
+        x = np.diff(pdf.sort_values("t")["adj_close"].to_numpy("float64"), n=d)
+        if len(x) <= parameter_count(order) or not np.all(np.isfinite(x)) or np.all(x == x[0]):
+            return pd.DataFrame(columns=columns)
+        fit = fit_arma(x, p, q, d == 0)
+        row = (key[0], len(x), fit.ar, fit.ma, fit.mean, fit.sigma2, fit.log_likelihood, *criteria(fit, order))
+        return pd.DataFrame([row], columns=columns)
+
+    ship_package(train.sparkSession)
+    return spread_by_series(train).groupBy("ticker").applyInPandas(run, FIT_SCHEMA)

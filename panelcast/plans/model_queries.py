@@ -50,6 +50,11 @@ def arima_forecast(spark: SparkSession, data_dir: str, order=ARIMA_ORDER, period
     return forecast_rows(arima_model(_frame(spark, data_dir), order, periods))
 
 
+def arima_exact_fit(spark: SparkSession, data_dir: str, order=ARIMA_ORDER) -> DataFrame:
+    """ARIMA parameters of every series with exact log likelihood, AIC and BIC, to compare models by."""
+    return arima.arima_fits(training_input(_frame(spark, data_dir)), order)
+
+
 def random_forest_forecast(spark: SparkSession, data_dir: str, periods: int = PERIODS) -> DataFrame:
     """Seeded forest per series on lagged prices."""
     return forecast_rows(tree_model(_frame(spark, data_dir, LAGS), "random_forest", periods))
