@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MARKET_COLUMNS = [
@@ -79,13 +79,43 @@ def exact_median(
     return found.select(*keys, (F.col("_m1") + (F.col("_m2") - F.col("_m1")) * 0.5).alias("median"))
 
 
+def market_daily_from_counts(tally: DataFrame) -> DataFrame:
+    """The statistics of :func:`market_daily_aggregate` from one row per date and distinct price.
+
+    ``tally`` has date, price, ``n`` (rows at that price), ``volume`` (their
+    sum) and ``volumes`` (rows that have one).  A date's distinct prices meet
+    in one sorted window, its rows never do.
+    """
+    day, price, n = Window.partitionBy("date"), F.col("price"), F.col("n")
+    ranked = tally.withColumns(
+        {
+            "total": F.sum("n").over(day),
+            "mean": F.sum(price * n).over(day) / F.sum("n").over(day),
+            "upto": F.sum("n").over(day.orderBy("price")),
+        }
+    )
+
+    def at_rank(rank: Column) -> Column:
+        return F.max(F.when((F.col("upto") >= rank) & (F.col("upto") - n < rank), price))
+
+    lower, upper = at_rank(F.floor((F.col("total") + 1) / 2)), at_rank(F.floor(F.col("total") / 2) + 1)
+    squares = F.sum(n * (price - F.col("mean")) * (price - F.col("mean")))
+    return ranked.groupBy("date", "mean", "total").agg(
+        (lower + (upper - lower) * 0.5).alias("median_price"),
+        F.when(F.col("total") > 1, F.sqrt(squares / (F.col("total") - 1))).alias("std_price"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+        F.coalesce(F.sum("volume"), F.lit(0)).cast("bigint").alias("total_volume"),
+        F.try_divide(F.sum("volume"), F.sum("volumes")).cast("double").alias("avg_volume"),
+    ).select(F.col("mean").alias("avg_price"), F.col("total").alias("stock_count"), "*").select(*MARKET_COLUMNS)
+
+
 def market_daily_aggregate(
     rows: DataFrame,
     price_col: str = "adj_close",
     volume_col: str = "volume",
     approx_median: bool = False,
     median_accuracy: int = 10000,
-    buffered_median: bool = False,
 ) -> DataFrame:
     """Per date: mean, median, sample std, min and max price; volume sum and
     mean; row count (repeats count twice).
@@ -95,15 +125,11 @@ def market_daily_aggregate(
     many rows, such as one full of intraday bars, is never buffered in one
     task.  ``approx_median=True`` returns the sketch value alone, whose rank
     error is at most ``1/median_accuracy`` of the day's count.
-    ``buffered_median=True`` uses Spark's single-pass exact ``median``, which
-    keeps each day's values in one buffer; streaming state needs this form.
     """
     price = F.col(price_col)
     aggs = [F.avg(price).alias("avg_price")]
     if approx_median:
         aggs.append(F.percentile_approx(price, 0.5, median_accuracy).cast("double").alias("median_price"))
-    elif buffered_median:
-        aggs.append(F.median(price).alias("median_price"))
     else:
         aggs.extend(median_bracket(price_col, median_accuracy))
     stats = rows.groupBy("date").agg(
@@ -115,7 +141,7 @@ def market_daily_aggregate(
         F.avg(volume_col).alias("avg_volume"),
         F.count(F.lit(1)).alias("stock_count"),
     )
-    if approx_median or buffered_median:
+    if approx_median:
         return stats.select(*MARKET_COLUMNS)
     carry = tuple(c for c in MARKET_COLUMNS if c not in ("date", "median_price"))
     medians = exact_median(rows, "date", price_col, median_accuracy, bounds=stats, carry=carry)

@@ -62,8 +62,8 @@ SCHEMAS = {
 TABLE_ORDER = ("stock_bars", "index_bars", "market_daily", "correlations")
 
 
-def _write_checked(df: DataFrame, path: str, schema: T.StructType) -> tuple[DataFrame, int]:
-    """Write ``df`` as CSV with a header, read it back and check the count.
+def _write_checked(df: DataFrame, path: str, schema: T.StructType) -> int:
+    """Write ``df`` as CSV with a header, read it back, check the count and return it.
 
     The written row count is observed during the write itself, so the table
     is computed once.
@@ -71,45 +71,43 @@ def _write_checked(df: DataFrame, path: str, schema: T.StructType) -> tuple[Data
     seen = Observation(f"rows:{path}")
     write_csv_table(df.observe(seen, F.count(F.lit(1)).alias("n")), path)
     expected = seen.get["n"]
-    back = read_csv_table(df.sparkSession, path, schema)
-    got = back.count()
+    got = read_csv_table(df.sparkSession, path, schema).count()
     if got != expected:
         raise RuntimeError(f"{path}: wrote {expected} rows but read back {got}")
-    return back, got
+    return got
 
 
-def refresh_run(spark: SparkSession, data_dir: str, run_id: int, out_dir: str) -> dict[str, tuple[str, int]]:
-    """Ingest one run, derive statistics and correlations, write the tables.
+def refresh_run(spark: SparkSession, data_dir: str, run_id: int, out_dir: str) -> dict[str, int]:
+    """Ingest one run, derive statistics and correlations, write the tables to ``out_dir``.
 
-    Returns ``{table: (path, rows)}`` for every table written.  Tables with
-    no rows are not written; with no stock bar at all nothing is written,
-    not even the index.
+    Returns the row count of every table written.  A table without rows is
+    not written, unless it would leave one of an earlier run in its place;
+    with no stock bar at all nothing is written, not even the index.  The
+    statistics come from a Parquet copy of the bars, so that the CSV tables
+    are parsed once, to count their rows.
     """
     rows, files = inputs.feed_rows(spark, data_dir), inputs.feed_files(spark, data_dir)
     runs, uni = inputs.fetch_runs(spark, data_dir), inputs.universe(spark, data_dir)
-    stock = feed.ingest_bars(rows, files, runs, uni, run_id)
-    if stock.isEmpty():
-        return {}
-    written: dict[str, tuple[str, int]] = {}
-    bars, n = _write_checked(stock, os.path.join(out_dir, "stock_bars"), BAR_SCHEMA)
-    written["stock_bars"] = (os.path.join(out_dir, "stock_bars"), n)
-    index = feed.ingest_bars(rows, files, runs, uni, run_id, kinds=feed.INDEX_KINDS)
-    if not index.isEmpty():
-        _, n = _write_checked(index, os.path.join(out_dir, "index_bars"), BAR_SCHEMA)
-        written["index_bars"] = (os.path.join(out_dir, "index_bars"), n)
-    # Statistics and correlations read the written bars back.
-    daily = market.market_daily_aggregate(bars)
-    _, n = _write_checked(daily, os.path.join(out_dir, "market_daily"), MARKET_SCHEMA)
-    written["market_daily"] = (os.path.join(out_dir, "market_daily"), n)
-    cells = panel.daily_price_cells(bars)
-    pairs = correlation.price_correlations(cells)
-    _, n = _write_checked(pairs, os.path.join(out_dir, "correlations"), correlation.PAIR_SCHEMA)
-    written["correlations"] = (os.path.join(out_dir, "correlations"), n)
-    missing = feed.missing_tickers(uni, bars)
-    if not missing.isEmpty():
-        _, n = _write_checked(missing, os.path.join(out_dir, "missing_tickers"), MISSING_SCHEMA)
-        written["missing_tickers"] = (os.path.join(out_dir, "missing_tickers"), n)
-    return written
+    counts: dict[str, int] = {}
+
+    def write(name: str, table: DataFrame) -> None:
+        path = os.path.join(out_dir, name)
+        if path_exists(spark, path) or not table.isEmpty():
+            n = _write_checked(table, path, SCHEMAS[name])
+            if n:
+                counts[name] = n
+
+    copy = fresh_output_dir(spark, "refresh-bars")
+    feed.ingest_bars(rows, files, runs, uni, run_id).write.parquet(copy)
+    bars = spark.read.schema(BAR_SCHEMA).parquet(copy)
+    if bars.isEmpty():
+        return counts
+    write("stock_bars", bars)
+    write("index_bars", feed.ingest_bars(rows, files, runs, uni, run_id, kinds=feed.INDEX_KINDS))
+    write("market_daily", market.market_daily_aggregate(bars))
+    write("correlations", correlation.price_correlations(panel.daily_price_cells(bars)))
+    write("missing_tickers", feed.missing_tickers(uni, bars))
+    return counts
 
 
 def market_data_refresh(
@@ -122,10 +120,9 @@ def market_data_refresh(
     is written and no row is returned.
     """
     out = out_dir or fresh_output_dir(spark, f"refresh-run-{run_id}")
-    written = refresh_run(spark, data_dir, run_id, out)
-    if "market_daily" not in written:
+    if not refresh_run(spark, data_dir, run_id, out):
         return spark.createDataFrame([], MARKET_SCHEMA)
-    return read_csv_table(spark, written["market_daily"][0], MARKET_SCHEMA)
+    return read_csv_table(spark, os.path.join(out, "market_daily"), MARKET_SCHEMA)
 
 
 def write_market_tables(
@@ -134,8 +131,8 @@ def write_market_tables(
     """One row per written result table of a refresh run, with its row count
     as read back from storage."""
     out = out_dir or fresh_output_dir(spark, f"market-tables-{run_id}")
-    written = refresh_run(spark, data_dir, run_id, out)
-    summary = [(name, written[name][1]) for name in TABLE_ORDER if name in written]
+    counts = refresh_run(spark, data_dir, run_id, out)
+    summary = [(name, counts[name]) for name in TABLE_ORDER if name in counts]
     return spark.createDataFrame(summary, "table_name string, n_rows bigint")
 
 

@@ -1,36 +1,47 @@
 """Streaming versions of ingest, daily statistics and correlations.
 
 Sources are Parquet files arriving in a folder (or one landed file), read
-with an explicit schema, ``maxFilesPerTrigger`` files per micro-batch.  Every
-query keeps a checkpoint, so a restart resumes where it stopped: the Parquet
-file sink commits each batch exactly once, and ``foreachBatch`` writers are
-idempotent per batch id.  Each job drains what is available
+with an explicit schema.  Every query keeps a checkpoint, so a restart resumes
+where it stopped: the Parquet file sink commits each batch exactly once, and
+the tables that statistics are kept in are versioned by batch
+(:mod:`panelcast.streaming.versions`), so a replayed batch counts once.  Each job drains what is available
 (``trigger(availableNow=True)``) and returns the result table read back.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.operators import correlation, feed, market, panel
 from panelcast.plans import inputs
-from panelcast.session import fresh_output_dir, path_exists
+from panelcast.session import fresh_output_dir
 from panelcast.sources.tables import FEED_ROWS_SCHEMA, PRICE_PANEL_SCHEMA, clean_panel_prices, table_path
+from panelcast.streaming.versions import VersionedTable, parts_of
 
 STREAM_BAR_COLUMNS = ["row_id", "run_id", "ticker", "ts", "date", "open", "high", "low", "adj_close", "volume"]
 
 
-def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:
-    """A stream over the Parquet files at ``path``.
+INT, LONG, DOUBLE = T.IntegerType(), T.LongType(), T.DoubleType()
+
+
+def _schema(**fields: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(name, kind) for name, kind in fields.items()])
+
+
+def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int | None = None) -> DataFrame:
+    """A stream over the Parquet files at ``path``, all that have arrived or so many per micro-batch.
 
     ``path`` is a folder that receives files, or a single landed file (then
     its folder is the base path and only that file is read).
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if os.path.isfile(path):
         folder, name = os.path.split(path)
         return reader.option("basePath", folder).parquet(os.path.join(folder, name + "*"))
@@ -47,7 +58,7 @@ def _drain(query) -> None:
 
 
 def ingest_stream(
-    spark: SparkSession, data_dir: str, out_dir: str, source: str | None = None, files_per_trigger: int = 1
+    spark: SparkSession, data_dir: str, out_dir: str, source: str | None = None, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Clean bars of every run from a stream of feed lines.
 
@@ -83,39 +94,62 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
 # ------------------------------------------------------- market statistics
 
 
-def _stock_rows(spark: SparkSession, data_dir: str, source: str | None, files_per_trigger: int) -> DataFrame:
+def _stock_rows(spark: SparkSession, data_dir: str, source: str | None, files_per_trigger: int | None) -> DataFrame:
     rows = file_stream(spark, source or table_path(data_dir, "price_panel"), PRICE_PANEL_SCHEMA, files_per_trigger)
     usable = panel.usable_rows(clean_panel_prices(rows))
     return panel.exclude_index(usable, inputs.universe(spark, data_dir))
 
 
+def _kept_current(rows: DataFrame, update: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Give every new micro-batch of ``rows`` to ``update`` until the source is drained."""
+    query = (
+        rows.writeStream.foreachBatch(update)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    _drain(query)
+
+
+def _month(date: str = "date") -> Column:
+    return (F.year(date) * 12 + F.month(date)).alias("part")
+
+
+PRICE_COUNT_SCHEMA = _schema(part=INT, date=T.DateType(), price=DOUBLE, n=LONG, volume=LONG, volumes=LONG)
+MARKET_STATE_SCHEMA = _schema(
+    part=INT,
+    date=T.DateType(),
+    **{name: LONG if name in ("total_volume", "stock_count") else DOUBLE for name in market.MARKET_COLUMNS[1:]},
+)
+
+
 def market_stream(
-    spark: SparkSession, data_dir: str, out_dir: str, source: str | None = None, files_per_trigger: int = 1
+    spark: SparkSession, data_dir: str, out_dir: str, source: str | None = None, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Daily market statistics maintained over a stream of panel rows.
 
-    There is no watermark: state keeps every date, so a late row updates its
-    date instead of being dropped.  The median is Spark's exact buffered
-    one, which a stateful aggregation can keep per date.  Each batch
-    rewrites the complete result, which makes a replayed batch harmless.
+    The state is a table of row counts per date and distinct price.  A batch
+    reads and rewrites only the months it has rows for, however late they
+    come, and derives the statistics of those months from the counts.
     """
-    stats = market.market_daily_aggregate(
-        _stock_rows(spark, data_dir, source, files_per_trigger), buffered_median=True
-    )
-    table, ckpt = os.path.join(out_dir, "market_daily"), os.path.join(out_dir, "checkpoint")
+    counts = VersionedTable(spark, os.path.join(out_dir, "price_counts"), PRICE_COUNT_SCHEMA)
+    daily = VersionedTable(spark, os.path.join(out_dir, "market_daily"), MARKET_STATE_SCHEMA)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        one = batch.select(
+            _month(), "date", F.col("adj_close").alias("price"), F.lit(1).cast("bigint").alias("n"), "volume",
+            F.col("volume").isNotNull().cast("bigint").alias("volumes"),
+        )
+        months = parts_of(one)
+        if not months:
+            return
+        together = counts.current(batch_id, months).unionByName(one).groupBy("part", "date", "price")
+        counts.write(together.agg(*(F.sum(name).alias(name) for name in ("n", "volume", "volumes"))), batch_id)
+        current = counts.current(batch_id + 1, months)
+        daily.write(market.market_daily_from_counts(current).select(_month(), "*"), batch_id)
 
-    query = (
-        stats.writeStream.outputMode("complete")
-        .foreachBatch(write)
-        .option("checkpointLocation", ckpt)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _drain(query)
-    return spark.read.parquet(table).select(*market.MARKET_COLUMNS)
+    _kept_current(_stock_rows(spark, data_dir, source, files_per_trigger), update, os.path.join(out_dir, "checkpoint"))
+    return daily.current().select(*market.MARKET_COLUMNS)
 
 
 def stream_market_aggregate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -126,86 +160,62 @@ def stream_market_aggregate(spark: SparkSession, data_dir: str, out_dir: str | N
 # ----------------------------------------------------------- correlations
 
 
-CELL_SCHEMA = "ticker string, date date, price_sum double, n_rows bigint"
-
-
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    out = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+CELL_SCHEMA = _schema(part=INT, ticker=T.StringType(), date=T.DateType(), price_sum=DOUBLE, n_rows=LONG)
+ORIGIN_SCHEMA = _schema(part=INT, ticker=T.StringType(), origin=DOUBLE)
+PAIR_STATE_SCHEMA = T.StructType([*_schema(part=INT), *correlation.MOMENT_SCHEMA])
+# Fixed for the life of a stream, since it decides in which part a pair is stored.
+PAIR_BLOCKS = 16
 
 
 def correlation_stream(
-    spark: SparkSession, data_dir: str, out_dir: str, source: str | None = None, files_per_trigger: int = 1
+    spark: SparkSession, data_dir: str, out_dir: str, source: str | None = None, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Pairwise correlations kept current over a stream of panel rows.
 
-    The streaming state is the per-(ticker, date) sum and count of usable
-    prices.  Each batch merges its changed cells into a cell table and
-    writes a pair table, both versioned by batch id, so a replayed batch
-    rebuilds the same versions from the previous ones.  Only pairs with a
-    ticker whose cells changed are recomputed; the other pairs carry over.
+    The state is the count and power sums of every pair, from which its
+    correlation follows, and the daily prices behind them by month.  A batch
+    reads the dates it has rows for, takes the old prices of these dates out
+    of the sums and adds the new ones; only parts with a pair that changed are
+    rewritten.  Prices count from each series' first one, so that sums stay
+    small beside the differences they must show.
     """
-    cells = (
-        _stock_rows(spark, data_dir, source, files_per_trigger)
-        .groupBy("ticker", "date")
-        .agg(F.sum("adj_close").alias("price_sum"), F.count(F.lit(1)).alias("n_rows"))
-    )
-    cell_root = os.path.join(out_dir, "cells")
-    ckpt = os.path.join(out_dir, "checkpoint")
-    pair_root = os.path.join(out_dir, "pairs")
-
-    def write(changed: DataFrame, batch_id: int) -> None:
-        session = changed.sparkSession
-        previous = [v for v in _versions(session, cell_root) if v < batch_id]
-        if previous:
-            old = session.read.schema(CELL_SCHEMA).parquet(os.path.join(cell_root, f"v={previous[-1]}"))
-        else:
-            old = session.createDataFrame([], CELL_SCHEMA)
-        merged = old.join(changed.select("ticker", "date"), ["ticker", "date"], "left_anti").unionByName(
-            changed.select("ticker", "date", "price_sum", "n_rows")
+    cells = VersionedTable(spark, os.path.join(out_dir, "cells"), CELL_SCHEMA)
+    origins = VersionedTable(spark, os.path.join(out_dir, "origins"), ORIGIN_SCHEMA)
+    pairs = VersionedTable(spark, os.path.join(out_dir, "pairs"), PAIR_STATE_SCHEMA)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        new = batch.select(_month(), "ticker", "date", F.col("adj_close").alias("price_sum"), F.lit(1).cast("bigint").alias("n_rows"))
+        months = parts_of(new)
+        if not months:
+            return
+        old = cells.current(batch_id, months)
+        together = old.unionByName(new).groupBy("part", "ticker", "date")
+        cells.write(together.agg(F.sum("price_sum").alias("price_sum"), F.sum("n_rows").alias("n_rows")), batch_id)
+
+        known = origins.current(batch_id)
+        first = new.groupBy("ticker").agg(F.min(F.struct("date", "price_sum"))["price_sum"].alias("origin"))
+        added = first.join(known, "ticker", "left_anti").select(F.lit(0).alias("part"), "ticker", "origin")
+        origins.write(known.unionByName(added), batch_id)
+
+        price = F.col("price_sum") / F.col("n_rows")
+        after = cells.current(batch_id + 1, months).join(new.select("date").distinct(), "date", "left_semi")
+        both = (
+            after.select("ticker", "date", price.alias("after"))
+            .join(old.select("ticker", "date", price.alias("before")), ["ticker", "date"], "left")
+            .join(origins.current(batch_id + 1).select("ticker", "origin"), "ticker")
         )
-        path = os.path.join(cell_root, f"v={batch_id}")
-        merged.write.mode("overwrite").parquet(path)
-        current = session.read.schema(CELL_SCHEMA).parquet(path)
-        touched = changed.select("ticker").distinct().withColumn("changed", F.lit(True))
-        daily = current.select("ticker", "date", (F.col("price_sum") / F.col("n_rows")).alias("price")).join(
-            touched, "ticker", "left"
-        ).withColumn("changed", F.coalesce("changed", F.lit(False)))
-        fresh = correlation.price_correlations(daily)
-        old_pairs = [v for v in _versions(session, pair_root) if v < batch_id]
-        if old_pairs:
-            kept = (
-                session.read.schema(correlation.PAIR_SCHEMA)
-                .parquet(os.path.join(pair_root, f"v={old_pairs[-1]}"))
-                .join(touched.select(F.col("ticker").alias("ticker_a")), "ticker_a", "left_anti")
-                .join(touched.select(F.col("ticker").alias("ticker_b")), "ticker_b", "left_anti")
-                .select("ticker_a", "ticker_b", "n_obs", "correlation")
-            )
-            fresh = kept.unionByName(fresh)
-        fresh.write.mode("overwrite").parquet(os.path.join(pair_root, f"v={batch_id}"))
-
-    query = (
-        cells.writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", ckpt)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _drain(query)
-    versions = _versions(spark, pair_root)
-    if not versions:
-        return spark.createDataFrame([], correlation.PAIR_SCHEMA)
-    latest = os.path.join(pair_root, f"v={versions[-1]}")
-    return spark.read.schema(correlation.PAIR_SCHEMA).parquet(latest)
+        moved = both.select("ticker", "date", *((F.col(name) - F.col("origin")).alias(name) for name in ("before", "after")))
+        blocks = [correlation.block_of(ticker, PAIR_BLOCKS) for ticker in ("ticker_a", "ticker_b")]
+        part = F.least(*blocks) * PAIR_BLOCKS + F.greatest(*blocks)
+        changes = correlation.moment_changes(moved, PAIR_BLOCKS).select(part.alias("part"), "*").persist()
+        try:
+            touched = pairs.current(batch_id, parts_of(changes)).unionByName(changes).groupBy("part", "ticker_a", "ticker_b")
+            pairs.write(touched.agg(*(F.sum(name).alias(name) for name in correlation.MOMENTS)), batch_id)
+        finally:
+            changes.unpersist()
+
+    _kept_current(_stock_rows(spark, data_dir, source, files_per_trigger), update, os.path.join(out_dir, "checkpoint"))
+    return correlation.correlations_from_moments(origins.current(), pairs.current().drop("part"), PAIR_BLOCKS)
 
 
 def stream_price_correlations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
+import datetime as dt
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,8 +53,8 @@ def test_stream_market_aggregate_equals_batch(spark, request, folder, scratch):
     for i, f in enumerate(files):
         os.link(f, os.path.join(incoming, os.path.basename(f)))
         if i == 2:
-            streams.market_stream(spark, data_dir, out, source=incoming)
-    got = streams.market_stream(spark, data_dir, out, source=incoming)
+            streams.market_stream(spark, data_dir, out, source=incoming, files_per_trigger=2)
+    got = streams.market_stream(spark, data_dir, out, source=incoming, files_per_trigger=2)
     want = panel_queries.market_daily_aggregate(spark, data_dir)
     g = {r["date"]: r for r in got.collect()}
     w = {r["date"]: r for r in want.collect()}
@@ -73,8 +75,8 @@ def test_stream_correlations_equal_batch(spark, sf001, scratch):
     for i, f in enumerate(files):
         os.link(f, os.path.join(incoming, os.path.basename(f)))
         if i == 0:
-            streams.correlation_stream(spark, sf001, out, source=incoming)
-    got = {(r["ticker_a"], r["ticker_b"]): r for r in streams.correlation_stream(spark, sf001, out, source=incoming).collect()}
+            streams.correlation_stream(spark, sf001, out, source=incoming, files_per_trigger=1)
+    got = {(r["ticker_a"], r["ticker_b"]): r for r in streams.correlation_stream(spark, sf001, out, source=incoming, files_per_trigger=1).collect()}
     want = {(r["ticker_a"], r["ticker_b"]): r for r in correlation_queries.price_correlations(spark, sf001).collect()}
     assert got.keys() == want.keys()
     for k, r in want.items():
@@ -83,3 +85,19 @@ def test_stream_correlations_equal_batch(spark, sf001, scratch):
             assert got[k]["correlation"] is None
         else:
             assert got[k]["correlation"] == pytest.approx(r["correlation"], rel=1e-9, abs=1e-12)
+
+
+def test_late_price_changes_only_its_own_pairs(spark, sf0001, scratch):
+    day, noise = dt.date(2024, 1, 1), np.random.default_rng(4).normal(size=(60, 9))
+    rows = [(f"T{i}", day + dt.timedelta(d), None, None, None, float(50 + noise[d, i]), 7) for d in range(60) for i in range(9)]
+    panel = spark.createDataFrame(rows, PRICE_PANEL_SCHEMA)
+    late = panel.where("ticker = 'T1' and date = '2024-02-03'").withColumn("adj_close", F.lit(1.5))
+    incoming, out = os.path.join(scratch, "incoming"), os.path.join(scratch, "out")
+    panel.write.parquet(incoming)
+    before = {(r["ticker_a"], r["ticker_b"]): r["correlation"] for r in streams.correlation_stream(spark, sf0001, out, source=incoming).collect()}
+    late.write.mode("append").parquet(incoming)
+    after = {(r["ticker_a"], r["ticker_b"]): r["correlation"] for r in streams.correlation_stream(spark, sf0001, out, source=incoming).collect()}
+    changed = {pair for pair, value in after.items() if value != before[pair]}
+    assert len(changed) == 8 and all("T1" in pair for pair in changed)
+    parts = [len([name for name in os.listdir(f"{out}/pairs/v={v}") if name.startswith("part=")]) for v in (0, 1)]
+    assert 0 < parts[1] < parts[0]
