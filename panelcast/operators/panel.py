@@ -160,7 +160,7 @@ def resolve_series(
     return df.select(
         ticker.cast("string").alias("ticker"),
         F.col(date_col).alias("date"),
-        F.col(chosen).cast("double").alias("adj_close"),
+        F.col(f"`{chosen}`").try_cast("double").alias("adj_close"),
     )
 
 

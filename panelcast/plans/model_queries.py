@@ -152,6 +152,15 @@ def model_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ranked_methods(rows: DataFrame, frame: DataFrame) -> DataFrame:
+    """Score the holdout predictions of :func:`all_model_rows` and rank each series' methods by RMSE."""
+    metrics = fc.holdout_metrics(rows.where(F.col("segment") == "test_pred"), frame)
+    protocol = F.create_map(*[F.lit(x) for kv in METHODS.items() for x in kv])
+    return fc.leaderboard(metrics.withColumn("protocol", protocol[F.col("method")])).select(
+        "ticker", "method", "protocol", F.col("n_test").cast("bigint").alias("n_test"), "mae", "rmse", "mape", "rank"
+    )
+
+
 def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five forecasters per series, scored on the holdout and ranked by RMSE.
 
@@ -160,12 +169,7 @@ def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     method that could not run for a series is left out, not ranked.
     """
     frame = _frame(spark, data_dir, LAGS)
-    rows = all_model_rows(frame).where(F.col("segment") == "test_pred")
-    metrics = fc.holdout_metrics(rows, frame)
-    protocol = F.create_map(*[F.lit(x) for kv in METHODS.items() for x in kv])
-    return fc.leaderboard(metrics.withColumn("protocol", protocol[F.col("method")])).select(
-        "ticker", "method", "protocol", F.col("n_test").cast("bigint").alias("n_test"), "mae", "rmse", "mape", "rank"
-    )
+    return ranked_methods(all_model_rows(frame), frame)
 
 
 def multi_step_rows(frame: DataFrame, periods: int = PERIODS) -> DataFrame:

@@ -1,9 +1,10 @@
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.operators import correlation
+from panelcast.operators import cointegration, correlation
 from panelcast.plans import correlation_queries as cq
 from tests.oracle import assert_matches_sql
 
@@ -11,6 +12,7 @@ CASES = [
     (cq.price_correlations, cq.PRICE_CORRELATIONS_SQL),
     (cq.aligned_price_pairs, cq.ALIGNED_PRICE_PAIRS_SQL),
     (cq.top_correlated_pairs, cq.TOP_CORRELATED_PAIRS_SQL),
+    (cq.cointegrated_pairs, cq.COINTEGRATED_PAIRS_SQL),
 ]
 
 
@@ -78,3 +80,20 @@ def test_top_pairs_are_ranked(spark, sf001):
     assert top[0]["correlation"] >= top[1]["correlation"] >= top[2]["correlation"]
     assert all(r["ticker_a"] < r["ticker_b"] for r in top)
     assert cq.price_correlations(spark, sf001).where(F.col("ticker_a") > F.col("ticker_b")).count() == 0
+
+
+@pytest.mark.parametrize("n_blocks", [1, 3])
+def test_cointegration_finds_the_pair_that_returns(spark, n_blocks):
+    random = np.random.default_rng(7)
+    walk = np.cumsum(random.normal(0, 0.01, (600, 3)), axis=0)
+    gap = np.zeros(600)
+    for i in range(1, 600):
+        gap[i] = 0.9 * gap[i - 1] + random.normal(0, 0.001)
+    logs = {"W1": walk[:, 0], "W2": walk[:, 1], "TIED": 1 + 0.5 * walk[:, 0] + gap, "COPY": 2 * walk[:, 0], "FLAT": 0 * gap, "NEW": walk[:200, 2]}
+    start = dt.date(2020, 1, 1)
+    rows = [(t, start + dt.timedelta(i), float(np.exp(v)), 1) for t, x in logs.items() for i, v in enumerate(x) if i % 7 or t == "W1"]
+    cells = spark.createDataFrame([*rows, ("W2", start, -1.0, 1)], "ticker string, date date, price double, n_rows bigint")
+    found = {(r["ticker_a"], r["ticker_b"]): r for r in cointegration.cointegrated_pairs(cells, n_blocks).collect()}
+    assert set(found) == {("TIED", "W1"), ("COPY", "TIED")}
+    tied = found["TIED", "W1"]
+    assert tied["n_obs"] == 514 and tied["hedge_ratio"] == pytest.approx(0.5, abs=0.1) and 3 < tied["half_life"] < 12

@@ -3,8 +3,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.operators import feed
-from panelcast.plans import feed_queries, inputs, refresh, regression_queries, reports
+from panelcast.operators import feed, features, regression
+from panelcast.plans import feed_queries, inputs, panel_queries, refresh, regression_queries, reports
 from tests.oracle import assert_matches_sql, duckdb_rows
 
 
@@ -69,3 +69,29 @@ def test_stopped_pass_leaves_later_runs_untouched(spark, sf001, scratch):
     assert not any(r > stop_run for r in per_run)
     resumed = refresh.process_runs(spark, sf001, scratch)
     assert resumed.count() == files.count() == resumed.select("file_id").distinct().count()
+
+
+def test_table_without_tickers_is_one_series(spark, sf0001, scratch):
+    rows = inputs.price_panel(spark, sf0001)
+    ticker = rows.where("adj_close > 0").groupBy("ticker").count().orderBy(F.desc("count"), "ticker").first()["ticker"]
+    want = {r["analysis"]: r for r in reports.regression_report(spark, sf0001).where(F.col("ticker") == ticker).collect()}
+    table = rows.where(F.col("ticker") == ticker).drop("ticker").orderBy(F.rand(1)).withColumn("open", F.lit(-1.0))
+    got = {r["analysis"]: r for r in reports.report_on_table(table, scratch + "/one").collect()}
+    assert got.keys() == want.keys() and {r["ticker"] for r in got.values()} == {"STOCK"}
+    for analysis, r in got.items():
+        assert (r["n_obs"], r["status"]) == (want[analysis]["n_obs"], want[analysis]["status"])
+        assert (r["r2"], r["rmse"]) == pytest.approx((want[analysis]["r2"], want[analysis]["rmse"]), rel=1e-9)
+    ranking = spark.read.parquet(scratch + "/one/forecast_ranking").collect()
+    assert sorted(r["rank"] for r in ranking) == [1, 2, 3, 4, 5]
+    futures = spark.read.parquet(scratch + "/one/forecasts").where("segment = 'future'")
+    assert futures.count() == 5 * 30
+    words = table.select("date", F.lit("no number").alias("word"))
+    assert reports.report_on_table(words, scratch + "/none").count() == 0
+
+
+def test_market_average_is_regressed_and_forecast(spark, sf0001, scratch):
+    report = {r["analysis"]: r for r in reports.market_series_report(spark, sf0001, scratch).collect()}
+    daily = panel_queries.market_daily_aggregate(spark, sf0001).selectExpr("'STOCK' as ticker", "date", "avg_price as price")
+    line = regression.linear_regression(features.feature_frame(daily)).first()
+    assert set(report) == {"linear", "log10", "ln", "multiple"}
+    assert (report["linear"]["n_obs"], report["linear"]["r2"]) == (line["n_obs"], pytest.approx(line["r2"]))
