@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators import correlation, panel, returns
 from panelcast.plans import inputs, panel_queries
-from panelcast.plans.correlation_queries import _STOCK_CELLS_SQL, pairs_sql
+from panelcast.plans.correlation_queries import STOCK_CELLS_SQL, pairs_sql
 
 WINDOW = returns.VOLATILITY_WINDOW
 
@@ -64,7 +64,7 @@ def correlation_of_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CORRELATION_OF_RETURNS_SQL = f"""
-WITH {pairs_sql(_STOCK_CELLS_SQL + ", " + _returns_sql("cells") + """, return_cells AS (
+WITH {pairs_sql(STOCK_CELLS_SQL + ", " + _returns_sql("cells") + """, return_cells AS (
   SELECT ticker, {'to': date, 'from': prev_date} AS date, pct_return AS price FROM rets WHERE t > 0 AND pct_return IS NOT NULL
 )""", "return_cells")}
 SELECT * FROM pairs

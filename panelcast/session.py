@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "panelcast") -> SparkSession:
@@ -57,6 +57,13 @@ def fresh_output_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(table: DataFrame, purpose: str) -> DataFrame:
+    """Write a table that is needed more than once to the shared folder, and read it back."""
+    path = fresh_output_dir(table.sparkSession, purpose)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists in the file system that it names."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
