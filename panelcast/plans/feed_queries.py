@@ -252,7 +252,7 @@ SELECT * FROM bars
 
 def current_market_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily market statistics over the merged bars, index left out."""
-    bars = panel.exclude_index(upsert_daily_bars(spark, data_dir), inputs.universe(spark, data_dir))
+    bars = panel.exclude_index(merged_bars(spark, data_dir), inputs.universe(spark, data_dir))
     return market.market_daily_aggregate(bars)
 
 
@@ -318,7 +318,7 @@ def bar_revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Symbol-days whose daily deliveries disagree, and by how much."""
     rows = inputs.feed_rows(spark, data_dir)
     files = inputs.feed_files(spark, data_dir)
-    return feed.bar_revision_audit(rows, files, upsert_daily_bars(spark, data_dir))
+    return feed.bar_revision_audit(rows, files, merged_bars(spark, data_dir))
 
 
 BAR_REVISION_AUDIT_SQL = f"""
@@ -360,7 +360,7 @@ WHERE n.next_started IS NOT NULL AND f.landed_at > n.next_started
 
 def current_bar_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged bars as daily cells (one bar per date is one cell)."""
-    return upsert_daily_bars(spark, data_dir).select(
+    return merged_bars(spark, data_dir).select(
         "ticker", "date", F.col("adj_close").alias("price"), F.lit(1).cast("bigint").alias("n_rows")
     )
 
