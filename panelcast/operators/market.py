@@ -79,6 +79,13 @@ def exact_median(
     return found.select(*keys, (F.col("_m1") + (F.col("_m2") - F.col("_m1")) * 0.5).alias("median"))
 
 
+def price_counts(rows: DataFrame) -> DataFrame:
+    """Usable rows with ``adj_close`` and ``volume`` counted per date and distinct price, for :func:`market_daily_from_counts`."""
+    return rows.groupBy("date", F.col("adj_close").alias("price")).agg(
+        F.count("*").alias("n"), F.sum("volume").alias("volume"), F.count("volume").alias("volumes")
+    )
+
+
 def market_daily_from_counts(tally: DataFrame) -> DataFrame:
     """The statistics of :func:`market_daily_aggregate` from one row per date and distinct price.
 

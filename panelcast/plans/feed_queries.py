@@ -251,9 +251,13 @@ SELECT * FROM bars
 
 
 def current_market_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily market statistics over the merged bars, index left out."""
+    """Daily market statistics over the merged bars, index left out.
+
+    A symbol has one merged bar a day, so a date has few distinct prices, and
+    counting these merges the feed once instead of twice.
+    """
     bars = panel.exclude_index(merged_bars(spark, data_dir), inputs.universe(spark, data_dir))
-    return market.market_daily_aggregate(bars)
+    return market.market_daily_from_counts(market.price_counts(bars))
 
 
 CURRENT_MARKET_DAILY_SQL = f"""

@@ -136,14 +136,11 @@ def market_stream(
     daily = VersionedTable(spark, os.path.join(out_dir, "market_daily"), MARKET_STATE_SCHEMA)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        one = batch.select(
-            _month(), "date", F.col("adj_close").alias("price"), F.lit(1).cast("bigint").alias("n"), "volume",
-            F.col("volume").isNotNull().cast("bigint").alias("volumes"),
-        )
-        months = parts_of(one)
+        new = market.price_counts(batch).select(_month(), "*")
+        months = parts_of(new)
         if not months:
             return
-        together = counts.current(batch_id, months).unionByName(one).groupBy("part", "date", "price")
+        together = counts.current(batch_id, months).unionByName(new).groupBy("part", "date", "price")
         counts.write(together.agg(*(F.sum(name).alias(name) for name in ("n", "volume", "volumes"))), batch_id)
         current = counts.current(batch_id + 1, months)
         daily.write(market.market_daily_from_counts(current).select(_month(), "*"), batch_id)
