@@ -1,7 +1,8 @@
 """Chat records of different layouts to canonical turns, and to training text with a loss mask.
 
-A record is a JSON object.  The hash of its nested field paths selects the
-mapping that reads its turns.
+A record is a JSON object.  Of its nested field paths, those that can hold
+turns form its fingerprint, whose hash selects the mapping that reads the
+turns; fields such as an id or a source make no difference.
 """
 
 from __future__ import annotations
@@ -10,52 +11,81 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _FIELDS = (
-    "prompt string, completion string, system string, instruction string, output string, "
+    "prompt string, completion string, system string, instruction string, input string, output string, "
     "messages array<struct<role:string,content:string>>, conversations array<struct<`from`:string,value:string>>"
 )
+_TEXT_FIELDS = ("completion", "input", "instruction", "output", "prompt", "system")
+# Lists of turns, with the names of their role and text fields.
+_LISTS = {"conversations": ("from", "value"), "messages": ("role", "content")}
 
-# Field paths of each known layout and the turns it stands for: pairs of role and field, or a list of turns
-# with the names of its role and text fields.
+# Field paths of each known layout, in alphabetical order, and the turns it stands for: a role with the fields
+# that make up its text, or a list of turns.
 LAYOUTS = {
-    "OBJECT<completion, prompt>": (("user", "prompt"), ("assistant", "completion")),
-    "OBJECT<instruction, output>": (("user", "instruction"), ("assistant", "output")),
-    "OBJECT<instruction, output, system>": (("system", "system"), ("user", "instruction"), ("assistant", "output")),
-    "OBJECT<messages: ARRAY<OBJECT<content, role>>>": ("messages", "role", "content"),
-    "OBJECT<conversations: ARRAY<OBJECT<from, value>>>": ("conversations", "from", "value"),
+    "completion prompt": (("user", "prompt"), ("assistant", "completion")),
+    "completion prompt system": (("system", "system"), ("user", "prompt"), ("assistant", "completion")),
+    "instruction output": (("user", "instruction"), ("assistant", "output")),
+    "instruction output system": (("system", "system"), ("user", "instruction"), ("assistant", "output")),
+    "input instruction output": (("user", "instruction", "input"), ("assistant", "output")),
+    "input instruction output system": (("system", "system"), ("user", "instruction", "input"), ("assistant", "output")),
+    "messages": ("messages",),
+    "messages messages.content messages.role": ("messages",),
+    "messages messages.content messages.role system": (("system", "system"), "messages"),
+    "conversations": ("conversations",),
+    "conversations conversations.from conversations.value": ("conversations",),
+    "conversations conversations.from conversations.value system": (("system", "system"), "conversations"),
 }
-_SCALAR = r": (?:STRING|VOID|BOOLEAN|BIGINT|DOUBLE|DECIMAL\(\d+,\s?\d+\))"
+# Other names of the roles.
+ROLES = {"human": "user", "gpt": "assistant", "chatgpt": "assistant", "bot": "assistant", "model": "assistant"}
 
 TURN_END = "</turn>\n"
 LOSS_ROLE = "assistant"
 
 
 def layout_fingerprint(record: Column) -> Column:
-    """Hash of the nested field paths of a JSON text; null if it isn't JSON."""
-    return F.xxhash64(F.regexp_replace(F.schema_of_variant(F.try_parse_json(record)), _SCALAR, ""))
+    """Hash of the nested field paths of a JSON object that can hold turns; null if it isn't one."""
+    parsed = F.try_parse_json(record)
+    known = F.array(*map(F.lit, (*_TEXT_FIELDS, *_LISTS)))
+    paths = F.array_intersect(F.json_object_keys(record), known)
+    for name, inner in _LISTS.items():
+        # The names of an element's fields stand before colons in the list's type.
+        kind = F.schema_of_variant(F.try_variant_get(parsed, f"$.{name}", "variant"))
+        names = F.array_intersect(F.regexp_extract_all(kind, F.lit("([a-z]+)`?:"), 1), F.array(*map(F.lit, inner)))
+        # A list with nothing that can be read differs from an empty one.
+        names = F.when(kind == "ARRAY<VOID>", F.array()).when(F.size(names) == 0, F.array(F.lit("?"))).otherwise(names)
+        inside = F.transform(names, lambda n: F.concat(F.lit(f"{name}."), n))
+        paths = F.concat(paths, F.when(kind.isNotNull(), inside).otherwise(F.array()))
+    return F.when(parsed.isNotNull(), F.xxhash64(F.array_join(F.array_sort(paths), " ")))
 
 
 def _turn(role: Column, text: Column) -> Column:
     return F.struct(F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text"))
 
 
-def _listed_turns(fields: Column, name: str, role: str, text: str) -> Column:
-    return F.transform(fields[name], lambda message: _turn(message[role], message[text]))
+def _listed_turns(fields: Column, name: str) -> Column:
+    role, text = _LISTS[name]
+    names = F.create_map(*(F.lit(x) for pair in ROLES.items() for x in pair))
+    return F.transform(fields[name], lambda turn: _turn(F.coalesce(F.try_element_at(names, turn[role]), turn[role]), turn[text]))
 
 
 def canonical_turns(record: Column) -> Column:
     """Turns (role, text) of a JSON record in order; null if its layout is unknown.
 
-    A null role or text is an empty string.
+    Roles go by one name each.  An input that isn't empty follows its
+    instruction after a blank line.  A null role or text is an empty string.
     """
     fields = F.from_json(record, _FIELDS)
     fingerprint = layout_fingerprint(record)
     turns = F.lit(None).cast("array<struct<role:string,text:string>>")
     for paths, mapping in LAYOUTS.items():
-        if isinstance(mapping[0], str):
-            read = _listed_turns(fields, *mapping)
-        else:
-            read = F.array(*(_turn(F.lit(role), fields[field]) for role, field in mapping))
-        turns = F.when(fingerprint == F.xxhash64(F.lit(paths)), read).otherwise(turns)
+        parts = []
+        for turn in mapping:
+            if isinstance(turn, str):
+                parts.append(_listed_turns(fields, turn))
+            else:
+                role, first, *more = turn
+                texts = [F.coalesce(fields[first], F.lit("")), *(F.nullif(fields[name], F.lit("")) for name in more)]
+                parts.append(F.array(_turn(F.lit(role), F.concat_ws("\n\n", *texts))))
+        turns = F.when(fingerprint == F.xxhash64(F.lit(paths)), F.concat(*parts)).otherwise(turns)
     return turns
 
 

@@ -26,3 +26,37 @@ def test_all_layouts_read_back(spark):
         known = number < len(records)
         assert ([tuple(t) for t in back] if back is not None else None) == (turns if known else None)
         assert loss == ("a" + TRICKY if known else None)
+
+
+def test_common_layouts_give_canonical_roles_and_a_loss_mask(spark):
+    # All chats are made up for the test.
+    plain = [("user", "Hi"), ("assistant", "Hello")]
+    with_input = [("user", "Translate\n\nbonjour"), ("assistant", "hello")]
+    system = [("system", "Be kind"), *plain]
+    cases = [
+        ({"instruction": "Translate", "input": "bonjour", "output": "hello"}, with_input),
+        ({"instruction": "Hi", "input": "", "output": "Hello", "id": 7, "tags": ["a", {"role": 1}]}, plain),
+        ({"id": "x", "conversations": [{"from": "human", "value": "Hi", "n": 1}, {"from": "gpt", "value": "Hello"}]}, plain),
+        ({"system": "Be kind", "conversations": [{"from": "human", "value": "Hi"}, {"from": "gpt", "value": "Hello"}]}, system),
+        ({"messages": [{"role": "user", "content": "Hi"}, {"role": "assistant", "content": "Hello", "weight": 0.5}], "source": None}, plain),
+        ({"prompt": "Hi", "completion": "Hello", "system": "Be kind", "meta": {"prompt": "no"}}, system),
+        ({"prompt": None, "completion": "Hello"}, [("user", ""), ("assistant", "Hello")]),
+        ({"messages": []}, []),
+        ({"conversations": []}, []),
+        ({"messages": [{"text": "Hi"}]}, None),
+        (["prompt", "completion"], None),
+    ]
+    rows = spark.createDataFrame([(i, json.dumps(record)) for i, (record, _) in enumerate(cases)], "id int, record string")
+    formatted = format_chats(rows)
+    read = formatted.select("id", "formatted", read_turns(formatted.formatted), loss_text(formatted.formatted, formatted.loss_spans))
+    for number, text, turns, loss in read.collect():
+        want = cases[number][1]
+        assert (turns if turns is None else [tuple(t) for t in turns]) == want, cases[number]
+        assert loss == (None if want is None else "".join(t for role, t in want if role == "assistant"))
+        assert text != "" or want == []
+
+
+def test_empty_table_and_clashing_columns(spark):
+    rows = spark.createDataFrame([(1, '{"prompt": "a", "completion": "b"}', 5, 6)], "id int, record string, _turns int, formatted int")
+    assert format_chats(rows).select("formatted").first()[0] == "### user: a</turn>\n### assistant: b</turn>\n"
+    assert format_chats(rows.limit(0)).count() == 0
