@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPACES = " \t\n\x0b\x0c\r"
+# An array is copied whenever it grows, so long ones are built in parts of this size.
+PART = 256
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -31,11 +33,11 @@ def window_hashes(words: Column, size: int) -> Column:
 
 def matches(text: Column, pattern: str) -> Column:
     """Leftmost matches that don't overlap: array of start, end (code points, exclusive) and found."""
-    empty = F.array().cast("array<struct<start:bigint,end:bigint,found:string>>")
+    spans = "array<struct<start:bigint,end:bigint,found:string>>"
+    empty = F.array().cast(spans)
 
     def placed(found: Column) -> Column:
         pairs = F.arrays_zip(found.alias("found"), F.split(text, pattern, -1).alias("gap"))
-        start = F.struct(F.lit(0).cast("bigint").alias("at"), empty.alias("spans"))
 
         def step(state: Column, pair: Column) -> Column:
             begin = state["at"] + F.char_length(pair["gap"])
@@ -45,6 +47,16 @@ def matches(text: Column, pattern: str) -> Column:
                 pair["found"].isNotNull(), F.struct(end.alias("at"), F.array_append(state["spans"], span).alias("spans"))
             ).otherwise(state)
 
-        return F.when(F.size(found) > 0, F.aggregate(pairs, start, step)["spans"]).otherwise(empty)
+        def add_part(state: Column, part: Column) -> Column:
+            start = F.struct(state["at"].alias("at"), empty.alias("spans"))
+            more = F.aggregate(part, start, step)
+            return let(more, lambda m: F.struct(m["at"].alias("at"), F.array_append(state["parts"], m["spans"]).alias("parts")))
+
+        def in_parts(every: Column) -> Column:
+            firsts = F.sequence(F.lit(1), F.size(every), F.lit(PART))
+            start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(f"array<{spans}>").alias("parts"))
+            return F.aggregate(F.transform(firsts, lambda i: F.slice(every, i, PART)), start, add_part, lambda s: F.flatten(s["parts"]))
+
+        return F.when(F.size(found) > 0, let(pairs, in_parts)).otherwise(empty)
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), placed)

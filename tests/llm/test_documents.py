@@ -205,3 +205,11 @@ def test_empty_table_and_clashing_columns(spark, docs, tmp_path):
             assert (query(table).count() == 0) == (table is not clashing)
         for _, stage in corpus_pipeline.STAGES[:-1]:
             assert stage(spark, table, str(tmp_path)).columns == table.columns
+
+
+def test_long_lists_of_matches_keep_their_places(spark):
+    # Numbers and addresses are made up for the test.
+    text = " ".join(f"{i} a{i}@example.com 10.0.{i % 256}.7 é" for i in range(3000))
+    row = personal_data_report(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    want = [f"{kind}:{m.start()}:{m.end()}" for m in re.finditer(r"(\S+@\S+)|(10\.0\.\d+\.7)", text) for kind in ("email" if m[1] else "ip",)]
+    assert (row["n_email"], row["n_ip"]) == (3000, 3000) and row["spans"].split(",") == want
