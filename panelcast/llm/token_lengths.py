@@ -39,7 +39,9 @@ def context_limits(histogram: DataFrame) -> DataFrame:
     ``documents_longer``; ``truncated_tokens``, what is left of the corpus if
     every document is cut to that many tokens; ``share_within``, the share of
     documents that need no cut, so that the p-quantile of the lengths is the
-    empty histogram gives no rows.
+    first one with a share of at least p.  For a limit L between two lengths,
+    add (L - ``tokens``) * ``documents_longer`` to the ``truncated_tokens`` of
+    the shorter one.  An empty histogram gives no rows.
 
     Suffix sums are taken within blocks of neighbouring lengths, and then
     over the blocks, of which there are as many as the longest text has
