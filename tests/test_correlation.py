@@ -62,6 +62,16 @@ def test_aligned_pairs_any_block_count(spark, n_blocks):
     assert all(a < b for a, b, _ in keys)
 
 
+def test_aligned_pairs_come_in_an_order_that_stores_well(spark):
+    cells = spark.range(40 * 30).selectExpr(
+        "concat('S', id % 40) as ticker", "date_add(date'2024-01-01', int(id div 40)) as date", "double(id) as price"
+    )
+    rows = correlation.aligned_price_pairs(cells).collect()
+    assert len(rows) == 30 * 40 * 39 // 2
+    firsts = [(r["date"], r["ticker_a"]) for r in rows]
+    assert sum(one != other for one, other in zip(firsts, firsts[1:])) + 1 == 30 * 39
+
+
 def test_matrix_round_trip(spark, sf001, scratch):
     pairs = cq.price_correlations(spark, sf001)
     matrix = cq.export_correlation_matrix_to(pairs, scratch + "/matrix")
