@@ -107,3 +107,20 @@ def test_cointegration_finds_the_pair_that_returns(spark, n_blocks):
     assert set(found) == {("TIED", "W1"), ("COPY", "TIED")}
     tied = found["TIED", "W1"]
     assert tied["n_obs"] == 514 and tied["hedge_ratio"] == pytest.approx(0.5, abs=0.1) and 3 < tied["half_life"] < 12
+
+
+def test_cointegration_from_sums_equals_day_by_day_regressions():
+    random = np.random.default_rng(11)
+    x = np.cumsum(random.normal(0, 0.01, (400, 9)), axis=0) + 3
+    mask = (random.random(x.shape) > 0.1).astype(float)
+    mask[:90, 0] = mask[300:, 5] = 0
+    x *= mask
+    a, b = slice(0, 4), slice(4, 9)
+    a_first = random.random((4, 5)) > 0.5
+    found = cointegration.pulls_of_block(x[:, a], mask[:, a], x[:, b], mask[:, b], a_first)
+    assert not found["doubtful"].any()
+    for i, j in np.ndindex(4, 5):
+        y, z = (i, 4 + j) if a_first[i, j] else (4 + j, i)
+        want = cointegration.pull_to_relation(x[:, [y]], x[:, [z]], (mask[:, [y]] > 0) & (mask[:, [z]] > 0))
+        for name, value in want.items():
+            assert found[name][i, j] == pytest.approx(value[0], rel=1e-9)
