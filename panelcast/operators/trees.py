@@ -36,8 +36,8 @@ BOOSTING_RATE = 0.1
 BOOSTING_DEPTH = 5
 
 # Bootstrap entries a forest grows at once; more trees than this allows are
-# grown in batches, so memory per task stays bounded for long series.
-FOREST_BATCH_ENTRIES = 400_000
+# grown in batches, small enough for a processor's cache.
+FOREST_BATCH_ENTRIES = 40_000
 
 
 SETTINGS = {
@@ -87,14 +87,14 @@ class TreeSet:
         n_trees, k = len(self.roots), len(x)
         node = np.repeat(self.roots, k)
         row = np.tile(np.arange(k), n_trees)
-        while True:
-            inner = self.feature[node] >= 0
-            if not inner.any():
-                return self.value[node].reshape(n_trees, k)
-            idx = np.nonzero(inner)[0]
+        idx = np.flatnonzero(self.feature[node] >= 0)
+        while len(idx):
             nd = node[idx]
             go_left = x[row[idx], self.feature[nd]] <= self.threshold[nd]
-            node[idx] = np.where(go_left, self.left[nd], self.right[nd])
+            nd = np.where(go_left, self.left[nd], self.right[nd])
+            node[idx] = nd
+            idx = idx[self.feature[nd] >= 0]
+        return self.value[node].reshape(n_trees, k)
 
 
 def feature_orders(rng: np.random.Generator, n_trees: int, n_features: int) -> np.ndarray:
@@ -102,8 +102,26 @@ def feature_orders(rng: np.random.Generator, n_trees: int, n_features: int) -> n
     return rng.permuted(np.tile(np.arange(n_features), (n_trees, 1)), axis=1)
 
 
+@dataclass
+class SortedRows:
+    """The rows of a feature table in the order of each feature, shared by all trees that learn from it."""
+
+    order: np.ndarray  # (features, rows)
+    rank: np.ndarray  # (features, rows): equal values share a rank
+
+    @staticmethod
+    def of(x: np.ndarray) -> SortedRows:
+        ranks = [np.unique(column, return_inverse=True)[1] for column in x.T]
+        return SortedRows(np.argsort(x.T, axis=1, kind="stable"), np.array(ranks, dtype=np.int32))
+
+
 def grow_trees(
-    x: np.ndarray, y: np.ndarray, weights: np.ndarray, max_depth: int | None, orders: np.ndarray
+    x: np.ndarray,
+    y: np.ndarray,
+    weights: np.ndarray,
+    max_depth: int | None,
+    orders: np.ndarray,
+    presorted: SortedRows | None = None,
 ) -> TreeSet:
     """Grow one weighted least-squares regression tree per row of
     ``weights`` (trees × rows), all trees level by level together.
@@ -111,118 +129,111 @@ def grow_trees(
     Rows with zero weight do not take part in a tree.  A node splits while
     its targets differ and some split lowers the weighted squared error;
     ``max_depth=None`` grows until leaves are pure or unsplittable.  Splits
-    fall at mid-points between consecutive distinct values.  The nodes of
-    one level, across all trees, hold consecutive ids, so per-node sums are
-    ``bincount``/``reduceat`` over entries sorted by (node, feature rank),
-    one column per feature, and no Python loop runs per node, tree or
-    feature.  A tie in gain goes to the feature that comes first in the
-    tree's row of ``orders``.  Targets are summed as whole numbers of a tiny
-    unit, so no tree's sums depend on the trees grown beside it.
+    fall at mid-points between consecutive distinct values.  A tie in gain
+    goes to the feature that comes first in the tree's row of ``orders``.
+
+    Rows are sorted once per feature.  ``entries`` holds them in each of these
+    orders, and last in their own, every node of a level being one block of
+    columns; a split keeps the order within its two sides, so no level sorts
+    again.  Targets are summed as whole numbers of a tiny unit, so no tree's
+    sums depend on the trees grown beside it.
     """
-    n_trees = weights.shape[0]
+    n_trees, n = weights.shape
     n_features = x.shape[1]
-    owner, rows_of = np.nonzero(weights > 0)
-    ws = weights[owner, rows_of]
-    xs, ys = x[rows_of], y[rows_of]
-    # Dense ranks per feature: equal values share a rank, so a split falls
-    # only between distinct values.
-    base_ranks = np.empty(x.shape, dtype=np.int64)
-    for f in range(n_features):
-        base_ranks[:, f] = np.unique(x[:, f], return_inverse=True)[1]
-    ranks = base_ranks[rows_of]
-    span = len(y)
-    cap = n_trees + 2 * len(ws)
-    feature = np.full(cap, -1, dtype=np.int64)
-    threshold = np.zeros(cap)
-    left = np.full(cap, -1, dtype=np.int64)
-    right = np.full(cap, -1, dtype=np.int64)
-    value = np.zeros(cap)
-    gain = np.zeros((n_trees, n_features))
+    presorted = presorted or SortedRows.of(x)
+    weight, target = weights.ravel(), np.tile(y, n_trees)
+    whole, side = np.zeros(n_trees * n, dtype=np.int64), np.zeros(n_trees * n, dtype=np.int8)
+    tree_start = np.arange(n_trees)[:, None] * n
+    entries = np.concatenate([presorted.order[orders.T], np.broadcast_to(np.arange(n), (1, n_trees, n))]) + tree_start
+    entries = entries[weight[entries] > 0].reshape(n_features + 1, -1)
+    rank = presorted.rank[orders.T].ravel()
+    rank_start = np.arange(n_features)[:, None] * (n_trees * n)
     unit = 2.0**61 / (weights.sum(axis=1).max() * (np.ptp(y) or 1.0))
-    local = owner.astype(np.int64)
-    level_owner = np.arange(n_trees)
-    base_id, n_level, next_id, depth = 0, n_trees, n_trees, 0
-    while len(local):
-        tw = np.bincount(local, ws, minlength=n_level)
-        twy = np.bincount(local, ws * ys, minlength=n_level)
-        mean = twy / tw
-        value[base_id : base_id + n_level] = mean
+    gain = np.zeros((n_trees, n_features))
+    sizes = np.count_nonzero(weights > 0, axis=1)
+    owner = np.arange(n_trees)
+    levels, next_id, depth = [], n_trees, 0
+    while True:
+        n_level = len(sizes)
+        feature, threshold = np.full(n_level, -1), np.zeros(n_level)
+        left, right = np.full(n_level, -1), np.full(n_level, -1)
+        node = np.repeat(np.arange(n_level), sizes)
+        own = entries[-1]
+        w, t = weight[own], target[own]
+        tw = np.bincount(node, w, minlength=n_level)
+        mean = np.bincount(node, w * t, minlength=n_level) / tw
+        levels.append((feature, threshold, left, right, mean))
         if max_depth is not None and depth >= max_depth:
             break
+        # A node is pure when its smallest and largest target agree.
+        starts = np.cumsum(sizes) - sizes
+        mixed = np.minimum.reduceat(t, starts) < np.maximum.reduceat(t, starts)
+        open_nodes = np.flatnonzero(mixed)
+        if not len(open_nodes):
+            break
+        at = np.flatnonzero(mixed[node])
+        entries, own = entries.take(at, axis=1), own[at]
         # Centre targets per node so gains do not cancel against large
         # price levels.
-        yc = ys - mean[local]
-        whole = np.rint(ws * yc * unit).astype(np.int64)
-        rows = np.arange(len(local))
-        # All features at once: column j is the feature that comes j-th in
-        # the tree's order, its entries sorted by (node, rank).  Node blocks
-        # line up across columns, so one set of block starts serves every
-        # column.
-        perm = orders[level_owner]
-        p_ranks = np.take_along_axis(ranks, perm[local], axis=1)
-        order = np.argsort(local[:, None] * span + p_ranks, axis=0, kind="stable")
-        g_node = local[order[:, 0]]
-        g_rank = np.take_along_axis(p_ranks, order, axis=0)
-        g_w = ws[order]
-        starts = np.searchsorted(g_node, np.arange(n_level))
-        # A node is pure when its smallest and largest target agree.
-        g_y = ys[order[:, 0]]
-        splittable = np.minimum.reduceat(g_y, starts) < np.maximum.reduceat(g_y, starts)
-        cw = np.cumsum(g_w, axis=0)
-        cwy = np.cumsum(whole[order], axis=0)
-        prev_w = np.where((starts > 0)[:, None], cw[starts - 1], 0.0)
-        prev_wy = np.where((starts > 0)[:, None], cwy[starts - 1], 0)
-        total = cwy[np.append(starts[1:], len(rows)) - 1] - prev_wy
-        lw = cw - prev_w[g_node]
-        lwy = (cwy - prev_wy[g_node]) / unit
-        rw = tw[g_node][:, None] - lw
-        twy_c = total[:, 0] / unit
-        base = twy_c * twy_c / tw
-        rwy = twy_c[g_node][:, None] - lwy
-        valid = np.zeros(order.shape, dtype=bool)
-        valid[:-1] = (g_node[1:] == g_node[:-1])[:, None] & (g_rank[1:] > g_rank[:-1])
-        valid &= (lw > 0) & (rw > 0)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            cand = np.where(valid, lwy * lwy / lw + rwy * rwy / rw - base[g_node][:, None], -np.inf)
-        node_best = np.maximum.reduceat(cand, starts, axis=0)
-        at_best = np.where((cand == node_best[g_node]) & valid, rows[:, None], len(rows))
-        first = np.minimum.reduceat(at_best, starts, axis=0)
-        # The first column in permuted order with the largest gain wins.
-        col = np.argmax(np.where(np.isfinite(node_best), node_best, -np.inf), axis=1)
-        nodes = np.arange(n_level)
-        best_gain = node_best[nodes, col]
-        chosen = splittable & np.isfinite(best_gain) & (best_gain > 0)
-        pick = np.minimum(first[nodes, col], len(rows) - 2)
-        tried = perm[nodes, col]
-        lo_x = xs[order[pick, col], tried]
-        hi_x = xs[order[pick + 1, col], tried]
-        mid = (lo_x + hi_x) / 2.0
-        mid = np.where(mid >= hi_x, lo_x, mid)
-        best_feat = np.where(chosen, tried, -1)
-        best_thr = np.where(chosen, mid, 0.0)
-        split_nodes = np.nonzero(best_feat >= 0)[0]
-        if not len(split_nodes):
+        whole[own] = np.rint(w[at] * (t[at] - mean[node[at]]) * unit).astype(np.int64)
+        sizes, tw, owner = sizes[open_nodes], tw[open_nodes], owner[open_nodes]
+        starts = np.cumsum(sizes) - sizes
+        node = np.repeat(np.arange(len(sizes)), sizes)
+        by_feature = entries[:-1]
+        # What lies left of a split after each entry.  A node holds the same
+        # entries in every order, so its sums are those of any.
+        lw = np.cumsum(weight.take(by_feature, mode="clip"), axis=1)
+        whole_left = np.cumsum(whole.take(by_feature, mode="clip"), axis=1)
+        ends = starts + sizes - 1
+        before = np.append(0, whole_left[0, ends[:-1]])
+        total = (whole_left[0, ends] - before) / unit
+        lw -= np.append(0.0, lw[0, ends[:-1]])[node]
+        whole_left -= before[node]
+        lwy = whole_left / unit
+        rw, rwy = tw[node] - lw, total[node] - lwy
+        ranks = rank.take(by_feature + rank_start, mode="clip")
+        apart = np.zeros(by_feature.shape, dtype=bool)
+        np.greater(ranks[:, 1:], ranks[:, :-1], out=apart[:, :-1])
+        apart[:, ends], rw[:, ends] = False, 1.0
+        lwy *= lwy
+        lwy /= lw
+        rwy *= rwy
+        rwy /= rw
+        lwy += rwy
+        lwy -= (total * total / tw)[node]
+        lwy *= apart
+        best = np.maximum.reduceat(lwy, starts, axis=1)
+        # The first feature in the tree's order with the largest gain wins,
+        # at its first split with that gain.
+        tried = np.argmax(best, axis=0)
+        nodes = np.arange(len(sizes))
+        best_gain = best[tried, nodes]
+        chosen = best_gain > 0
+        if not chosen.any():
             break
-        ids = base_id + split_nodes
-        n_split = len(split_nodes)
-        feature[ids] = best_feat[split_nodes]
-        threshold[ids] = best_thr[split_nodes]
-        left[ids] = next_id + 2 * np.arange(n_split)
-        right[ids] = left[ids] + 1
-        np.add.at(gain, (level_owner[split_nodes], best_feat[split_nodes]), best_gain[split_nodes])
-        slot = np.full(n_level, -1, dtype=np.int64)
-        slot[split_nodes] = np.arange(n_split)
-        keep = slot[local] >= 0
-        go_left = xs[rows, np.maximum(best_feat[local], 0)] <= best_thr[local]
-        new_local = 2 * slot[local] + (~go_left).astype(np.int64)
-        local = new_local[keep]
-        xs, ys, ws, ranks = xs[keep], ys[keep], ws[keep], ranks[keep]
-        level_owner = np.repeat(level_owner[split_nodes], 2)
-        base_id, n_level, next_id, depth = next_id, 2 * n_split, next_id + 2 * n_split, depth + 1
-    return TreeSet(
-        np.arange(n_trees),
-        feature[:next_id], threshold[:next_id], left[:next_id], right[:next_id], value[:next_id], gain
-    )
+        places = np.arange(len(node))
+        hit = lwy[tried[node], places] == best_gain[node]
+        cut = np.minimum.reduceat(np.where(hit, places, len(node)), starts)
+        # Entries up to the cut go left; those of a node without a split are done.
+        in_order = by_feature[tried[node], places]
+        side[in_order] = np.where(chosen[node], np.where(places <= cut[node], 1, 2), 0)
+        split, cut, tried = open_nodes[chosen], cut[chosen], tried[chosen]
+        owner, best_gain, sizes, starts = owner[chosen], best_gain[chosen], sizes[chosen], starts[chosen]
+        used = orders[owner, tried]
+        lo_x, hi_x = x[in_order[cut] % n, used], x[in_order[cut + 1] % n, used]
+        mid = (lo_x + hi_x) / 2.0
+        feature[split], threshold[split] = used, np.where(mid >= hi_x, lo_x, mid)
+        left[split] = next_id + np.arange(len(split))
+        right[split] = left[split] + len(split)
+        np.add.at(gain, (owner, used), best_gain)
+        # All left sides come first, then all right sides.
+        sides = side.take(entries, mode="clip").ravel()
+        halves = [entries.take(np.flatnonzero(sides == s)).reshape(n_features + 1, -1) for s in (1, 2)]
+        entries = np.concatenate(halves, axis=1)
+        n_left = cut - starts + 1
+        sizes, owner = np.concatenate([n_left, sizes - n_left]), np.concatenate([owner, owner])
+        next_id, depth = next_id + 2 * len(split), depth + 1
+    return TreeSet(np.arange(n_trees), *(np.concatenate(parts) for parts in zip(*levels)), gain)
 
 
 class Forest:
@@ -240,7 +251,8 @@ class Forest:
         orders = feature_orders(rng, self.n_trees, x.shape[1])
         batch = max(1, FOREST_BATCH_ENTRIES // max(n, 1))
         parts = (slice(lo, lo + batch) for lo in range(0, self.n_trees, batch))
-        self.trees = TreeSet.merge([grow_trees(x, y, weights[part], None, orders[part]) for part in parts])
+        rows = SortedRows.of(x)
+        self.trees = TreeSet.merge([grow_trees(x, y, weights[part], None, orders[part], rows) for part in parts])
         self.low, self.high = float(y.min()), float(y.max())
         return self
 
@@ -272,9 +284,9 @@ class Boosting:
         self.init = float(np.mean(y))
         pred = np.full(len(y), self.init)
         ones = np.ones((1, len(y)))
-        stages = []
+        stages, rows = [], SortedRows.of(x)
         for _ in range(self.n_stages):
-            tree = grow_trees(x, y - pred, ones, self.depth, feature_orders(rng, 1, x.shape[1]))
+            tree = grow_trees(x, y - pred, ones, self.depth, feature_orders(rng, 1, x.shape[1]), rows)
             stages.append(tree)
             pred = pred + self.rate * tree.predict_each(x)[0]
         self.trees = TreeSet.merge(stages)

@@ -102,3 +102,13 @@ def test_forest_in_batches_stays_in_range(monkeypatch):
     pred = forest.predict(x + rng.normal(size=x.shape))
     assert pred.min() >= y.min() and pred.max() <= y.max()
     assert forest.importances().sum() == pytest.approx(1.0)
+
+
+def test_a_forest_sorts_its_rows_once(monkeypatch):
+    rng = np.random.default_rng(11)
+    x, y = rng.normal(size=(300, 4)), rng.normal(size=300)
+    sort, sizes = np.argsort, []
+    monkeypatch.setattr(np, "argsort", lambda a, *args, **kwargs: sizes.append(np.size(a)) or sort(a, *args, **kwargs))
+    trees.Forest(n_trees=20).fit(x, y)
+    trees.Boosting(n_stages=20).fit(x, y)
+    assert sum(sizes) <= 2 * x.size
