@@ -357,7 +357,8 @@ def tree_series_rows(
     if not seed_row.empty:
         path = roll_forward(model, np.asarray(seed_row["seed"].iloc[0], dtype="float64"), periods)
         parts.append(model_rows(ticker, "future", np.arange(n, n + periods), None, path))
-    imp = model.importances()
+    # No lag matters where no tree splits, as on a flat series.
+    imp = model.importances() if model.trees.gain.any() else np.zeros(lags)
     # Feature j holds the price j positions after the oldest lag, so its
     # true distance back is lags - j.
     parts.append(model_rows(ticker, "importance", lags - np.arange(lags), None, imp))

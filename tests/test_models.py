@@ -54,6 +54,12 @@ def test_top_lag_importance_labels_true_lags(spark):
     assert [r["rank"] for r in top] == [1, 2, 3] and top[0]["lag"] == 1
 
 
+def test_no_lag_of_a_flat_series_is_important(spark):
+    _, rows = _tree_rows(spark, {"F": [37.3] * 60}, "random_forest")
+    top = trees.top_lag_importance(rows).orderBy("rank").collect()
+    assert [(r["lag"], r["importance"]) for r in top] == [(1, 0.0), (2, 0.0), (3, 0.0)]
+
+
 def test_arima_random_walk_and_ar1(spark):
     frame = fc.split_frame(cells_of(spark, {"X": TEN}))
     rw = forecast_rows(arima.arima_forecasts(training_input(frame), (0, 1, 0), 30))
