@@ -74,14 +74,10 @@ def recursive_forecast(spark: SparkSession, data_dir: str, steps: int = PERIODS)
     """Roll each series forward ``steps`` times with both lag models, feeding
     every prediction back as the newest lag."""
     frame = _frame(spark, data_dir, LAGS)
-    parts = []
-    for method in ("random_forest", "gradient_boosting"):
-        rows = tree_model(frame, method, steps).where(F.col("segment") == "future")
-        parts.append(rows.select("ticker", F.lit(method).alias("method"), "t", "value"))
+    rows = model_suite.series_models(frame, steps, LAGS, methods=model_suite.TREE_METHODS).where("segment = 'future'")
     bounds = fc.series_bounds(frame).select("ticker", "n")
     return (
-        fc.stack(parts)
-        .join(bounds, "ticker")
+        rows.join(bounds, "ticker")
         .select("ticker", "method", (F.col("t") - F.col("n") + 1).alias("step"), "t", "value")
     )
 

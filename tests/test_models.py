@@ -60,6 +60,11 @@ def test_no_lag_of_a_flat_series_is_important(spark):
     assert [(r["lag"], r["importance"]) for r in top] == [(1, 0.0), (2, 0.0), (3, 0.0)]
 
 
+def test_recursive_forecast_groups_the_series_once(spark, sf0001):
+    plan = mq.recursive_forecast(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("FlatMapGroupsIn") == 1
+
+
 def test_arima_random_walk_and_ar1(spark):
     frame = fc.split_frame(cells_of(spark, {"X": TEN}))
     rw = forecast_rows(arima.arima_forecasts(training_input(frame), (0, 1, 0), 30))
