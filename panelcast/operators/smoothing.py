@@ -20,6 +20,7 @@ from panelcast.session import ship_package
 
 GRID_POINTS = 21
 GRID_ROUNDS = 4
+BLOCK_STEPS = 64
 
 
 def _grid_sse(y: np.ndarray, alpha: np.ndarray, beta: np.ndarray):
@@ -30,28 +31,31 @@ def _grid_sse(y: np.ndarray, alpha: np.ndarray, beta: np.ndarray):
     """
     g = len(alpha)
     one_a, one_b = 1.0 - alpha, 1.0 - beta
-    ld, bd = np.zeros(g), np.zeros(g)
-    l1, b1 = np.ones(g), np.zeros(g)
-    l2, b2 = np.zeros(g), np.ones(g)
-    s11, s12, s22, s1r, s2r, srr = (np.zeros(g) for _ in range(6))
-    for yt in y:
-        pd_, g1, g2 = ld + bd, l1 + b1, l2 + b2
-        r = yt - pd_
-        s11 += g1 * g1
-        s12 += g1 * g2
-        s22 += g2 * g2
-        s1r += g1 * r
-        s2r += g2 * r
-        srr += r * r
-        nl = alpha * yt + one_a * pd_
-        bd = beta * (nl - ld) + one_b * bd
-        ld = nl
-        nl1 = one_a * g1
-        b1 = beta * (nl1 - l1) + one_b * b1
-        l1 = nl1
-        nl2 = one_a * g2
-        b2 = beta * (nl2 - l2) + one_b * b2
-        l2 = nl2
+    # One row per system: the data, the unit level and the unit trend.
+    level, trend = np.zeros((3, g)), np.zeros((3, g))
+    level[1], trend[2] = 1.0, 1.0
+    new_level, change = np.empty((3, g)), np.empty((3, g))
+    # Predictions of a block of steps, and their products below the sums so far.
+    pred, product = np.empty((BLOCK_STEPS, 3, g)), np.empty((BLOCK_STEPS + 1, g))
+    sums = np.zeros((6, g))
+    for start in range(0, len(y), BLOCK_STEPS):
+        block = y[start : start + BLOCK_STEPS]
+        for p, seen in zip(pred, alpha * block[:, None]):
+            np.add(level, trend, out=p)
+            np.multiply(one_a, p, out=new_level)
+            new_level[0] += seen
+            np.subtract(new_level, level, out=change)
+            change *= beta
+            trend *= one_b
+            trend += change
+            level, new_level = new_level, level
+        steps = len(block)
+        r, g1, g2 = block[:, None] - pred[:steps, 0], pred[:steps, 1], pred[:steps, 2]
+        for total, (u, v) in zip(sums, ((g1, g1), (g1, g2), (g2, g2), (g1, r), (g2, r), (r, r))):
+            product[0] = total
+            np.multiply(u, v, out=product[1 : steps + 1])
+            np.add.reduce(product[: steps + 1], axis=0, out=total)
+    s11, s12, s22, s1r, s2r, srr = sums
     det = s11 * s22 - s12 * s12
     ok = det > 1e-12 * np.maximum(s11 * s22, 1e-300)
     safe = np.where(ok, det, 1.0)

@@ -65,6 +65,13 @@ def test_recursive_forecast_groups_the_series_once(spark, sf0001):
     assert plan.count("FlatMapGroupsIn") == 1
 
 
+def test_smoothing_errors_of_a_grid_equal_those_of_single_weights():
+    y = np.cumsum(np.random.default_rng(7).normal(size=150)) + 30
+    alpha, beta = np.array([0.0, 0.4, 1.0]), np.array([0.0, 0.3, 0.2])
+    for a, b, sse, level, trend in zip(alpha, beta, *smoothing._grid_sse(y, alpha, beta)):
+        assert smoothing.holt_state(y, a, b, level, trend)[2] == pytest.approx(sse)
+
+
 def test_arima_random_walk_and_ar1(spark):
     frame = fc.split_frame(cells_of(spark, {"X": TEN}))
     rw = forecast_rows(arima.arima_forecasts(training_input(frame), (0, 1, 0), 30))
