@@ -58,7 +58,8 @@ def _filtered(columns: np.ndarray, response: np.ndarray) -> np.ndarray:
     """Each column convolved with a response, cut to its own length."""
     if not response[1:].any():
         return columns
-    size = 1 << (len(columns) + len(response) - 1).bit_length()
+    response = np.trim_zeros(response, "b")
+    size = 1 << (len(columns) + len(response) - 2).bit_length()
     spectrum = np.fft.rfft(columns, size, axis=0) * np.fft.rfft(response, size)[:, None]
     return np.fft.irfft(spectrum, size, axis=0)[: len(columns)]
 

@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from panelcast.operators import arima
+from panelcast.operators import arima, arma
 from panelcast.operators import forecast as fc
 from panelcast.operators.arma import exact_fit, fit_arma, free_parameters, stable_coefficients
 from panelcast.operators.model_output import training_input
@@ -77,3 +77,12 @@ def test_fits_per_series_leave_out_what_has_no_likelihood(spark):
     assert fits["AR"]["ar"][0] == pytest.approx(0.6, abs=0.05) and fits["AR"]["mean"] == 0.0
     x = np.diff(series["AR"][:1600])
     assert fits["AR"]["log_likelihood"] == pytest.approx(dense_log_density(x, fits["AR"]["ar"], [], 0.0, fits["AR"]["sigma2"]), abs=1e-4)
+
+
+def test_a_short_response_needs_a_short_transform(monkeypatch):
+    transform, sizes = np.fft.rfft, []
+    monkeypatch.setattr(np.fft, "rfft", lambda a, n, axis=-1: sizes.append(n) or transform(a, n, axis=axis))
+    x = np.random.default_rng(2).normal(size=(2000, 1))
+    filtered = arma._filtered(x, arma._impulse(np.array([0.3]), 2000))
+    assert filtered[1:, 0] == pytest.approx(x[1:, 0] - 0.3 * filtered[:-1, 0])
+    assert max(sizes) == 2048
