@@ -204,7 +204,9 @@ def correlation_stream(
         moved = both.select("ticker", "date", *((F.col(name) - F.col("origin")).alias(name) for name in ("before", "after")))
         blocks = [correlation.block_of(ticker, PAIR_BLOCKS) for ticker in ("ticker_a", "ticker_b")]
         part = F.least(*blocks) * PAIR_BLOCKS + F.greatest(*blocks)
-        changes = correlation.moment_changes(moved, PAIR_BLOCKS).select(part.alias("part"), "*").persist()
+        # Groups hold a bounded number of series, however many share a part of the table.
+        n_blocks = max(PAIR_BLOCKS, correlation.block_count(origins.current(batch_id + 1)))
+        changes = correlation.moment_changes(moved, n_blocks).select(part.alias("part"), "*").persist()
         try:
             touched = pairs.current(batch_id, parts_of(changes)).unionByName(changes).groupBy("part", "ticker_a", "ticker_b")
             pairs.write(touched.agg(*(F.sum(name).alias(name) for name in correlation.MOMENTS)), batch_id)

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.operators import feed
+from panelcast.operators import correlation, feed
 from panelcast.plans import correlation_queries, inputs, panel_queries
 from panelcast.sources.tables import FEED_ROWS_SCHEMA, PRICE_PANEL_SCHEMA
 from panelcast.streaming import streams
@@ -101,3 +101,14 @@ def test_late_price_changes_only_its_own_pairs(spark, sf0001, scratch):
     assert len(changed) == 8 and all("T1" in pair for pair in changed)
     parts = [len([name for name in os.listdir(f"{out}/pairs/v={v}") if name.startswith("part=")]) for v in (0, 1)]
     assert 0 < parts[1] < parts[0]
+
+
+def test_groups_of_a_stream_stay_small_with_many_series(spark, sf0001, scratch, monkeypatch):
+    rows = [(f"T{i}", dt.date(2024, 1, 1 + d), None, None, None, float(i + d), 7) for d in range(3) for i in range(40)]
+    spark.createDataFrame(rows, PRICE_PANEL_SCHEMA).write.parquet(os.path.join(scratch, "incoming"))
+    changes, blocks = correlation.moment_changes, []
+    monkeypatch.setattr(correlation, "BLOCK_SERIES", 2)
+    monkeypatch.setattr(correlation, "moment_changes", lambda cells, n: blocks.append(n) or changes(cells, n))
+    found = streams.correlation_stream(spark, sf0001, os.path.join(scratch, "out"), source=os.path.join(scratch, "incoming"))
+    assert found.where("correlation > 0.999").count() == 40 * 41 // 2
+    assert blocks == [20]
