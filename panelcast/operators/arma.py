@@ -54,12 +54,15 @@ def _impulse(ma: np.ndarray, n: int) -> np.ndarray:
     return out[q:]
 
 
-def _filtered(columns: np.ndarray, response: np.ndarray) -> np.ndarray:
-    """Each column convolved with a response, cut to its own length."""
+def _filtered(columns: np.ndarray, response: np.ndarray, size: int | None = None) -> np.ndarray:
+    """Each column convolved with a response, cut to its own length.
+
+    ``size`` is that of the transform, by default as short as the response allows.
+    """
     if not response[1:].any():
         return columns
     response = np.trim_zeros(response, "b")
-    size = 1 << (len(columns) + len(response) - 2).bit_length()
+    size = size or 1 << (len(columns) + len(response) - 2).bit_length()
     spectrum = np.fft.rfft(columns, size, axis=0) * np.fft.rfft(response, size)[:, None]
     return np.fft.irfft(spectrum, size, axis=0)[: len(columns)]
 
@@ -97,7 +100,8 @@ def exact_fit(x: np.ndarray, ar: np.ndarray, ma: np.ndarray, with_mean: bool) ->
     for i in range(min(p, n - 1)):
         direct[i + 1 :] -= ar[i] * columns[: n - 1 - i]
     response = _impulse(ma, n)
-    shocks = _filtered(direct, response)
+    # One size for all coefficients, so that its rounding does not disturb the slope of the likelihood.
+    shocks = _filtered(direct, response, 1 << (2 * n - 1).bit_length())
     past, log_det, correction = np.zeros((n, p + q)), 0.0, np.zeros((p + q, shocks.shape[1]))
     if p + q:
         start = np.zeros((max(p, q), p + q))
