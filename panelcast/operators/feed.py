@@ -342,7 +342,13 @@ def bar_revision_audit(rows: DataFrame, files: DataFrame, bars: DataFrame) -> Da
     lines = with_stamp(rows.where(usable_close(F.col("close"))).join(daily, "file_id")).where(
         F.col("date").isNotNull()
     )
-    grouped = lines.groupBy("ticker", "date").agg(
+    # Most days have one file or one close.  Extremes tell them apart in little
+    # memory, so that distinct values are counted on revised days only.
+    days = lines.groupBy("ticker", "date").agg(
+        *(extreme(c).alias(f"{name}_{c}") for c in ("file_id", "close") for name, extreme in (("low", F.min), ("high", F.max)))
+    )
+    disputed = days.where("low_file_id < high_file_id and low_close < high_close").select("ticker", "date")
+    grouped = lines.join(disputed, ["ticker", "date"], "left_semi").groupBy("ticker", "date").agg(
         F.count_distinct("file_id").alias("n_files"),
         F.count_distinct("close").alias("n_values"),
         F.min("close").alias("min_close"),

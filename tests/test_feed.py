@@ -110,3 +110,8 @@ def test_upsert_is_order_free(spark):
     rest = feed.latest_delivery(cands.where(F.col("file_id") > 3))
     merged = feed.merge_bars(rest, first)
     assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, merged.collect()))
+
+
+def test_distinct_closes_are_counted_on_revised_days_only(spark, sf0001):
+    plan = fq.bar_revision_audit(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan[plan.index("Expand") :]
