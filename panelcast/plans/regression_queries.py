@@ -7,8 +7,6 @@ every fit that reads it.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.functions.numeric import normal_quantile_sql
@@ -139,28 +137,19 @@ def standardized_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.standardized_coefficients(regression.multiple_coefficients(feature_frame(spark, data_dir)))
 
 
-def all_residuals(frame: DataFrame, analyses=("linear", "log10", "ln", "multiple")) -> DataFrame:
-    """Fitted rows of the requested analyses, stacked."""
-    parts = [
-        regression.multiple_residuals(frame) if a == "multiple" else regression.line_residuals(frame, a)
-        for a in analyses
-    ]
-    return reduce(DataFrame.unionByName, parts)
-
-
 def regression_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual, fitted and residual per series, model and ordinal."""
-    return all_residuals(feature_frame(spark, data_dir))
+    return regression.residual_rows(feature_frame(spark, data_dir))
 
 
 def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thirty residual bins per series for the linear, log10 and multiple fits."""
-    return diagnostics.residual_histogram(all_residuals(feature_frame(spark, data_dir), ("linear", "log10", "multiple")))
+    return diagnostics.residual_histogram(regression.residual_rows(feature_frame(spark, data_dir), ("linear", "log10", "multiple")))
 
 
 def residual_qq(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normal probability plot data of the linear fit's residuals."""
-    return diagnostics.residual_qq(regression.line_residuals(feature_frame(spark, data_dir), "linear"))
+    return diagnostics.residual_qq(regression.residual_rows(feature_frame(spark, data_dir), ("linear",)))
 
 
 RESIDUAL_QQ_SQL = f"""

@@ -109,7 +109,7 @@ def test_normal_quantile_matches_python(spark):
 
 
 def test_histogram_matches_numpy(spark, sf001):
-    res = rq.all_residuals(rq.feature_frame(spark, sf001), ("linear", "log10", "multiple"))
+    res = regression.residual_rows(rq.feature_frame(spark, sf001), ("linear", "log10", "multiple"))
     hist = diagnostics.residual_histogram(res)
     got = hist.groupBy("ticker", "analysis").agg(F.sort_array(F.collect_list(F.struct("bin", "count"))).alias("h")).collect()
     values = res.groupBy("ticker", "analysis").agg(F.collect_list("residual").alias("v")).collect()
@@ -126,7 +126,7 @@ def test_histogram_matches_numpy(spark, sf001):
 
 def test_ten_point_histogram_and_qq(spark):
     frame = features.feature_frame(cells_of(spark, {"X": TEN}))
-    res = regression.line_residuals(frame, "linear")
+    res = regression.residual_rows(frame, ("linear",))
     hist = diagnostics.residual_histogram(res, n_bins=4).orderBy("bin").collect()
     assert [h["count"] for h in hist] == [3, 0, 2, 4]
     assert hist[0]["bin_lo"] == pytest.approx(-1.588889, abs=1e-6) and hist[-1]["bin_hi"] == pytest.approx(1.311111, abs=1e-6)
@@ -152,3 +152,14 @@ def test_nearly_equal_features_get_least_squares_weights(spark):
     want = float(np.sqrt(np.mean((y - z @ np.linalg.lstsq(z, y, rcond=1e-9)[0]) ** 2)))
     got = regression.multiple_regression(frame).first()
     assert got["status"] == "ok" and got["rmse"] == pytest.approx(want, rel=1e-4, abs=1e-12)
+
+
+def test_all_models_read_each_series_together(spark):
+    cells = cells_of(spark, {"X": TEN, "ONE": [7.0]})
+    rows = regression.residual_rows(features.feature_frame(cells))
+    assert "Union" not in rows._jdf.queryExecution().optimizedPlan().toString()
+    got = {r["analysis"]: r for r in diagnostics.actual_vs_fitted_range(rows).collect()}
+    assert set(got) == set(regression.ANALYSES) and {r["ticker"] for r in got.values()} == {"X"}
+    assert {r["n_points"] for r in got.values()} == {9}
+    assert (got["multiple"]["min_actual"], got["multiple"]["max_actual"]) == (11, 22)
+    assert got["ln"]["max_actual"] == pytest.approx(math.log(22))
