@@ -90,9 +90,10 @@ def refresh_run(spark: SparkSession, data_dir: str, run_id: int, out_dir: str) -
     runs, uni = inputs.fetch_runs(spark, data_dir), inputs.universe(spark, data_dir)
     counts: dict[str, int] = {}
 
-    def write(name: str, table: DataFrame) -> None:
+    def write(name: str, table: DataFrame, source: DataFrame | None = None) -> None:
+        """Write a table; ``source`` has rows if it has, and is quicker to look at."""
         path = os.path.join(out_dir, name)
-        if path_exists(spark, path) or not table.isEmpty():
+        if path_exists(spark, path) or not (table if source is None else source).isEmpty():
             n = _write_checked(table, path, SCHEMAS[name])
             if n:
                 counts[name] = n
@@ -104,8 +105,8 @@ def refresh_run(spark: SparkSession, data_dir: str, run_id: int, out_dir: str) -
         return counts
     write("stock_bars", bars)
     write("index_bars", feed.ingest_bars(rows, files, runs, uni, run_id, kinds=feed.INDEX_KINDS))
-    write("market_daily", market.market_daily_aggregate(bars))
-    write("correlations", correlation.price_correlations(panel.daily_price_cells(bars)))
+    write("market_daily", market.market_daily_aggregate(bars), bars)
+    write("correlations", correlation.price_correlations(panel.daily_price_cells(bars)), panel.usable_rows(bars))
     write("missing_tickers", feed.missing_tickers(uni, bars))
     return counts
 
