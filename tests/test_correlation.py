@@ -3,6 +3,7 @@ import datetime as dt
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelcast.operators import cointegration, correlation
 from panelcast.plans import correlation_queries as cq
@@ -124,3 +125,16 @@ def test_cointegration_from_sums_equals_day_by_day_regressions():
         want = cointegration.pull_to_relation(x[:, [y]], x[:, [z]], (mask[:, [y]] > 0) & (mask[:, [z]] > 0))
         for name, value in want.items():
             assert found[name][i, j] == pytest.approx(value[0], rel=1e-9)
+
+
+def test_days_travel_as_steps_and_arrive_unchanged(spark):
+    rows = [(t, d, float(p)) for t, days in (("A", (9, 2, 5)), ("B", (5, 9, 40))) for d, p in zip(days, (1, 2, 4))]
+    series = correlation.packed_series(spark.createDataFrame(rows, "ticker string, date int, price double"), "price")
+    assert {r["ticker"]: r["days"] for r in series.collect()} == {"A": [2, 5, 9], "B": [5, 9, 40]}
+    schema = "ticker_a string, ticker_b string, first long, last long"
+
+    def ends(a, b):
+        return {"first": np.array([[y[0] for y in b["days"]] for _ in a["days"]]), "last": np.array([[y[-1] for y in b["days"]] for _ in a["days"]])}
+
+    got = correlation.pair_groups(series, 1, ends, T._parse_datatype_string(schema)).collect()
+    assert {(r["ticker_b"], r["first"], r["last"]) for r in got} == {("A", 2, 9), ("B", 5, 40)}

@@ -95,3 +95,27 @@ def test_market_average_is_regressed_and_forecast(spark, sf0001, scratch):
     line = regression.linear_regression(features.feature_frame(daily)).first()
     assert set(report) == {"linear", "log10", "ln", "multiple"}
     assert (report["linear"]["n_obs"], report["linear"]["r2"]) == (line["n_obs"], pytest.approx(line["r2"]))
+
+
+def test_refresh_does_not_compute_correlations_to_see_whether_there_are_any(spark, sf0001, scratch, monkeypatch):
+    kind, looked_at = type(spark.range(0)), []
+    is_empty = kind.isEmpty
+    monkeypatch.setattr(kind, "isEmpty", lambda df: looked_at.append(df.columns) or is_empty(df))
+    counts = refresh.refresh_run(spark, sf0001, 1, scratch)
+    assert counts["correlations"] and looked_at
+    assert not any("correlation" in columns or "median_price" in columns for columns in looked_at)
+
+
+def test_fits_read_stored_series_without_moving_rows(spark, sf0001, scratch):
+    frame = regression_queries.feature_frame(spark, sf0001)
+    table = reports.store_by_series(frame, scratch + "/features")
+    for fit in (regression.linear_regression, regression.multiple_coefficients):
+        assert "Exchange" not in fit(spark.table(table))._jdf.queryExecution().executedPlan().toString()
+    spark.sql(f"DROP TABLE {table}")
+    assert spark.read.parquet(scratch + "/features").count() == frame.count()
+
+
+def test_report_can_be_written_to_the_same_folder_again(spark, sf0001, scratch):
+    first = reports.regression_report(spark, sf0001, scratch).collect()
+    assert sorted(reports.regression_report(spark, sf0001, scratch).collect()) == sorted(first)
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("series_")]
