@@ -138,3 +138,18 @@ def test_days_travel_as_steps_and_arrive_unchanged(spark):
 
     got = correlation.pair_groups(series, 1, ends, T._parse_datatype_string(schema)).collect()
     assert {(r["ticker_b"], r["first"], r["last"]) for r in got} == {("A", 2, 9), ("B", 5, 40)}
+
+
+def test_matrix_of_many_series_is_read_back(spark, scratch):
+    names = [f"S.{i}" for i in range(20_500)]
+    with open(scratch + "/matrix.csv", "w") as file:
+        file.write(",".join(["ticker", *names]) + "\nS.0," + ",".join(map(str, range(len(names)))) + "\n")
+    matrix = cq.read_csv_table(spark, scratch + "/matrix.csv", cq.matrix_schema(names))
+    assert matrix.select("`S.20499`").first()[0] == 20_499
+
+
+def test_matrix_turns_into_pairs_in_one_projection(spark):
+    matrix = spark.createDataFrame([("A.B", 1.0, None), ("C`D", None, 0.5)], "ticker string, `A.B` double, `C``D` double")
+    pairs = correlation.matrix_to_pairs(matrix)
+    assert "Expand" not in pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(r) for r in pairs.collect()] == [("A.B", "A.B", 1), ("A.B", "C`D", None), ("C`D", "A.B", None), ("C`D", "C`D", 0.5)]
