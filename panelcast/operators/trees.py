@@ -38,6 +38,8 @@ BOOSTING_DEPTH = 5
 # Bootstrap entries a forest grows at once; more trees than this allows are
 # grown in batches, small enough for a processor's cache.
 FOREST_BATCH_ENTRIES = 40_000
+# Up to so many nodes in a level, equal values are looked for at the best splits first.
+FEW_NODES = 32
 
 
 SETTINGS = {
@@ -115,6 +117,13 @@ class SortedRows:
         return SortedRows(np.argsort(x.T, axis=1, kind="stable"), np.array(ranks, dtype=np.int32))
 
 
+def _sides(entries: np.ndarray, side: np.ndarray) -> np.ndarray:
+    """Each row's entries on side 1, then those on side 2, in the order they had; entries on side 0 are done."""
+    sides = side.take(entries, mode="clip").ravel()
+    flat = entries.ravel()
+    return np.concatenate([flat.take(np.flatnonzero(sides == s)).reshape(len(entries), -1) for s in (1, 2)], axis=1)
+
+
 def grow_trees(
     x: np.ndarray,
     y: np.ndarray,
@@ -122,6 +131,7 @@ def grow_trees(
     max_depth: int | None,
     orders: np.ndarray,
     presorted: SortedRows | None = None,
+    fitted: np.ndarray | None = None,
 ) -> TreeSet:
     """Grow one weighted least-squares regression tree per row of
     ``weights`` (trees × rows), all trees level by level together.
@@ -131,21 +141,26 @@ def grow_trees(
     ``max_depth=None`` grows until leaves are pure or unsplittable.  Splits
     fall at mid-points between consecutive distinct values.  A tie in gain
     goes to the feature that comes first in the tree's row of ``orders``.
-
-    Rows are sorted once per feature.  ``entries`` holds them in each of these
-    orders, and last in their own, every node of a level being one block of
-    columns; a split keeps the order within its two sides, so no level sorts
-    again.  Targets are summed as whole numbers of a tiny unit, so no tree's
-    sums depend on the trees grown beside it.
+    ``fitted`` (trees × rows) receives each tree's prediction for the rows it
+    learned from.
+
+    Rows are sorted once per feature.  ``by_feature`` holds them in each of
+    these orders and ``own`` in their own, every node of a level being one
+    block of columns; a split keeps the order within its two sides, so no level
+    sorts again.  Targets are summed as whole numbers of a tiny unit, so no
+    tree's sums depend on the trees grown beside it.  All splits get a score
+    that is quick to compute, and only the best of each node their gain.
     """
     n_trees, n = weights.shape
     n_features = x.shape[1]
     presorted = presorted or SortedRows.of(x)
     weight, target = weights.ravel(), np.tile(y, n_trees)
-    whole, side = np.zeros(n_trees * n, dtype=np.int64), np.zeros(n_trees * n, dtype=np.int8)
+    equal_weights = bool((weight == 1.0).all())
+    fitted = np.empty(n_trees * n) if fitted is None else fitted.reshape(-1)
+    whole, side = np.zeros(n_trees * n, dtype=np.int64), (weight > 0).astype(np.int8)
     tree_start = np.arange(n_trees)[:, None] * n
-    entries = np.concatenate([presorted.order[orders.T], np.broadcast_to(np.arange(n), (1, n_trees, n))]) + tree_start
-    entries = entries[weight[entries] > 0].reshape(n_features + 1, -1)
+    by_feature = (presorted.order[orders.T] + tree_start).reshape(n_features, -1)
+    own = np.flatnonzero(side)
     rank = presorted.rank[orders.T].ravel()
     rank_start = np.arange(n_features)[:, None] * (n_trees * n)
     unit = 2.0**61 / (weights.sum(axis=1).max() * (np.ptp(y) or 1.0))
@@ -158,66 +173,93 @@ def grow_trees(
         feature, threshold = np.full(n_level, -1), np.zeros(n_level)
         left, right = np.full(n_level, -1), np.full(n_level, -1)
         node = np.repeat(np.arange(n_level), sizes)
-        own = entries[-1]
-        w, t = weight[own], target[own]
-        tw = np.bincount(node, w, minlength=n_level)
+        t = target[own]
+        w = 1.0 if equal_weights else weight[own]
+        tw = sizes.astype("float64") if equal_weights else np.bincount(node, w, minlength=n_level)
         mean = np.bincount(node, w * t, minlength=n_level) / tw
         levels.append((feature, threshold, left, right, mean))
+        node_mean = mean[node]
+        fitted[own] = node_mean
         if max_depth is not None and depth >= max_depth:
             break
-        # A node is pure when its smallest and largest target agree.
-        starts = np.cumsum(sizes) - sizes
-        mixed = np.minimum.reduceat(t, starts) < np.maximum.reduceat(t, starts)
+        # A node is pure when no target differs from the one before it.
+        mixed = np.zeros(n_level, dtype=bool)
+        mixed[node[1:][(t[1:] != t[:-1]) & (node[1:] == node[:-1])]] = True
         open_nodes = np.flatnonzero(mixed)
         if not len(open_nodes):
             break
-        at = np.flatnonzero(mixed[node])
-        entries, own = entries.take(at, axis=1), own[at]
+        if len(open_nodes) < n_level:
+            stays = mixed[node]
+            side[own[~stays]] = 0
+            at = np.flatnonzero(stays)
+            own, t, node_mean = own[at], t[at], node_mean[at]
+            w = w if equal_weights else w[at]
+            sizes, tw, owner = sizes[open_nodes], tw[open_nodes], owner[open_nodes]
+            node = np.repeat(np.arange(len(sizes)), sizes)
+        if depth or not equal_weights:
+            by_feature = _sides(by_feature, side)
         # Centre targets per node so gains do not cancel against large
         # price levels.
-        whole[own] = np.rint(w[at] * (t[at] - mean[node[at]]) * unit).astype(np.int64)
-        sizes, tw, owner = sizes[open_nodes], tw[open_nodes], owner[open_nodes]
-        starts = np.cumsum(sizes) - sizes
-        node = np.repeat(np.arange(len(sizes)), sizes)
-        by_feature = entries[:-1]
+        whole[own] = np.rint(w * (t - node_mean) * unit).astype(np.int64)
+        ends = np.cumsum(sizes) - 1
+        starts = ends - sizes + 1
+        places = np.arange(len(node))
         # What lies left of a split after each entry.  A node holds the same
         # entries in every order, so its sums are those of any.
-        lw = np.cumsum(weight.take(by_feature, mode="clip"), axis=1)
         whole_left = np.cumsum(whole.take(by_feature, mode="clip"), axis=1)
-        ends = starts + sizes - 1
         before = np.append(0, whole_left[0, ends[:-1]])
         total = (whole_left[0, ends] - before) / unit
-        lw -= np.append(0.0, lw[0, ends[:-1]])[node]
         whole_left -= before[node]
-        lwy = whole_left / unit
-        rw, rwy = tw[node] - lw, total[node] - lwy
-        ranks = rank.take(by_feature + rank_start, mode="clip")
-        apart = np.zeros(by_feature.shape, dtype=bool)
-        np.greater(ranks[:, 1:], ranks[:, :-1], out=apart[:, :-1])
-        apart[:, ends], rw[:, ends] = False, 1.0
-        lwy *= lwy
-        lwy /= lw
-        rwy *= rwy
-        rwy /= rw
-        lwy += rwy
-        lwy -= (total * total / tw)[node]
-        lwy *= apart
-        best = np.maximum.reduceat(lwy, starts, axis=1)
-        # The first feature in the tree's order with the largest gain wins,
-        # at its first split with that gain.
-        tried = np.argmax(best, axis=0)
-        nodes = np.arange(len(sizes))
-        best_gain = best[tried, nodes]
+        if equal_weights:
+            lw = (places - starts[node] + 1.0)[None, :]
+        else:
+            lw = np.cumsum(weight.take(by_feature, mode="clip"), axis=1)
+            lw -= np.append(0.0, lw[0, ends[:-1]])[node]
+        # As centred targets add up to nothing, the gain of a split is in
+        # proportion to this score within a node, but for rounding.
+        both = tw[node] - lw
+        both *= lw
+        both[:, ends] = np.inf
+        score = whole_left.astype("float64")
+        score *= score
+        score /= both
+        # No split falls between equal values.  Where nodes are few, the best
+        # splits seldom do, and only then are all looked at.
+        for mask in (False, True) if len(sizes) <= FEW_NODES else (True,):
+            if mask:
+                ranks = rank.take(by_feature + rank_start, mode="clip")
+                score[:, :-1][ranks[:, 1:] == ranks[:, :-1]] = 0.0
+            highest = score.max(axis=0)
+            top = np.maximum.reduceat(highest, starts)
+            least = np.where(top > 0, top * (1 - 1e-9), np.inf)[node]
+            place = np.flatnonzero(highest >= least)
+            tried, at = np.nonzero(score.take(place, axis=1) >= least[place])
+            place = place[at]
+            first = tried * (n_trees * n)
+            if mask or (rank[by_feature[tried, place] + first] != rank[by_feature[tried, place + 1] + first]).all():
+                break
+        of = node[place]
+        near_lw = lw[0 if equal_weights else tried, place]
+        lwy = whole_left[tried, place] / unit
+        rwy = total[of] - lwy
+        near_gain = lwy * lwy / near_lw + rwy * rwy / (tw[of] - near_lw) - (total * total / tw)[of]
+        best_gain = np.zeros(len(sizes))
+        np.maximum.at(best_gain, of, near_gain)
         chosen = best_gain > 0
         if not chosen.any():
             break
-        places = np.arange(len(node))
-        hit = lwy[tried[node], places] == best_gain[node]
-        cut = np.minimum.reduceat(np.where(hit, places, len(node)), starts)
+        # The first feature in the tree's order with the largest gain wins,
+        # at its first split with that gain: written last, it stays.
+        wins = np.flatnonzero(near_gain == best_gain[of])[::-1]
+        used_order, cut = np.zeros(len(sizes), dtype=np.int64), np.zeros(len(sizes), dtype=np.int64)
+        used_order[of[wins]], cut[of[wins]] = tried[wins], place[wins]
         # Entries up to the cut go left; those of a node without a split are done.
-        in_order = by_feature[tried[node], places]
-        side[in_order] = np.where(chosen[node], np.where(places <= cut[node], 1, 2), 0)
-        split, cut, tried = open_nodes[chosen], cut[chosen], tried[chosen]
+        in_order = by_feature.ravel().take(used_order[node] * len(node) + places)
+        goes = (places > cut[node]).view(np.int8) + np.int8(1)
+        if not chosen.all():
+            goes *= chosen[node]
+        side[in_order] = goes
+        split, cut, tried = open_nodes[chosen], cut[chosen], used_order[chosen]
         owner, best_gain, sizes, starts = owner[chosen], best_gain[chosen], sizes[chosen], starts[chosen]
         used = orders[owner, tried]
         lo_x, hi_x = x[in_order[cut] % n, used], x[in_order[cut + 1] % n, used]
@@ -227,9 +269,7 @@ def grow_trees(
         right[split] = left[split] + len(split)
         np.add.at(gain, (owner, used), best_gain)
         # All left sides come first, then all right sides.
-        sides = side.take(entries, mode="clip").ravel()
-        halves = [entries.take(np.flatnonzero(sides == s)).reshape(n_features + 1, -1) for s in (1, 2)]
-        entries = np.concatenate(halves, axis=1)
+        own = _sides(own[None, :], side)[0]
         n_left = cut - starts + 1
         sizes, owner = np.concatenate([n_left, sizes - n_left]), np.concatenate([owner, owner])
         next_id, depth = next_id + 2 * len(split), depth + 1
@@ -283,12 +323,12 @@ class Boosting:
         rng = np.random.default_rng(self.seed)
         self.init = float(np.mean(y))
         pred = np.full(len(y), self.init)
-        ones = np.ones((1, len(y)))
+        ones, step = np.ones((1, len(y))), np.empty((1, len(y)))
         stages, rows = [], SortedRows.of(x)
         for _ in range(self.n_stages):
-            tree = grow_trees(x, y - pred, ones, self.depth, feature_orders(rng, 1, x.shape[1]), rows)
+            tree = grow_trees(x, y - pred, ones, self.depth, feature_orders(rng, 1, x.shape[1]), rows, step)
             stages.append(tree)
-            pred = pred + self.rate * tree.predict_each(x)[0]
+            pred = pred + self.rate * step[0]
         self.trees = TreeSet.merge(stages)
         return self
 

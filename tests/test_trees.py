@@ -112,3 +112,23 @@ def test_a_forest_sorts_its_rows_once(monkeypatch):
     trees.Forest(n_trees=20).fit(x, y)
     trees.Boosting(n_stages=20).fit(x, y)
     assert sum(sizes) <= 2 * x.size
+
+
+def test_boosting_learns_without_walking_its_trees(monkeypatch):
+    rng = np.random.default_rng(12)
+    x = np.round(rng.normal(size=(400, 3)), 1)  # rounding makes tied values
+    y = x[:, 0] ** 2 + rng.normal(size=400)
+    walk, walks = trees.TreeSet.predict_each, []
+    monkeypatch.setattr(trees.TreeSet, "predict_each", lambda self, rows: walks.append(len(rows)) or walk(self, rows))
+    trees.Boosting(n_stages=5).fit(x, y)
+    assert not walks
+
+
+@pytest.mark.parametrize("depth", [2, None])
+def test_fitted_values_are_the_predictions_of_the_learned_rows(depth):
+    rng = np.random.default_rng(13)
+    x, y = np.round(rng.normal(size=(120, 3)), 1), rng.normal(size=120)
+    w = rng.integers(0, 3, (4, 120)).astype(float)
+    fitted = np.empty((4, 120))
+    tree = trees.grow_trees(x, y, w, depth, trees.feature_orders(rng, 4, 3), fitted=fitted)
+    assert np.array_equal(fitted[w > 0], tree.predict_each(x)[w > 0])
