@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -68,27 +68,44 @@ def _filtered(columns: np.ndarray, response: np.ndarray, size: int | None = None
 
 
 def _past_covariance(ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
-    """Covariance of the last p values and q shocks before the series, newest first, in units of the shock variance."""
-    p, q = len(ar), len(ma)
-    theta = np.r_[1.0, ma]
-    psi = np.zeros(q + 1)
-    for j in range(q + 1):
-        psi[j] = theta[j] + sum(ar[i] * psi[j - 1 - i] for i in range(min(p, j)))
-    cov = np.eye(p + q)
+    """Covariance of the last p values and q shocks before the series, newest first, in units of the shock variance.
+
+    Coefficients run along the last axis; there may be several sets of them.
+    """
+    sets, p, q = ar.shape[:-1], ar.shape[-1], ma.shape[-1]
+    theta = np.concatenate([np.ones((*sets, 1)), ma], axis=-1)
+    psi = theta.copy()
+    for j in range(1, q + 1):
+        k = min(p, j)
+        psi[..., j] += (ar[..., :k] * psi[..., j - k : j][..., ::-1]).sum(axis=-1)
+    cov = np.zeros((*sets, p + q, p + q))
+    cov[..., np.arange(p + q), np.arange(p + q)] = 1.0
     if p:
-        system, right = np.eye(p + 1), np.zeros(p + 1)
-        for k in range(p + 1):
-            right[k] = theta[k:] @ psi[: max(q + 1 - k, 0)]
-            for i in range(p):
-                system[k, abs(k - 1 - i)] -= ar[i]
-        gamma = np.linalg.solve(system, right)
-        cov[:p, :p] = gamma[np.abs(np.subtract.outer(np.arange(p), np.arange(p)))]
+        system, right = np.zeros((*sets, p + 1, p + 1)), np.zeros((*sets, p + 1, 1))
+        system[..., np.arange(p + 1), np.arange(p + 1)] = 1.0
+        for k in range(min(p, q) + 1):
+            right[..., k, 0] = (theta[..., k:] * psi[..., : q + 1 - k]).sum(axis=-1)
         for i in range(p):
-            for j in range(i, q):
-                cov[i, p + j] = cov[p + j, i] = psi[j - i]
+            k = np.arange(p + 1)
+            system[..., k, np.abs(k - 1 - i)] -= ar[..., i, None]
+        gamma = np.linalg.solve(system, right)[..., 0]
+        cov[..., :p, :p] = gamma[..., np.abs(np.subtract.outer(np.arange(p), np.arange(p)))]
+        for i in range(min(p, q)):
+            cov[..., i, p + i :] = cov[..., p + i :, i] = psi[..., : q - i]
     return cov
 
 
+def _starts(ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
+    """What each earlier value and shock adds to the first shocks, before these act on later ones."""
+    p, q = ar.shape[-1], ma.shape[-1]
+    start = np.zeros((*ar.shape[:-1], max(p, q), p + q))
+    for i in range(p):
+        start[..., : p - i, i] = -ar[..., i:]
+    for j in range(q):
+        start[..., : q - j, p + j] = -ma[..., j:]
+    return start
+
+
 def exact_fit(x: np.ndarray, ar: np.ndarray, ma: np.ndarray, with_mean: bool) -> ArmaFit:
     """The best mean (zero unless ``with_mean``) and variance for given coefficients, with the exact log likelihood.
 
@@ -104,11 +121,7 @@ def exact_fit(x: np.ndarray, ar: np.ndarray, ma: np.ndarray, with_mean: bool) ->
     shocks = _filtered(direct, response, 1 << (2 * n - 1).bit_length())
     past, log_det, correction = np.zeros((n, p + q)), 0.0, np.zeros((p + q, shocks.shape[1]))
     if p + q:
-        start = np.zeros((max(p, q), p + q))
-        for i in range(p):
-            start[: p - i, i] = -ar[i:]
-        for j in range(q):
-            start[: q - j, p + j] = -ma[j:]
+        start = _starts(ar, ma)
         reach = np.r_[np.zeros(len(start) - 1), response]
         past = np.lib.stride_tricks.sliding_window_view(reach, len(start)) @ start[::-1]
         cov = _past_covariance(ar, ma)
@@ -125,11 +138,79 @@ def exact_fit(x: np.ndarray, ar: np.ndarray, ma: np.ndarray, with_mean: bool) ->
     return ArmaFit(ar, ma, mean, sigma2, log_likelihood, (shocks - past @ correction) @ blend)
 
 
+def _shocks_of(signals: np.ndarray, ma: np.ndarray) -> np.ndarray:
+    """Undo the moving average of each set of coefficients (sets × q) in its signals (sets × signals × time).
+
+    Time is cut into blocks.  One matrix undoes it within all blocks, and what
+    the last shocks of a block add to the next one follows from block to block.
+    """
+    sets, count, n = signals.shape
+    q = ma.shape[1]
+    if not q:
+        return signals
+    size = max(math.isqrt(n) + 1, q)
+    response = np.zeros((sets, 2 * size - 1))
+    response[:, size - 1] = 1.0
+    backwards = -ma[:, ::-1]
+    for t in range(size, 2 * size - 1):
+        k = min(q, t)
+        response[:, t] = np.einsum("sk,sk->s", backwards[:, q - k :], response[:, t - k : t])
+    within = np.lib.stride_tricks.sliding_window_view(response, size, axis=1)[:, :, ::-1]
+    blocks = np.zeros((sets, count, -(-n // size) * size))
+    blocks[:, :, :n] = signals
+    out = (blocks.reshape(sets, -1, size) @ within.transpose(0, 2, 1)).reshape(sets, count, -1, size)
+    carried = (within[:, :, :q] @ _starts(ma[:, :0], ma)).transpose(0, 2, 1)
+    # The last shocks of every block, newest first.
+    last = np.ascontiguousarray(out[:, :, :, : -q - 1 : -1].transpose(2, 0, 1, 3))
+    step = np.ascontiguousarray(carried[:, :, : -q - 1 : -1])
+    for before, after in zip(last, last[1:]):
+        after += before @ step
+    out[:, :, 1:] += last[:-1].transpose(1, 2, 0, 3) @ carried[:, None]
+    return out.reshape(sets, count, -1)[:, :, :n]
+
+
+def likelihoods(x: np.ndarray, ar: np.ndarray, ma: np.ndarray, with_mean: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Log likelihood, variance and shocks of :func:`exact_fit` for several sets of coefficients (sets × p, sets × q) at once."""
+    (sets, p), q, n = ar.shape, ma.shape[1], len(x)
+    columns = np.stack([x, np.ones(n)]) if with_mean else x[None, :]
+    lagged = np.zeros((p + 1, *columns.shape))
+    for i in range(min(p + 1, n)):
+        lagged[i, :, i:] = columns[:, : n - i]
+    signals = np.zeros((sets, len(columns) + 1, n))
+    signals[:, :-1] = (np.c_[np.ones(sets), -ar] @ lagged.reshape(p + 1, -1)).reshape(sets, -1, n)
+    signals[:, -1, 0] = 1.0
+    found = _shocks_of(signals, ma)
+    shocks, response = found[:, :-1], found[:, -1]
+    start = _starts(ar, ma)
+    reach = np.zeros((sets, max(p, q), n))
+    for i in range(min(max(p, q), n)):
+        reach[:, i, i:] = response[:, : n - i]
+    turned = start.transpose(0, 2, 1)
+    past_shocks = turned @ (reach @ shocks.transpose(0, 2, 1))
+    cov = _past_covariance(ar, ma)
+    system = np.eye(p + q) + cov @ (turned @ (reach @ reach.transpose(0, 2, 1)) @ start)
+    sign, log_det = np.linalg.slogdet(system)
+    correction = np.linalg.solve(system, cov @ past_shocks)
+    cross = shocks @ shocks.transpose(0, 2, 1) - past_shocks.transpose(0, 2, 1) @ correction
+    blend = np.ones((sets, len(columns), 1))
+    if with_mean:
+        blend[:, 1, 0] = -cross[:, 0, 1] / cross[:, 1, 1]
+    sigma2 = np.maximum((blend.transpose(0, 2, 1) @ cross @ blend)[:, 0, 0] / n, 0.0)
+    log_likelihood = -0.5 * (n * (np.log(2 * math.pi * np.maximum(sigma2, 1e-300)) + 1) + log_det)
+    known = (blend.transpose(0, 2, 1) @ shocks - (start @ correction @ blend).transpose(0, 2, 1) @ reach)[:, 0]
+    return np.where(sign > 0, log_likelihood, -np.inf), sigma2, known
+
+
 def stable_coefficients(free: np.ndarray) -> np.ndarray:
-    """Coefficients of a stationary autoregression from any real numbers, by way of partial autocorrelations."""
-    out = np.zeros(0)
-    for partial in LARGEST_PARTIAL * np.tanh(free):
-        out = np.r_[out - partial * out[::-1], partial]
+    """Coefficients of a stationary autoregression from any real numbers, by way of partial autocorrelations.
+
+    They run along the last axis; there may be several sets of them.
+    """
+    out = free[..., :0]
+    partials = LARGEST_PARTIAL * np.tanh(free)
+    for i in range(free.shape[-1]):
+        partial = partials[..., i : i + 1]
+        out = np.concatenate([out - partial * out[..., ::-1], partial], axis=-1)
     return out
 
 
@@ -143,32 +224,36 @@ def free_parameters(coefficients: np.ndarray) -> np.ndarray:
     return np.array(free[::-1])
 
 
-def most_likely(fit: Callable[[np.ndarray], ArmaFit], start: np.ndarray, steps: int = 50) -> ArmaFit:
-    """Climb from ``start`` to a fit of locally highest likelihood; never ends below its start.
+def most_likely(
+    fits: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]], start: np.ndarray, steps: int = 50
+) -> tuple[float, np.ndarray]:
+    """Climb from ``start`` to locally highest likelihood, and return that and where it is; never ends below its start.
 
-    The slope comes from differences of the likelihood.  The change of the
-    shocks gives the curvature, so that few steps suffice (damped scoring).
+    ``fits`` gives log likelihood, variance and shocks at several points at
+    once.  The slope comes from differences of the likelihood.  The change of
+    the shocks gives the curvature, so that few steps suffice (damped scoring).
     """
-    at, best, damping = start, fit(start), 1e-3
+    at, damping = start, 1e-3
+    best, sigma2, shocks = (found[0] for found in fits(at[None, :]))
     for _ in range(steps if len(start) else 0):
         width = 1e-6 * np.maximum(1.0, np.abs(at))
-        near = [fit(at + unit) for unit in np.diag(width)]
-        slope = np.array([other.log_likelihood - best.log_likelihood for other in near]) / width
+        near, _, near_shocks = fits(at + np.diag(width))
+        slope = (near - best) / width
         if not np.all(np.isfinite(slope)):
             break
-        turn = np.column_stack([other.shocks - best.shocks for other in near]) / width / math.sqrt(max(best.sigma2, 1e-300))
-        curvature = turn.T @ turn + 1e-9 * np.eye(len(at))
+        turn = (near_shocks - shocks) / width[:, None] / math.sqrt(max(sigma2, 1e-300))
+        curvature = turn @ turn.T + 1e-9 * np.eye(len(at))
         gain = 0.0
         while gain <= 0.0 and damping < 1e8:
-            move = np.linalg.solve(curvature + damping * np.diag(np.diag(curvature)), slope)
-            new = fit(at + np.clip(move, -1.0, 1.0))
-            gain = new.log_likelihood - best.log_likelihood
+            move = np.clip(np.linalg.solve(curvature + damping * np.diag(np.diag(curvature)), slope), -1.0, 1.0)
+            new = [found[0] for found in fits((at + move)[None, :])]
+            gain = new[0] - best
             damping *= 0.1 if gain > 0.0 else 8.0
         if gain > 0.0:
-            at, best, damping = at + np.clip(move, -1.0, 1.0), new, max(damping, 1e-9)
+            at, (best, sigma2, shocks), damping = at + move, new, max(damping, 1e-9)
         if gain < 1e-5:
             break
-    return best
+    return best, at
 
 
 def _start(x: np.ndarray, p: int, q: int) -> np.ndarray:
@@ -197,16 +282,20 @@ def fit_arma(x: np.ndarray, p: int, q: int, with_mean: bool) -> ArmaFit:
 
     independent = np.zeros(p + q)
 
-    def fit(free: np.ndarray) -> ArmaFit:
+    def coefficients(free: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return stable_coefficients(free[..., :p]), -stable_coefficients(free[..., p:])
+
+    def fits(free: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         try:
-            return exact_fit(x, stable_coefficients(free[:p]), -stable_coefficients(free[p:]), with_mean)
+            return likelihoods(x, *coefficients(free), with_mean)
         except np.linalg.LinAlgError:
-            return replace(fit(independent), log_likelihood=-math.inf)
+            return np.full(len(free), -np.inf), np.ones(len(free)), np.zeros((len(free), len(x)))
 
     centred = x - x.mean() if with_mean else x
     if p + q == 0 or np.abs(centred).max() <= 1e-12 * np.abs(x).max():
-        return fit(independent)
+        return exact_fit(x, *coefficients(independent), with_mean)
     starts = [independent]
     if len(x) > 4 * (p + q) + 4:
         starts.append(_start(centred, p, q))
-    return max((most_likely(fit, start) for start in starts), key=lambda found: found.log_likelihood)
+    _, best = max((most_likely(fits, start) for start in starts), key=lambda found: found[0])
+    return exact_fit(x, *coefficients(best), with_mean)

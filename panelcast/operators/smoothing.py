@@ -3,8 +3,8 @@
 For fixed weights the one-step errors are linear in the initial level and
 trend, so those have a closed-form least-squares solution.  The weights are
 searched on a grid with ``0 <= beta <= alpha <= 1`` that narrows around the
-best point over a few rounds; the recursion runs once per time step for the
-whole grid at once.  Each series is one group of an ``applyInPandas`` over
+best point over a few rounds; the whole grid is followed at once, in blocks of
+time steps.  Each series is one group of an ``applyInPandas`` over
 its training rows.
 """
 
@@ -26,36 +26,46 @@ BLOCK_STEPS = 64
 def _grid_sse(y: np.ndarray, alpha: np.ndarray, beta: np.ndarray):
     """For each (alpha, beta): best initial level and trend and their SSE.
 
-    Runs the recursion for three linear systems at once: the data with a
-    zero start, and a unit level or unit trend start without data.
+    The recursion is linear, so it runs over one block of steps without data,
+    from a unit level and from a unit trend.  What each price of a block adds
+    to later predictions, and what the state before the block adds, follows
+    from that by products.
     """
-    g = len(alpha)
-    one_a, one_b = 1.0 - alpha, 1.0 - beta
-    # One row per system: the data, the unit level and the unit trend.
-    level, trend = np.zeros((3, g)), np.zeros((3, g))
-    level[1], trend[2] = 1.0, 1.0
-    new_level, change = np.empty((3, g)), np.empty((3, g))
-    # Predictions of a block of steps, and their products below the sums so far.
-    pred, product = np.empty((BLOCK_STEPS, 3, g)), np.empty((BLOCK_STEPS + 1, g))
-    sums = np.zeros((6, g))
-    for start in range(0, len(y), BLOCK_STEPS):
-        block = y[start : start + BLOCK_STEPS]
-        for p, seen in zip(pred, alpha * block[:, None]):
-            np.add(level, trend, out=p)
-            np.multiply(one_a, p, out=new_level)
-            new_level[0] += seen
-            np.subtract(new_level, level, out=change)
-            change *= beta
-            trend *= one_b
-            trend += change
-            level, new_level = new_level, level
+    size, g = min(BLOCK_STEPS, len(y)), len(alpha)
+    # After each step: level and trend (second axis) of both unit starts (third).
+    state = np.empty((size + 1, 2, 2, g))
+    state[0] = np.eye(2)[:, :, None]
+    for (level, trend), (new_level, new_trend) in zip(state, state[1:]):
+        np.multiply(1.0 - alpha, level + trend, out=new_level)
+        np.add(beta * (new_level - level), (1.0 - beta) * trend, out=new_trend)
+    pred = state[:size].sum(axis=1)
+    # A price moves the level by alpha and the trend by alpha * beta.
+    moved = alpha * (state[:size, :, 0] + beta * state[:size, :, 1])
+    seen_later = moved.sum(axis=1)[::-1]
+    carried = moved[::-1].reshape(size, -1)
+    units, data = state[0].copy(), np.zeros((2, g))
+    s11, s12, s22, s1r, s2r, srr = np.zeros((6, g))
+    for start in range(0, len(y), size):
+        block = y[start : start + size]
         steps = len(block)
-        r, g1, g2 = block[:, None] - pred[:steps, 0], pred[:steps, 1], pred[:steps, 2]
-        for total, (u, v) in zip(sums, ((g1, g1), (g1, g2), (g2, g2), (g1, r), (g2, r), (r, r))):
-            product[0] = total
-            np.multiply(u, v, out=product[1 : steps + 1])
-            np.add.reduce(product[: steps + 1], axis=0, out=total)
-    s11, s12, s22, s1r, s2r, srr = sums
+        from_level, from_trend = pred[:steps, 0], pred[:steps, 1]
+        if start == 0 or steps < size:
+            ll, lt, tt = (np.einsum("sg,sg->g", u, v) for u, v in ((from_level, from_level), (from_level, from_trend), (from_trend, from_trend)))
+        earlier = np.lib.stride_tricks.sliding_window_view(np.r_[np.zeros(size), block], size)[:steps]
+        r = block[:, None] - earlier @ seen_later
+        r -= from_level * data[0]
+        r -= from_trend * data[1]
+        lr, tr = np.einsum("sg,sg->g", from_level, r), np.einsum("sg,sg->g", from_trend, r)
+        (l1, l2), (t1, t2) = units
+        s11 += l1 * l1 * ll + 2 * l1 * t1 * lt + t1 * t1 * tt
+        s12 += l1 * l2 * ll + (l1 * t2 + l2 * t1) * lt + t1 * t2 * tt
+        s22 += l2 * l2 * ll + 2 * l2 * t2 * lt + t2 * t2 * tt
+        s1r += l1 * lr + t1 * tr
+        s2r += l2 * lr + t2 * tr
+        srr += np.einsum("sg,sg->g", r, r)
+        if steps == size:
+            data = (block @ carried).reshape(2, g) + state[size, :, 0] * data[0] + state[size, :, 1] * data[1]
+            units = state[size, :, 0, None] * units[0] + state[size, :, 1, None] * units[1]
     det = s11 * s22 - s12 * s12
     ok = det > 1e-12 * np.maximum(s11 * s22, 1e-300)
     safe = np.where(ok, det, 1.0)

@@ -44,6 +44,24 @@ def test_likelihood_equals_the_dense_normal_density(p, q, with_mean):
         assert max(dense_log_density(x, fit.ar, fit.ma, fit.mean + d, fit.sigma2) for d in (-0.01, 0.01)) < best
 
 
+@pytest.mark.parametrize("p, q, with_mean", [(1, 0, True), (0, 2, False), (2, 1, True), (5, 2, False), (1, 3, True)])
+def test_likelihoods_of_several_sets_equal_single_ones(p, q, with_mean):
+    rng = np.random.default_rng(6)
+    x = simulated([0.5], [0.4], 150, 7) + 3 * with_mean
+    ar, ma = rng.normal(scale=0.1, size=(3, p)), rng.normal(scale=0.2, size=(3, q))
+    for a, m, log_likelihood, sigma2, shocks in zip(ar, ma, *arma.likelihoods(x, ar, ma, with_mean)):
+        fit = exact_fit(x, a, m, with_mean)
+        assert (log_likelihood, sigma2) == pytest.approx((fit.log_likelihood, fit.sigma2))
+        assert shocks == pytest.approx(fit.shocks)
+
+
+def test_a_search_filters_its_neighbouring_coefficients_together(monkeypatch):
+    single, calls = arma.exact_fit, []
+    monkeypatch.setattr(arma, "exact_fit", lambda *args: calls.append(1) or single(*args))
+    fit_arma(simulated([0.6], [0.3], 400, 8), 2, 1, False)
+    assert len(calls) == 1
+
+
 def test_coefficients_follow_from_free_parameters():
     free = np.array([0.3, -0.8, 0.1])
     assert free_parameters(stable_coefficients(free)) == pytest.approx(free, abs=1e-4)

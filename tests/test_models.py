@@ -72,6 +72,13 @@ def test_smoothing_errors_of_a_grid_equal_those_of_single_weights():
         assert smoothing.holt_state(y, a, b, level, trend)[2] == pytest.approx(sse)
 
 
+def test_smoothing_follows_a_grid_in_blocks_of_steps(monkeypatch):
+    multiply, calls = np.multiply, []
+    monkeypatch.setattr(np, "multiply", lambda *args, **kwargs: calls.append(1) or multiply(*args, **kwargs))
+    smoothing._grid_sse(np.arange(50.0 * smoothing.BLOCK_STEPS), np.array([0.5]), np.array([0.1]))
+    assert len(calls) <= 2 * smoothing.BLOCK_STEPS
+
+
 def test_arima_random_walk_and_ar1(spark):
     frame = fc.split_frame(cells_of(spark, {"X": TEN}))
     rw = forecast_rows(arima.arima_forecasts(training_input(frame), (0, 1, 0), 30))
